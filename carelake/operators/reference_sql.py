@@ -94,3 +94,110 @@ labelled AS (SELECT * FROM current_scores WHERE y_prob IS NOT NULL AND y_true IS
 def with_base(body: str) -> str:
     """A full reference query: the common derived tables followed by ``body``."""
     return "WITH " + BASE_CTES.strip() + "\n" + body.strip()
+
+
+# Thresholds chosen on validation and the champion's certified test-set mart.
+SCORE_CTES = """
+, cands AS (SELECT k, k::DOUBLE / 20 AS t FROM range(1, 20) r(k)),
+v AS (SELECT * FROM labelled WHERE split = 'validation'),
+g AS (SELECT model, horizon, COUNT(*) FILTER (WHERE y_true = 1) AS p FROM v GROUP BY ALL),
+grid AS (
+  SELECT g.model, g.horizon, c.t,
+         (SELECT COUNT(*) FILTER (WHERE y_true = 1) FROM v WHERE v.model = g.model AND v.horizon = g.horizon
+            AND v.y_prob >= c.t) AS tp,
+         (SELECT COUNT(*) FROM v WHERE v.model = g.model AND v.horizon = g.horizon AND v.y_prob >= c.t) AS pred,
+         g.p
+  FROM g CROSS JOIN cands c),
+m AS (SELECT model, horizon, t, CASE WHEN p = 0 THEN 0 ELSE tp / p END AS recall,
+             CASE WHEN pred = 0 THEN 0 ELSE tp / pred END AS precision FROM grid),
+best AS (SELECT model, horizon, t FROM (
+           SELECT *, row_number() OVER (PARTITION BY model, horizon ORDER BY recall DESC, t ASC) AS rn
+           FROM m WHERE precision >= 0.15) WHERE rn = 1),
+ch AS (SELECT g.model, g.horizon, COALESCE(b.t, 0.3) AS threshold, b.t IS NOT NULL AS qualified
+       FROM g LEFT JOIN best b ON g.model = b.model AND g.horizon = b.horizon),
+thresholds AS (
+  SELECT ch.model, ch.horizon, ch.threshold, COALESCE(m.recall, 0) AS recall,
+         COALESCE(m.precision, 0) AS precision, ch.qualified
+  FROM ch LEFT JOIN m ON ch.model = m.model AND ch.horizon = m.horizon AND abs(ch.threshold - m.t) < 1e-12),
+crm AS (
+  SELECT l.encounter_id, c.patient_nbr, c.gender, c.age, l.y_true, l.y_prob,
+         CASE WHEN l.y_prob >= t.threshold THEN 1 ELSE 0 END AS y_pred,
+         CASE WHEN l.y_prob < 0.33 THEN 'Low' WHEN l.y_prob < 0.66 THEN 'Medium' ELSE 'High' END AS risk_band
+  FROM labelled l JOIN current_enc c ON l.encounter_id = c.encounter_id
+  CROSS JOIN (SELECT threshold FROM thresholds WHERE model = 'catboost' AND horizon = '30d') t
+  WHERE l.model = 'catboost' AND l.horizon = '30d' AND l.split = 'test'),
+soft_vote AS (
+  SELECT s.encounter_id, s.horizon, 'gb_ensemble' AS model, s.split, s.y_prob, s.y_true, s.members, th.threshold
+  FROM (SELECT encounter_id, horizon, AVG(y_prob) AS y_prob, COUNT(*)::INT AS members, MIN(split) AS split,
+               MAX(y_true) AS y_true
+        FROM current_scores WHERE model IN ('xgboost', 'lightgbm', 'catboost') AND y_prob IS NOT NULL
+        GROUP BY encounter_id, horizon HAVING COUNT(*) >= 2) s
+  LEFT JOIN (SELECT horizon, AVG(threshold) AS threshold FROM thresholds
+             WHERE model IN ('xgboost', 'lightgbm', 'catboost') GROUP BY horizon) th ON s.horizon = th.horizon),
+top3_members AS (
+  SELECT horizon, model, threshold FROM (
+    SELECT *, row_number() OVER (PARTITION BY horizon ORDER BY recall DESC, model DESC) AS rn
+    FROM thresholds WHERE model IN ('logistic', 'random_forest', 'xgboost', 'lightgbm', 'catboost', 'gru'))
+  WHERE rn <= 3),
+top3 AS (
+  SELECT s.encounter_id, s.horizon, 'top3_ensemble' AS model, s.split, s.y_prob, s.y_true, m.threshold, m.members
+  FROM (SELECT c.encounter_id, c.horizon, AVG(c.y_prob) AS y_prob, COUNT(*) AS n, MIN(c.split) AS split,
+               MAX(c.y_true) AS y_true
+        FROM current_scores c JOIN top3_members t ON c.horizon = t.horizon AND c.model = t.model
+        WHERE c.y_prob IS NOT NULL GROUP BY c.encounter_id, c.horizon HAVING COUNT(*) = 3) s
+  JOIN (SELECT horizon, AVG(threshold) AS threshold, list_sort(list(model)) AS members FROM top3_members
+        GROUP BY horizon) m ON s.horizon = m.horizon),
+card_rows AS (
+  SELECT model, horizon, split, y_true, y_prob FROM labelled
+  UNION ALL SELECT model, horizon, split, y_true, y_prob FROM soft_vote WHERE y_true IS NOT NULL
+  UNION ALL SELECT model, horizon, split, y_true, y_prob FROM top3 WHERE y_true IS NOT NULL),
+card_th AS (
+  SELECT model, horizon, threshold FROM thresholds
+  UNION ALL SELECT DISTINCT model, horizon, threshold FROM soft_vote
+  UNION ALL SELECT DISTINCT model, horizon, threshold FROM top3),
+card_test AS (
+  SELECT r.*, CASE WHEN r.y_prob >= t.threshold THEN 1 ELSE 0 END AS y_pred
+  FROM card_rows r JOIN card_th t ON r.model = t.model AND r.horizon = t.horizon WHERE r.split = 'test'),
+card_conf AS (
+  SELECT model, horizon, COUNT(*) FILTER (WHERE y_true = 1 AND y_pred = 1) AS tp,
+         COUNT(*) FILTER (WHERE y_true = 0 AND y_pred = 1) AS fp,
+         COUNT(*) FILTER (WHERE y_true = 1 AND y_pred = 0) AS fn,
+         COUNT(*) FILTER (WHERE y_true = 0 AND y_pred = 0) AS tn,
+         AVG(POW(y_prob - y_true, 2)) AS brier
+  FROM card_test GROUP BY ALL),
+card_auc_s AS (
+  SELECT model, horizon, y_prob, COUNT(*) FILTER (WHERE y_true = 1) AS pos, COUNT(*) FILTER (WHERE y_true <> 1) AS neg
+  FROM card_test GROUP BY ALL),
+card_auc AS (
+  SELECT model, horizon,
+         CASE WHEN SUM(pos) > 0 AND SUM(neg) > 0 THEN SUM(won) / (SUM(pos) * SUM(neg)) END AS roc_auc
+  FROM (SELECT *, pos * (COALESCE(SUM(neg) OVER (PARTITION BY model, horizon ORDER BY y_prob
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + 0.5 * neg) AS won FROM card_auc_s)
+  GROUP BY ALL),
+card_sizes AS (
+  SELECT model, horizon, COUNT(*) FILTER (WHERE split = 'validation') AS val_size,
+         COUNT(*) FILTER (WHERE split = 'test') AS test_size FROM card_rows GROUP BY ALL),
+card_m AS (
+  SELECT s.model, s.horizon, s.val_size, s.test_size, t.threshold,
+         CASE WHEN c.tp + c.fp + c.fn + c.tn > 0 THEN (c.tp + c.tn) / (c.tp + c.fp + c.fn + c.tn) ELSE 0 END
+           AS accuracy,
+         CASE WHEN c.tp + c.fp > 0 THEN c.tp / (c.tp + c.fp) ELSE 0 END AS precision,
+         CASE WHEN c.tp + c.fn > 0 THEN c.tp / (c.tp + c.fn) ELSE 0 END AS recall,
+         a.roc_auc, c.brier
+  FROM card_sizes s LEFT JOIN card_th t ON s.model = t.model AND s.horizon = t.horizon
+  LEFT JOIN card_conf c ON s.model = c.model AND s.horizon = c.horizon
+  LEFT JOIN card_auc a ON s.model = a.model AND s.horizon = a.horizon),
+scorecard AS (
+  SELECT model, horizon, model IN ('gb_ensemble', 'top3_ensemble') AS ensemble, val_size, test_size, threshold,
+         accuracy, precision, recall,
+         CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1,
+         roc_auc, brier,
+         row_number() OVER (PARTITION BY horizon ORDER BY recall DESC NULLS LAST, roc_auc DESC NULLS LAST,
+                            model ASC)::INT AS rank
+  FROM card_m)
+"""
+
+
+def with_scores(body: str) -> str:
+    """A reference query over the score tables: base and score tables followed by ``body``."""
+    return with_base(SCORE_CTES + "\n" + body.strip())
