@@ -92,3 +92,11 @@ ROLE_HIDDEN_IDS = {
 LOG_RETENTION = {
     "audit": 500, "pipeline_runs": 200, "notifications": 100, "chat_turns": 2000, "chat_feedback": 5000,
 }
+
+# Marts each role may open; None means every mart.
+ROLE_MARTS = {
+    "viewer": ["mart_readmission"],
+    "clinician": ["mart_clinical_risk", "mart_readmission"],
+    "analyst": None,
+    "admin": None,
+}
