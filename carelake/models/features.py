@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.constants import CATEGORICAL_FEATURES, ID_COLUMNS, LABELS, NUMERIC_FEATURES
 from carelake.functions.columns import active_med_count, readmit_30d, readmit_any
-from carelake.operators.reference_sql import ACTIVE_PER_ROW_SQL, with_base
+from carelake.operators.reference_sql import with_base
 
-_STORED_NUMERIC = [f for f in NUMERIC_FEATURES if f not in ("active_med_count", "total_visits", "has_A1C",
-                                                            "has_max_glu")]
 GOLD_COLUMNS = [*ID_COLUMNS, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, *LABELS.values()]
 
 
@@ -42,15 +40,10 @@ def check_feature_roles(features: list[str]) -> list[str]:
     return features
 
 
-GOLD_FEATURES_SQL = with_base(f"""
-SELECT encounter_id, patient_nbr, time_in_hospital, {ACTIVE_PER_ROW_SQL}::BIGINT AS active_med_count,
-       (COALESCE(number_outpatient, 0) + COALESCE(number_emergency, 0) + COALESCE(number_inpatient, 0))::BIGINT
-         AS total_visits,
-       (a1cresult IS NOT NULL)::INT AS has_A1C, (max_glu_serum IS NOT NULL)::INT AS has_max_glu, race,
-       (readmitted = '<30')::INT AS readmit_30d, COALESCE(readmitted IN ('<30', '>30'), false)::INT AS readmit_60d_proxy,
-       COALESCE(readmitted IN ('<30', '>30'), false)::INT AS readmit_90d_proxy
-FROM silver
-""").replace("(readmitted = '<30')::INT", "COALESCE(readmitted = '<30', false)::INT")
+GOLD_FEATURES_SQL = with_base("""
+SELECT encounter_id, patient_nbr, time_in_hospital, active_med_count, total_visits, has_A1C, has_max_glu, race,
+       readmit_30d, readmit_60d_proxy, readmit_90d_proxy FROM gold
+""")
 
 
 def seeded_key(seed: int, *cols: str) -> Column:
@@ -106,7 +99,7 @@ def stratified_split(df: DataFrame, label: str = "readmit_30d", protocol: str =
     h = seeded_key(seed, key)
     rows = df.withColumn("_h", h)
     # 64 hash-range buckets: the top six bits of the signed hash, shifted to 0..63.
-    bucket = F.shiftrightunsigned(F.col("_h"), 58) ^ F.lit(32)
+    bucket = F.shiftrightunsigned(F.col("_h"), 58).bitwiseXOR(F.lit(32))
     ranked = running_totals(rows, [label], [F.col("_h"), F.col(key)], [], [bucket], prefix="_c_")
     size = rows.groupBy(label).agg(F.count("*").alias("_m"))
     r = F.col("_c_rows") - 1

@@ -193,31 +193,63 @@ def top3_ensemble(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
                     F.col("y_true").cast("int").alias("y_true"), "threshold", "members"))
 
 
-def model_scorecard(labelled: DataFrame, thresholds: DataFrame, soft_vote: DataFrame, top3: DataFrame) -> DataFrame:
-    """Per (model, horizon): validation threshold, test metrics, AUC, Brier and a recall-first rank."""
-    cols = ["model", "horizon", "split", "encounter_id", "y_true", "y_prob"]
-    ens = (soft_vote.select(*cols).unionByName(top3.select(*cols))
-           .where(F.col("y_true").isNotNull() & F.col("y_prob").isNotNull()))
-    rows = labelled.select(*cols).unionByName(ens)
-    ens_th = (soft_vote.select("model", "horizon", "threshold")
-              .unionByName(top3.select("model", "horizon", "threshold")).distinct())
-    th = thresholds.select("model", "horizon", "threshold").unionByName(ens_th)
+def score_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Positive and negative counts per group and distinct score: every metric below derives from it.
+
+    This single partial aggregate is the only pass over the row-level scores; its size is
+    bounded by the number of distinct scores per group.
+    """
+    return rows.groupBy(*keys, "y_prob").agg(
+        F.count_if(F.col("y_true") == 1).alias("pos"), F.count_if(F.col("y_true") != 1).alias("neg"))
+
+
+def scorecard_from_counts(counts: DataFrame, th: DataFrame) -> DataFrame:
+    """Per (model, horizon): sizes, test metrics at the group's threshold, AUC, Brier and rank."""
     keys = ["model", "horizon"]
-    test = rows.where(F.col("split") == "test")
-    sizes = rows.groupBy(*keys).agg(F.count_if(F.col("split") == "validation").alias("val_size"),
-                                    F.count_if(F.col("split") == "test").alias("test_size"))
-    metrics = metrics_at_threshold(test, th, keys)
-    auc = roc_auc(test, keys).select(*keys, "roc_auc")
-    brier = brier_score(test, keys).select(*keys, "brier")
-    card = (sizes.join(th, keys, "left").join(metrics, keys, "left").join(auc, keys, "left")
-            .join(brier, keys, "left")
-            .na.fill(0.0, ["accuracy", "precision", "recall", "f1"]))
+    sizes = counts.groupBy(*keys).agg(
+        F.sum(F.when(F.col("split") == "validation", F.col("pos") + F.col("neg")).otherwise(0)).alias("val_size"),
+        F.sum(F.when(F.col("split") == "test", F.col("pos") + F.col("neg")).otherwise(0)).alias("test_size"))
+    test = counts.where(F.col("split") == "test").join(F.broadcast(th.select(*keys, "threshold")), keys)
+    hit = F.col("y_prob") >= F.col("threshold")
+    p, y = F.col("y_prob"), F.col("pos")
+    conf = test.groupBy(*keys).agg(
+        F.sum(F.when(hit, y).otherwise(0)).alias("tp"), F.sum(F.when(hit, F.col("neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(~hit, y).otherwise(0)).alias("fn"), F.sum(F.when(~hit, F.col("neg")).otherwise(0)).alias("tn"),
+        (F.sum(y * F.pow(p - 1, 2) + F.col("neg") * F.pow(p, 2)) / F.sum(y + F.col("neg"))).alias("brier"))
+    below = Window.partitionBy(*keys).orderBy("y_prob").rowsBetween(Window.unboundedPreceding, -1)
+    won = test.select(*keys, "pos", "neg", (F.col("pos") * (F.coalesce(F.sum("neg").over(below), F.lit(0))
+                                                           + 0.5 * F.col("neg"))).alias("_won"))
+    auc = won.groupBy(*keys).agg(
+        F.when((F.sum("pos") > 0) & (F.sum("neg") > 0),
+               F.sum("_won") / (F.sum("pos") * F.sum("neg"))).alias("roc_auc"))
+    metrics = conf.select(*keys, *_metrics_from_counts(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn")), "brier")
+    card = (sizes.join(th.select(*keys, "threshold"), keys, "left").join(metrics, keys, "left")
+            .join(auc, keys, "left").na.fill(0.0, ["accuracy", "precision", "recall", "f1"]))
     w = Window.partitionBy("horizon").orderBy(F.desc_nulls_last("recall"), F.desc_nulls_last("roc_auc"),
                                               F.asc("model"))
     return card.select(
         "model", "horizon", F.col("model").isin(SOFT_VOTE_MODEL, TOP3_MODEL).alias("ensemble"),
-        "val_size", "test_size", "threshold", "accuracy", "precision", "recall", "f1", "roc_auc", "brier",
-        F.row_number().over(w).cast("int").alias("rank"))
+        F.col("val_size").cast("bigint"), F.col("test_size").cast("bigint"), "threshold", "accuracy", "precision",
+        "recall", "f1", "roc_auc", "brier", F.row_number().over(w).cast("int").alias("rank"))
+
+
+def scorecard_inputs(labelled: DataFrame, thresholds: DataFrame, soft_vote: DataFrame,
+                     top3: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(score counts of base and ensemble rows, thresholds of every model) for the scorecard."""
+    cols = ["model", "horizon", "split", "y_true", "y_prob"]
+    ens = (soft_vote.select(*cols).unionByName(top3.select(*cols))
+           .where(F.col("y_true").isNotNull() & F.col("y_prob").isNotNull()))
+    counts = score_counts(labelled.select(*cols).unionByName(ens), ["model", "horizon", "split"])
+    ens_th = (soft_vote.select("model", "horizon", "threshold")
+              .unionByName(top3.select("model", "horizon", "threshold")).distinct())
+    th = thresholds.select("model", "horizon", "threshold").unionByName(ens_th)
+    return counts, th
+
+
+def model_scorecard(labelled: DataFrame, thresholds: DataFrame, soft_vote: DataFrame, top3: DataFrame) -> DataFrame:
+    """Per (model, horizon): validation threshold, test metrics, AUC, Brier and a recall-first rank."""
+    counts, th = scorecard_inputs(labelled, thresholds, soft_vote, top3)
+    return scorecard_from_counts(counts, th)
 
 
 def select_champion(scorecard: DataFrame, horizon: str = PRIMARY_HORIZON) -> DataFrame:

@@ -96,3 +96,31 @@ THIN_SERIES_SQL = with_scores("""
         FROM crm WINDOW w AS (ORDER BY encounter_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 SELECT * FROM s WHERE idx % GREATEST(1, (SELECT COUNT(*) FROM s) // 150) = 0
 """)
+
+
+def exact_quantiles(long: DataFrame, key: str, value: str, probs: list[float]) -> DataFrame:
+    """Exact quantiles (linear interpolation between order statistics) per ``key`` of a long table.
+
+    Values are first counted per (key, value), then ranked with bucketed running counts; the
+    order statistics are found by a join of the per-value ranges with the few target
+    positions, so no group's values are ever gathered into one buffer or task.
+    Returns (key, prob, quantile); keys without non-null values are absent.
+    """
+    spark = long.sparkSession
+    rows = long.where(F.col(value).isNotNull()).select(key, F.col(value).cast("double").alias("_v"))
+    counts = rows.groupBy(key, "_v").agg(F.count("*").alias("_c"))
+    ranked = running_totals(counts, [key], ["_v"], ["_c"], [range_bucket(counts, "_v")], prefix="_cum")
+    spans = ranked.select(key, "_v", (F.col("_cum_c") - F.col("_c")).alias("_lo"), F.col("_cum_c").alias("_hi"))
+    sizes = counts.groupBy(key).agg(F.sum("_c").alias("_n"))
+    qs = spark.createDataFrame([(float(p),) for p in probs], "prob double")
+    pos = F.col("prob") * (F.col("_n") - 1)
+    targets = sizes.crossJoin(F.broadcast(qs)).select(
+        key, "prob", pos.alias("_pos"), F.floor(pos).cast("bigint").alias("_a"), F.ceil(pos).cast("bigint").alias("_b"))
+    small = F.broadcast(targets)
+    lo = (spans.join(small, [key]).where((F.col("_lo") <= F.col("_a")) & (F.col("_a") < F.col("_hi")))
+          .select(key, "prob", "_pos", "_a", F.col("_v").alias("_va")))
+    hi = (spans.join(small, [key]).where((F.col("_lo") <= F.col("_b")) & (F.col("_b") < F.col("_hi")))
+          .select(key, "prob", F.col("_v").alias("_vb")))
+    return (lo.join(hi, [key, "prob"])
+            .select(key, "prob", (F.col("_va") + (F.col("_pos") - F.col("_a")) * (F.col("_vb") - F.col("_va")))
+                    .alias("quantile")))

@@ -87,7 +87,19 @@ current_scores AS (
                                     ORDER BY scored_at DESC, score_id DESC) AS rn
           FROM risk_scores) WHERE rn = 1) s
   LEFT JOIN current_enc c ON s.encounter_id = c.encounter_id),
-labelled AS (SELECT * FROM current_scores WHERE y_prob IS NOT NULL AND y_true IS NOT NULL)
+labelled AS (SELECT * FROM current_scores WHERE y_prob IS NOT NULL AND y_true IS NOT NULL),
+gold AS (
+  SELECT encounter_id, patient_nbr, admission_type_id, discharge_disposition_id, admission_source_id,
+         time_in_hospital, num_lab_procedures, num_procedures, num_medications, number_outpatient,
+         number_emergency, number_inpatient, number_diagnoses, {_ACTIVE}::BIGINT AS active_med_count,
+         (COALESCE(number_outpatient, 0) + COALESCE(number_emergency, 0) + COALESCE(number_inpatient, 0))::BIGINT
+           AS total_visits,
+         (a1cresult IS NOT NULL)::INT AS has_A1C, (max_glu_serum IS NOT NULL)::INT AS has_max_glu,
+         race, gender, age, diag_1, change, diabetesmed, insulin, metformin, a1cresult, max_glu_serum,
+         COALESCE(readmitted = '<30', false)::INT AS readmit_30d,
+         COALESCE(readmitted IN ('<30', '>30'), false)::INT AS readmit_60d_proxy,
+         COALESCE(readmitted IN ('<30', '>30'), false)::INT AS readmit_90d_proxy
+  FROM silver)
 """
 
 

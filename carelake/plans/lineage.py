@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import conform, warehouse
@@ -22,6 +23,21 @@ class Lineage:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = apply_runtime_conf(spark)
         self.root = root.rstrip("/")
+        self._persisted: list[DataFrame] = []
+
+    def reuse(self, df: DataFrame) -> DataFrame:
+        """Persist a table that several branches of one job read (memory, spilling to disk).
+
+        A lost executor's blocks are recomputed from lineage; ``release`` frees them.
+        """
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(df)
+        return df
+
+    def release(self) -> None:
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -79,7 +95,7 @@ class Lineage:
     @cached_property
     def current_scores(self) -> DataFrame:
         from carelake.operators import scores
-        return scores.current_scores(self.table("risk_scores"), self.current)
+        return self.reuse(scores.current_scores(self.table("risk_scores"), self.current))
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -89,7 +105,7 @@ class Lineage:
     @cached_property
     def thresholds(self) -> DataFrame:
         from carelake.operators import evaluation
-        return evaluation.recall_first_threshold(self.labelled.where("split = 'validation'"))
+        return self.reuse(evaluation.recall_first_threshold(self.labelled.where("split = 'validation'")))
 
     @cached_property
     def soft_vote(self) -> DataFrame:
@@ -104,7 +120,8 @@ class Lineage:
     @cached_property
     def scorecard(self) -> DataFrame:
         from carelake.operators import evaluation
-        return evaluation.model_scorecard(self.labelled, self.thresholds, self.soft_vote, self.top3)
+        counts, th = evaluation.scorecard_inputs(self.labelled, self.thresholds, self.soft_vote, self.top3)
+        return self.reuse(evaluation.scorecard_from_counts(self.reuse(counts), self.reuse(th)))
 
     @cached_property
     def champion_choice(self) -> DataFrame:
