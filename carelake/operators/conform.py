@@ -98,6 +98,18 @@ def upsert_encounters(silver: DataFrame) -> DataFrame:
             .select(*silver.columns))
 
 
+def current_outcomes(silver: DataFrame) -> DataFrame:
+    """(encounter_id, readmitted) of the current row per encounter, without building the whole row.
+
+    The current row is the greatest by (source_file, readmitted, ...), so its outcome is the
+    greatest outcome among the rows of the latest extract: a two-field partial aggregate that
+    reads two columns instead of merging all of them.
+    """
+    return (silver.where(F.col("encounter_id").isNotNull())
+            .groupBy("encounter_id").agg(F.max(F.struct("source_file", "readmitted")).alias("_o"))
+            .select("encounter_id", F.col("_o.readmitted").alias("readmitted")))
+
+
 def merge_current_encounters(spark: SparkSession, current_path: str, staged_path: str,
                              new_silver: DataFrame) -> DataFrame:
     """Merge new silver extracts into the current encounters table at ``current_path``.

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import conform, warehouse
-from carelake.session import apply_runtime_conf
+from carelake.session import apply_runtime_conf, new_run_id, shared_dir
 from carelake.sources.tables import read_table, table_path
 
 
@@ -23,21 +22,22 @@ class Lineage:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = apply_runtime_conf(spark)
         self.root = root.rstrip("/")
-        self._persisted: list[DataFrame] = []
+        self._run_dir: str | None = None
 
-    def reuse(self, df: DataFrame) -> DataFrame:
-        """Persist a table that several branches of one job read (memory, spilling to disk).
+    def reuse(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a table that several later steps read to the shared folder and read it back.
 
-        A lost executor's blocks are recomputed from lineage; ``release`` frees them.
+        The score chain reads current scores and thresholds many times; as one plan, each read
+        would repeat the whole upstream lineage, so planning time and recomputation grow with
+        every step. A written Parquet table cuts the lineage, survives lost executors, and its
+        reread still gets column pruning and filter pushdown. Tables live under a folder of
+        their own per lineage inside ``spark.checkpoint.dir``.
         """
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(df)
-        return df
-
-    def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+        if self._run_dir is None:
+            self._run_dir = f"{shared_dir(self.spark)}/lineage-{new_run_id('tables')}"
+        path = f"{self._run_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -55,6 +55,10 @@ class Lineage:
     def current(self) -> DataFrame:
         return conform.upsert_encounters(self.silver)
 
+    @cached_property
+    def current_outcomes(self) -> DataFrame:
+        return conform.current_outcomes(self.silver)
+
     @cached_property
     def dim_patient(self) -> DataFrame:
         return warehouse.dim_patient(self.silver)
@@ -95,7 +99,7 @@ class Lineage:
     @cached_property
     def current_scores(self) -> DataFrame:
         from carelake.operators import scores
-        return self.reuse(scores.current_scores(self.table("risk_scores"), self.current))
+        return self.reuse(scores.current_scores(self.table("risk_scores"), self.current_outcomes), "current_scores")
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -105,7 +109,8 @@ class Lineage:
     @cached_property
     def thresholds(self) -> DataFrame:
         from carelake.operators import evaluation
-        return self.reuse(evaluation.recall_first_threshold(self.labelled.where("split = 'validation'")))
+        return self.reuse(evaluation.recall_first_threshold(self.labelled.where("split = 'validation'")),
+                          "thresholds")
 
     @cached_property
     def soft_vote(self) -> DataFrame:
@@ -121,7 +126,8 @@ class Lineage:
     def scorecard(self) -> DataFrame:
         from carelake.operators import evaluation
         counts, th = evaluation.scorecard_inputs(self.labelled, self.thresholds, self.soft_vote, self.top3)
-        return self.reuse(evaluation.scorecard_from_counts(self.reuse(counts), self.reuse(th)))
+        return self.reuse(evaluation.scorecard_from_counts(self.reuse(counts, "score_counts"), self.reuse(th, "model_thresholds")),
+                          "scorecard")
 
     @cached_property
     def champion_choice(self) -> DataFrame:
