@@ -25,6 +25,12 @@ def _bronze_select() -> str:
     return "SELECT " + ", ".join(cols) + " FROM encounters"
 
 
+def _current_order() -> str:
+    """The total order that picks the current row: extract, outcome, stay, then every other column."""
+    rest = [n for n, _ in ENCOUNTER_COLUMNS if n not in ("encounter_id", "source_file", "readmitted", "time_in_hospital")]
+    return ", ".join(f"{c} DESC NULLS LAST" for c in ["source_file", "readmitted", "time_in_hospital", *rest])
+
+
 def _silver_select() -> str:
     cols = []
     for name, dtype in ENCOUNTER_COLUMNS:
@@ -72,8 +78,7 @@ mart AS (
   LEFT JOIN med_counts m ON e.encounter_id = m.encounter_id),
 current_enc AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY encounter_id ORDER BY source_file DESC,
-      readmitted DESC NULLS LAST, time_in_hospital DESC NULLS LAST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY encounter_id ORDER BY {_current_order()}) AS rn
     FROM silver WHERE encounter_id IS NOT NULL) WHERE rn = 1),
 current_scores AS (
   SELECT s.encounter_id, s.model, s.horizon, s.split, s.y_prob,
