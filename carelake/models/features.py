@@ -12,7 +12,7 @@ from carelake.operators.reference_sql import with_base
 GOLD_COLUMNS = [*ID_COLUMNS, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, *LABELS.values()]
 
 
-def gold_features(silver: DataFrame) -> DataFrame:
+def gold_features(silver: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per silver row: 15 numeric and 10 categorical features, three labels and two ids.
 
     The outcome text itself is not carried, so no feature can leak it.
@@ -28,7 +28,8 @@ def gold_features(silver: DataFrame) -> DataFrame:
         "readmit_60d_proxy": readmit_any().cast("int"),
         "readmit_90d_proxy": readmit_any().cast("int"),
     }
-    return silver.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in GOLD_COLUMNS])
+    cols = [*GOLD_COLUMNS, *(extra or [])]
+    return silver.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in cols])
 
 
 def check_feature_roles(features: list[str]) -> list[str]:

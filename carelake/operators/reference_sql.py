@@ -101,7 +101,7 @@ gold AS (
            AS total_visits,
          (a1cresult IS NOT NULL)::INT AS has_A1C, (max_glu_serum IS NOT NULL)::INT AS has_max_glu,
          race, gender, age, diag_1, change, diabetesmed, insulin, metformin, a1cresult, max_glu_serum,
-         COALESCE(readmitted = '<30', false)::INT AS readmit_30d,
+         diag_2, diag_3, COALESCE(readmitted = '<30', false)::INT AS readmit_30d,
          COALESCE(readmitted IN ('<30', '>30'), false)::INT AS readmit_60d_proxy,
          COALESCE(readmitted IN ('<30', '>30'), false)::INT AS readmit_90d_proxy
   FROM silver)
