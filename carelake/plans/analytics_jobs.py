@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.constants import NUMERIC_FEATURES
 from carelake.models import features
-from carelake.operators import blend, lookup, quality, reports, stats
+from carelake.operators import blend, lookup, quality, reports, similarity, stats
 from carelake.plans.lineage import Lineage
 from carelake.session import new_run_id
 
@@ -117,3 +117,19 @@ def encounter_reports(spark: SparkSession, root: str, role: str = "clinician") -
     scored = overlay.join(actions.select("encounter_id", "recommendations"), "encounter_id")
     return reports.encounter_reports(w.current, w.table("code_lookup"), scored, role)
 
+
+
+def encounter_vector_index(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.encounter_vector_index(Lineage(spark, root).current_gold)
+
+
+def similar_cohort(spark: SparkSession, root: str) -> DataFrame:
+    w = Lineage(spark, root)
+    found = lookup.encounter_lookup(w.table("score_requests"), w.current, w.current_scores).where("found")
+    return similarity.similar_cohort(found.select("encounter_id"), similarity.encounter_vector_index(w.current_gold))
+
+
+def similar_cohort_approx(spark: SparkSession, root: str) -> DataFrame:
+    w = Lineage(spark, root)
+    index = w.reuse(similarity.encounter_vector_index(w.current_gold), "vector_index")
+    return similarity.similar_cohort_all(index)
