@@ -54,17 +54,22 @@ def _similarity(a: Column, b: Column) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)).cast("int")
 
 
-def nearest(probes: DataFrame, index: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+def nearest(probes: DataFrame | None, index: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """(encounter_id, rank, neighbour, similarity, readmit_30d) of each probe's k nearest, self excluded.
 
-    ``probes`` holds encounter ids present in ``index``.
+    ``probes`` holds encounter ids present in ``index``; None means every indexed encounter.
+    With few probes, only the groups they fall into are ranked.
     """
     parts = index_parts(index)
-    probe_parts = parts.join(probes.select("encounter_id").distinct(), "encounter_id", "left_semi")
     keyed = parts.select("encounter_id", "readmit_30d", "parts", F.inline(_subset_keys(F.col("parts"))))
-    wanted = probe_parts.select(F.inline(_subset_keys(F.col("parts")))).distinct()
+    if probes is None:
+        probe_parts = parts
+    else:
+        probe_parts = parts.join(probes.select("encounter_id").distinct(), "encounter_id", "left_semi")
+        wanted = probe_parts.select(F.inline(_subset_keys(F.col("parts")))).distinct()
+        keyed = keyed.join(wanted, ["mask", "key"], "left_semi")
     head_order = Window.partitionBy("mask", "key").orderBy("encounter_id")
-    heads = (keyed.join(wanted, ["mask", "key"], "left_semi")
+    heads = (keyed
              .select("*", F.row_number().over(head_order).alias("_r")).where(F.col("_r") <= k + 1)
              .select("mask", "key", F.col("encounter_id").alias("neighbour"), F.col("parts").alias("_np"),
                      "readmit_30d"))
@@ -95,7 +100,7 @@ def similar_cohort(probes: DataFrame, index: DataFrame, k: int = NEIGHBOURS) ->
 
 def similar_cohort_all(index: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The same search for every indexed encounter at once; linear in the index, and exact."""
-    return _cohort(nearest(index.select("encounter_id"), index, k)).drop("min_similarity")
+    return _cohort(nearest(None, index, k)).drop("min_similarity")
 
 
 _CURRENT_GOLD = f"""cg AS (SELECT encounter_id, time_in_hospital,

@@ -22,9 +22,13 @@ def token_sequences(spark: SparkSession, root: str) -> DataFrame:
     return sequences.token_sequences(gold, sequences.token_map(gold))
 
 
+def _split_gold(w: Lineage) -> DataFrame:
+    """Gold rows with the extra sequence columns and the 70/15/15 split, written once per job."""
+    return w.reuse(training.split_gold(features.gold_features(w.silver, ["diag_2", "diag_3"])), "split_gold")
+
+
 def _prepared(spark: SparkSession, root: str) -> training.Prepared:
-    w = Lineage(spark, root)
-    return training.prepare(w.reuse(training.split_gold(w.gold), "split_gold"))
+    return training.prepare(_split_gold(Lineage(spark, root)))
 
 
 def train_logistic(spark: SparkSession, root: str) -> DataFrame:
@@ -53,3 +57,23 @@ def native_importance(spark: SparkSession, root: str) -> DataFrame:
     model = training.train_logistic(prep)
     rows = training.native_importance(model, prep.preprocessor.column_names())
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
+
+
+def train_sequence_model(spark: SparkSession, root: str) -> DataFrame:
+    from carelake.models import scoring
+    w = Lineage(spark, root)
+    return scoring.train_sequence_model(_split_gold(w))
+
+
+def _scoring(spark: SparkSession, root: str):
+    from carelake.models import scoring
+    w = Lineage(spark, root)
+    models = scoring.fit_scoring_models(_split_gold(w))
+    certified = w.reuse(w.clinical_risk_mart.select("encounter_id", "y_prob", "risk_band"), "certified_scores")
+    return w, models, certified
+
+
+def score_encounters(spark: SparkSession, root: str) -> DataFrame:
+    from carelake.models import scoring
+    w, models, certified = _scoring(spark, root)
+    return scoring.score_requests(w.table("score_requests"), models, certified)

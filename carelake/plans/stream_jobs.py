@@ -44,3 +44,13 @@ def stream_event_logs(spark: SparkSession, root: str) -> DataFrame:
         part = spark.read.parquet(f"{sink}/logs/{name}").select("log_name", "entry_id", "ts")
         logs = part if logs is None else logs.unionByName(part)
     return event_logs.retained_entries(logs.where(F.col("ts").isNotNull()))
+
+
+def stream_gated_scoring(spark: SparkSession, root: str) -> DataFrame:
+    from carelake.plans.model_jobs import _scoring
+    from carelake.streaming import gated_scoring
+    _, models, certified = _scoring(spark, root)
+    sink = _sink(spark, "gated-scoring")
+    _drain(gated_scoring.score_request_stream(spark, root, sink, models, certified))
+    return spark.read.parquet(f"{sink}/scored").select(
+        "request_id", "passed", "failures", "final_prob", "route", "risk_band")
