@@ -44,3 +44,10 @@ def feedback_stats(spark: SparkSession, root: str) -> DataFrame:
 def promote_feedback(spark: SparkSession, root: str) -> DataFrame:
     w = Lineage(spark, root)
     return text.promote_feedback(w.table("chat_feedback"), w.table("answer_entries"))
+
+
+def answer_metric_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Figures answering the assistant's metric questions, from the readmission mart."""
+    from carelake.operators import metric_questions
+    w = Lineage(spark, root)
+    return metric_questions.answer_metric_questions(w.table("chat_turns"), w.mart)
