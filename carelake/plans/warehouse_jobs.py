@@ -132,3 +132,11 @@ def build_warehouse(spark: SparkSession, root: str, lake_root: str, database: st
     prefix = f"{database}." if database else ""
     mart.write.mode("overwrite").format("parquet").saveAsTable(prefix + "mart_readmission")
     return loaded
+
+
+def adhoc_select(spark: SparkSession, root: str, text: str | None = None) -> DataFrame:
+    """An analyst's SELECT over the warehouse tables and the mart; by default admissions per age band."""
+    from carelake.operators import adhoc
+    w = Lineage(spark, root)
+    views = {**w.warehouse_tables(), "mart_readmission": w.mart}
+    return adhoc.adhoc_select(spark, views, adhoc.ADMISSIONS_BY_AGE if text is None else text)
