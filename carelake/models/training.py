@@ -32,12 +32,14 @@ class Prepared:
     label: str
 
 
-def prepare(split: DataFrame, label: str = "readmit_30d") -> Prepared:
+def prepare(split: DataFrame, label: str = "readmit_30d", numeric: list[str] | None = None,
+            categorical: list[str] | None = None) -> Prepared:
     """Fit preprocessing on the training rows of split gold rows, assemble features, add balanced weights.
 
     ``split`` is the output of ``split_gold``, best written once (it is read by every fitting pass).
+    ``numeric`` and ``categorical`` narrow the features (all gold features by default).
     """
-    pre = Preprocessor.fit(split.where(F.col("split") == "train"))
+    pre = Preprocessor.fit(split.where(F.col("split") == "train"), numeric, categorical)
     rows = pre.transform(split.withColumn("label", F.col(label).cast("double")), ["encounter_id", "split", "label"])
     train = rows.where(F.col("split") == "train")
     sizes = train.groupBy("label").agg(F.count("*").alias("_c"))
@@ -57,28 +59,35 @@ def _score(model, rows: DataFrame) -> DataFrame:
         vector_to_array("probability")[1].alias("y_prob"))
 
 
-def train_logistic(prep: Prepared):
-    """Logistic regression with L2 penalty C = 1 on balanced row weights, up to 200 iterations."""
-    train = prep.rows.where(F.col("split") == "train")
+def _train_rows(prep: Prepared, train: DataFrame | None) -> DataFrame:
+    return prep.rows.where(F.col("split") == "train") if train is None else train
+
+
+def train_logistic(prep: Prepared, train: DataFrame | None = None):
+    """Logistic regression with L2 penalty C = 1 on balanced row weights, up to 200 iterations.
+
+    ``train`` overrides the training rows (a subset of ``prep.rows``, as in cross-fitting).
+    """
+    train = _train_rows(prep, train)
     n = train.count()
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=200,
                             regParam=1.0 / max(n, 1), elasticNetParam=0.0, standardization=False)
     return lr.fit(train)
 
 
-def train_random_forest(prep: Prepared):
+def train_random_forest(prep: Prepared, train: DataFrame | None = None):
     """80 trees of depth at most 12 on balanced row weights, seed 42."""
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight", seed=SEED, **FOREST)
-    return rf.fit(prep.rows.where(F.col("split") == "train"))
+    return rf.fit(_train_rows(prep, train))
 
 
-def train_boosted(prep: Prepared, preset: str, tuned: dict | None = None):
+def train_boosted(prep: Prepared, preset: str, tuned: dict | None = None, train: DataFrame | None = None):
     weighted, rounds, depth, rate = BOOSTED_PRESETS[preset]
     params = {"maxIter": rounds, "maxDepth": depth, "stepSize": rate, **(tuned or {})}
     gbt = GBTClassifier(featuresCol="features", labelCol="label", seed=SEED, **params)
     if weighted:
         gbt = gbt.setWeightCol("weight")
-    return gbt.fit(prep.rows.where(F.col("split") == "train"))
+    return gbt.fit(_train_rows(prep, train))
 
 
 def test_scores(model, prep: Prepared) -> DataFrame:

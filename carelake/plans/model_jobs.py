@@ -77,3 +77,93 @@ def score_encounters(spark: SparkSession, root: str) -> DataFrame:
     from carelake.models import scoring
     w, models, certified = _scoring(spark, root)
     return scoring.score_requests(w.table("score_requests"), models, certified)
+
+
+def _selection(spark: SparkSession, root: str):
+    from carelake.models import selection
+    w = Lineage(spark, root)
+    split = _split_gold(w)
+    return w, split, selection.select(training.prepare(split), w.reuse)
+
+
+def _out_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    from carelake.session import new_run_id, shared_dir
+    return out_dir or f"{shared_dir(spark)}/{new_run_id(name)}"
+
+
+def stacking_ensemble(spark: SparkSession, root: str) -> DataFrame:
+    from carelake.models import selection
+    return selection.stacking_ensemble(_prepared(spark, root))
+
+
+def tune_hyperparameters(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Random-search rows per model; the best setting per model is saved as JSON lines under ``out_dir``."""
+    from carelake.models import selection
+    rows = selection.tune_hyperparameters(_prepared(spark, root))
+    rows = Lineage(spark, root).reuse(rows, "tuning")
+    rows.where("best").select("model", "setting", "cv_recall").coalesce(1).write.mode("overwrite").json(
+        f"{_out_dir(spark, out_dir, 'tuning')}/best_settings")
+    return rows
+
+
+def feature_ablation(spark: SparkSession, root: str) -> DataFrame:
+    from carelake.models import selection
+    _, split, sel = _selection(spark, root)
+    champion, _ = selection.champion_of(sel.results)
+    row = next(r for r in sel.results if r.model == champion)
+    return selection.feature_ablation(split, champion, row.threshold, row.recall)
+
+
+def champion_register(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Pick, save and describe the champion; one summary row.
+
+    Under ``out_dir`` (a new folder in the shared checkpoint folder by default) it writes the
+    fitted champion model, the register (one nested JSON document: models, threshold, sizes,
+    test metrics, subgroup metrics, attributions, ablation, preprocessing) and the champion's
+    test predictions.
+    """
+    import dataclasses
+    import json
+
+    from pyspark.sql import functions as F
+
+    from carelake.models import selection
+    w, split, sel = _selection(spark, root)
+    out = _out_dir(spark, out_dir, "champion")
+    champion, challenger = selection.champion_of(sel.results)
+    row = next(r for r in sel.results if r.model == champion)
+    model = sel.models[champion]
+    model.write().overwrite().save(f"{out}/champion_model")
+    test = sel.scores.where((F.col("model") == champion) & (F.col("split") == "test"))
+    test.select("encounter_id", "y_true", "y_prob", (F.col("y_prob") >= row.threshold).cast("int").alias("y_pred")
+                ).write.mode("overwrite").parquet(f"{out}/champion_test_predictions")
+    sizes = {r.split: r["count"] for r in split.groupBy("split").count().collect()}
+    ablation = selection.feature_ablation(split, champion, row.threshold, row.recall)
+    doc = {
+        "champion": champion, "challenger": challenger, "shadow": selection.SHADOW,
+        "horizon": "30d", "protocol": "70/15/15", "threshold": row.threshold,
+        "sizes": {"train": sizes.get("train", 0), "validation": sizes.get("validation", 0),
+                  "test": sizes.get("test", 0)},
+        "test_metrics": {k: row[k] for k in ("accuracy", "precision", "recall", "f1", "roc_auc", "brier")},
+        "candidates": [r.asDict() for r in sel.results],
+        "subgroup_metrics": [r.asDict() for r in selection.subgroup_metrics(test, split, row.threshold)
+                             .orderBy("dimension", "value").collect()],
+        "attributions": [{"rank": k, "feature": f, "importance": v} for k, f, v in
+                         training.native_importance(model, sel.prep.preprocessor.column_names())],
+        "ablation": [r.asDict() for r in ablation.orderBy("group_removed").collect()],
+        "preprocessing": dataclasses.asdict(sel.prep.preprocessor),
+    }
+    spark.createDataFrame([(json.dumps(doc, sort_keys=True),)], "value string").coalesce(1).write.mode(
+        "overwrite").text(f"{out}/register")
+    return spark.createDataFrame(
+        [(champion, challenger, selection.SHADOW, float(row.threshold), float(row.recall),
+          None if row.roc_auc is None else float(row.roc_auc), float(row.brier), int(row.test_rows))],
+        "champion string, challenger string, shadow string, threshold double, recall double, roc_auc double, "
+        "brier double, test_rows bigint")
+
+
+def candidate_results(spark: SparkSession, root: str) -> DataFrame:
+    """Every single model and ensemble on the primary protocol, best first: the table the champion comes from."""
+    from carelake.models import selection
+    _, _, sel = _selection(spark, root)
+    return selection.results(sel.scores)
