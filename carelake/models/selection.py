@@ -23,7 +23,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.constants import BOOSTERS, CATEGORICAL_FEATURES, NUMERIC_FEATURES
@@ -34,8 +34,9 @@ from carelake.operators import evaluation
 
 SINGLE_MODELS = ["logistic", "random_forest", *BOOSTERS]
 ENSEMBLES = ["gb_ensemble", "top3_ensemble"]
+SEQUENCE = "gru"
 SHADOW = "gb_ensemble"
-# A winning ensemble cannot be saved as one fitted pipeline, so the register names this model instead.
+# A winning ensemble or sequence model is not saved as the register's pipeline; this model stands in.
 ENSEMBLE_STAND_IN = "random_forest"
 PARALLELISM = 4
 STACK_FOLDS = 5
@@ -75,40 +76,51 @@ def fit_all(prep: training.Prepared, names: list[str], parallelism: int = PARALL
     return dict(zip(names, fitted))
 
 
-def _ensemble(scores: DataFrame, members: DataFrame, name: str) -> DataFrame:
-    """Mean member score per (split, encounter); ``members`` is a small table of model names."""
-    return (scores.join(F.broadcast(members), "model")
-            .groupBy("split", "encounter_id", "y_true").agg(F.avg("y_prob").alias("y_prob"))
-            .select(F.lit(name).alias("model"), "split", "encounter_id", "y_true", "y_prob"))
+def _ensemble(scores: DataFrame, members: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Mean member score per (keys, split, encounter); ``members`` is a small table of (keys, model)."""
+    return (scores.join(F.broadcast(members), [*keys, "model"])
+            .groupBy(*keys, "split", "encounter_id", "y_true").agg(F.avg("y_prob").alias("y_prob"))
+            .select(F.lit(name).alias("model"), *keys, "split", "encounter_id", "y_true", "y_prob"))
 
 
-def with_ensembles(scores: DataFrame) -> DataFrame:
-    """Single-model scores plus the booster mean and the mean of the three best models by validation recall."""
+def with_ensembles(scores: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Single-model scores plus the booster mean and the mean of the three best models by validation recall.
+
+    ``keys`` are the columns of one experiment (horizon, protocol); each gets its own ensembles.
+    """
+    keys = list(keys or [])
     spark = scores.sparkSession
-    boosters = spark.createDataFrame([(m,) for m in BOOSTERS], "model string")
+    groups = scores.select(*keys).distinct() if keys else spark.range(1).select()
+    boosters = groups.crossJoin(spark.createDataFrame([(m,) for m in BOOSTERS], "model string"))
     val = scores.where(F.col("split") == "validation")
-    th = evaluation.recall_first_threshold(val, ["model"])
-    auc = evaluation.roc_auc(val, ["model"]).select("model", F.coalesce("roc_auc", F.lit(0.0)).alias("_auc"))
-    ranked = th.join(auc, "model").orderBy(F.desc("recall"), F.desc("_auc"), "model").limit(3).select("model")
-    return scores.unionByName(_ensemble(scores, boosters, "gb_ensemble")).unionByName(
-        _ensemble(scores, ranked, "top3_ensemble"))
-
-
-def results(scores: DataFrame) -> DataFrame:
+    th = evaluation.recall_first_threshold(val, [*keys, "model"])
+    auc = evaluation.roc_auc(val, [*keys, "model"]).select(*keys, "model",
+                                                           F.coalesce("roc_auc", F.lit(0.0)).alias("_auc"))
+    order = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    ranked = (th.join(auc, [*keys, "model"])
+              .withColumn("_r", F.row_number().over(order.orderBy(F.desc("recall"), F.desc("_auc"), "model")))
+              .where(F.col("_r") <= 3).select(*keys, "model"))
+    return scores.unionByName(_ensemble(scores, boosters, "gb_ensemble", keys)).unionByName(
+        _ensemble(scores, ranked, "top3_ensemble", keys))
+
+
+def results(scores: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per model: validation threshold, then test accuracy, precision, recall, f1, roc_auc, brier.
 
-    Ordered best first: recall, then roc_auc, then name.
+    Ordered best first: recall, then roc_auc, then name. ``keys`` add experiment columns
+    (horizon, protocol) to the grouping.
     """
+    g = ["model", *(keys or [])]
     val = scores.where(F.col("split") == "validation")
     test = scores.where(F.col("split") == "test")
-    th = evaluation.recall_first_threshold(val, ["model"]).select("model", "threshold")
-    m = evaluation.metrics_at_threshold(test, th, ["model"])
-    auc = evaluation.roc_auc(test, ["model"]).select("model", "roc_auc")
-    brier = evaluation.brier_score(test, ["model"]).select("model", F.col("n").alias("test_rows"), "brier")
-    return (th.join(m, "model").join(auc, "model", "left").join(brier, "model", "left")
-            .select("model", F.col("model").isin(*ENSEMBLES).alias("ensemble"), "threshold", "accuracy",
+    th = evaluation.recall_first_threshold(val, g).select(*g, "threshold")
+    m = evaluation.metrics_at_threshold(test, th, g)
+    auc = evaluation.roc_auc(test, g).select(*g, "roc_auc")
+    brier = evaluation.brier_score(test, g).select(*g, F.col("n").alias("test_rows"), "brier")
+    return (th.join(m, g).join(auc, g, "left").join(brier, g, "left")
+            .select(*g, F.col("model").isin(*ENSEMBLES).alias("ensemble"), "threshold", "accuracy",
                     "precision", "recall", "f1", "roc_auc", "brier", "test_rows")
-            .orderBy(F.desc("recall"), F.desc_nulls_last("roc_auc"), "model"))
+            .orderBy(*(keys or []), F.desc("recall"), F.desc_nulls_last("roc_auc"), "model"))
 
 
 @dataclass
@@ -141,7 +153,7 @@ def select(prep: training.Prepared, reuse=None, parallelism: int = PARALLELISM)
 def champion_of(ranked: list) -> tuple[str, str]:
     """(champion, challenger) from results ordered best first; an ensemble winner gives its stand-in."""
     top = ranked[0].model
-    champion = ENSEMBLE_STAND_IN if top in ENSEMBLES else top
+    champion = ENSEMBLE_STAND_IN if top in ENSEMBLES or top == SEQUENCE else top
     challenger = next((r.model for r in ranked if r.model != champion and r.model != top), ranked[-1].model)
     return champion, challenger
 
@@ -302,3 +314,66 @@ def tune_hyperparameters(prep: training.Prepared, n_settings: int = TUNE_SETTING
         rows += [(name, json.dumps(s, sort_keys=True), float(m), i == best)
                  for i, (s, m) in enumerate(zip(settings, metrics))]
     return spark.createDataFrame(rows, "model string, setting string, cv_recall double, best boolean")
+
+
+# The 60-day and 90-day proxies are the same label, so one fit serves both horizons.
+HORIZON_FITS = {"30d": ["30d"], "60d": ["60d", "90d"]}
+
+
+def experiment_matrix(gold: DataFrame, reuse, parallelism: int = PARALLELISM) -> tuple[DataFrame, DataFrame]:
+    """Every model on every horizon and split protocol: (results, test predictions).
+
+    For each protocol and distinct label the gold rows get a stratified split (written once,
+    since every fit re-reads it) and the preprocessing is fitted on its training rows. All
+    single-model and sequence fits of the grid go to one thread pool; their validation and test
+    scores are written as one long table, ensembles are added per experiment, and the results
+    are aggregates of that table. ``gold`` must carry the sequence columns (diag_2, diag_3).
+    """
+    from carelake.constants import LABELS
+    from carelake.models import scoring
+    from carelake.models.features import PROTOCOLS, stratified_split
+
+    spark = gold.sparkSession
+    combos = [(p, h) for p in PROTOCOLS for h in HORIZON_FITS]
+
+    def prepare(combo):
+        protocol, horizon = combo
+        tag = f"{horizon}_{protocol.replace('/', '-')}"
+        split = reuse(stratified_split(gold, LABELS[horizon], protocol), f"split_{tag}")
+        return split, training.prepare(split, LABELS[horizon])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        prepared = dict(zip(combos, pool.map(prepare, combos)))
+        jobs = [(c, m) for c in combos for m in [*SINGLE_MODELS, SEQUENCE]]
+
+        def fit(job):
+            combo, name = job
+            split, prep = prepared[combo]
+            if name == SEQUENCE:
+                scored = scoring.sequence_scores(split, LABELS[combo[1]]).select(F.lit(name).alias("model"), "*")
+            else:
+                scored = score_rows(fit_model(prep, name), prep.rows.where(F.col("split") != "train"), name)
+            return scored.select(F.lit(combo[0]).alias("protocol"), F.lit(combo[1]).alias("fit_horizon"), "*")
+
+        parts = list(pool.map(fit, jobs))
+    scores = parts[0]
+    for p in parts[1:]:
+        scores = scores.unionByName(p)
+    keys = ["fit_horizon", "protocol"]
+    scores = reuse(with_ensembles(reuse(scores, "experiment_scores"), keys), "experiment_scores_all")
+    horizons = F.broadcast(spark.createDataFrame([(f, h) for f, hs in HORIZON_FITS.items() for h in hs],
+                                                 "fit_horizon string, horizon string"))
+    sizes = None
+    for (protocol, horizon), (split, _) in prepared.items():
+        counts = split.groupBy().agg(*[F.count_if(F.col("split") == s).alias(f"{s}_size")
+                                       for s in ("train", "validation", "test")])
+        counts = counts.select(F.lit(protocol).alias("protocol"), F.lit(horizon).alias("fit_horizon"), "*")
+        sizes = counts if sizes is None else sizes.unionByName(counts)
+    res = (results(scores, keys).join(F.broadcast(sizes), keys).join(horizons, "fit_horizon")
+           .select("model", "horizon", "protocol", F.col("train_size").cast("bigint"),
+                   F.col("validation_size").cast("bigint").alias("val_size"),
+                   F.col("test_size").cast("bigint"), "ensemble", "threshold", "accuracy", "precision", "recall",
+                   "f1", "roc_auc"))
+    predictions = (scores.where(F.col("split") == "test").join(horizons, "fit_horizon")
+                   .select("encounter_id", "model", "horizon", "protocol", "y_true", "y_prob"))
+    return res, predictions

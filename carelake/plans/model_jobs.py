@@ -167,3 +167,16 @@ def candidate_results(spark: SparkSession, root: str) -> DataFrame:
     from carelake.models import selection
     _, _, sel = _selection(spark, root)
     return selection.results(sel.scores)
+
+
+def experiment_matrix(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Results of every model on every horizon and protocol, also written as a mart under ``out_dir``
+    (a new folder in the shared checkpoint folder by default) with the long test predictions."""
+    from carelake.models import selection
+    w = Lineage(spark, root)
+    gold = w.reuse(features.gold_features(w.silver, ["diag_2", "diag_3"]), "sequence_gold")
+    results, predictions = selection.experiment_matrix(gold, w.reuse)
+    out = _out_dir(spark, out_dir, "experiments")
+    predictions.write.mode("overwrite").parquet(f"{out}/predictions")
+    results.write.mode("overwrite").parquet(f"{out}/results")
+    return spark.read.parquet(f"{out}/results")

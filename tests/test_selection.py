@@ -131,3 +131,36 @@ def test_champion_register_laws_and_files(spark, scratch_dir):
     assert {a["group_removed"] for a in doc["ablation"]} == set(selection.FEATURE_GROUPS)
     assert len(doc["attributions"]) == 10
     assert spark.read.parquet(f"{out_dir}/champion_test_predictions").count() == row.test_rows
+
+
+def _recall_at(rows, t):
+    pos = sum(y for y, _ in rows)
+    return sum(1 for y, p in rows if y == 1 and p >= t) / pos if pos else 0.0
+
+
+def test_ensembles_per_experiment_match_brute_force(spark):
+    # Made-up scores of the five single models in two experiments.
+    rng = random.Random(11)
+    rows = []
+    for proto in ("70/15/15", "60/20/20"):
+        for m in selection.SINGLE_MODELS:
+            skill = rng.random() * 0.6
+            for split, n in (("validation", 40), ("test", 30)):
+                for i in range(n):
+                    y = int(i % 3 == 0)
+                    rows.append((proto, m, split, i, y, round(skill * y + rng.random() * (1 - skill), 2)))
+    scores = spark.createDataFrame(
+        rows, "protocol string, model string, split string, encounter_id bigint, y_true int, y_prob double")
+    got = {(r.protocol, r.model, r.split, r.encounter_id): r.y_prob
+           for r in selection.with_ensembles(scores, ["protocol"]).where("model like '%ensemble'").collect()}
+    for proto in ("70/15/15", "60/20/20"):
+        by = {m: [(y, p) for pr, mm, s, _, y, p in rows if pr == proto and mm == m and s == "validation"]
+              for m in selection.SINGLE_MODELS}
+        rank = sorted(by, key=lambda m: (-_recall_at(by[m], _brute_threshold(by[m])), -_brute_auc(by[m]), m))
+        top3 = set(rank[:3])
+        for split, n in (("validation", 40), ("test", 30)):
+            for i in range(n):
+                p = {mm: pp for pr, mm, s, e, _, pp in rows if pr == proto and s == split and e == i}
+                assert got[(proto, "gb_ensemble", split, i)] == pytest.approx(
+                    sum(p[b] for b in ("xgboost", "lightgbm", "catboost")) / 3)
+                assert got[(proto, "top3_ensemble", split, i)] == pytest.approx(sum(p[m] for m in top3) / 3)
