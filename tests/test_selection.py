@@ -8,8 +8,9 @@ import random
 from itertools import product
 
 import pytest
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Row
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from carelake.constants import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from carelake.models import selection, training
@@ -109,8 +110,10 @@ def test_stacking_learns_from_out_of_fold_scores(spark):
         y = float((x1 > 0.6) != (rng.random() < 0.05))
         split = "test" if i % 5 == 0 else "train"
         data.append((i, split, y, 1.0, Vectors.dense([x1, x2])))
-    rows = spark.createDataFrame(data, "encounter_id bigint, split string, label double, weight double, features "
-                                       "vector")
+    schema = StructType([StructField("encounter_id", LongType()), StructField("split", StringType()),
+                         StructField("label", DoubleType()), StructField("weight", DoubleType()),
+                         StructField("features", VectorUDT())])
+    rows = spark.createDataFrame(data, schema)
     prep = training.Prepared(rows, None, "label")
     out = selection.stacking_ensemble(prep).collect()
     assert len(out) == sum(1 for d in data if d[1] == "test")
