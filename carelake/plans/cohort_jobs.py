@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import analyses, bi, cohorts, evaluation, governance
+from carelake.operators import analyses, bi, cohorts, evaluation, governance, quality
 from carelake.plans.lineage import Lineage
+from carelake.session import new_run_id
 
 # The cohort the dashboard checks: two older age bands, women, stays of 3 to 10 days, High risk.
 CHECK_COHORT = cohorts.Cohort(ages=("[70-80)", "[80-90)"), genders=("Female",), stay=(3, 10),
@@ -84,6 +85,19 @@ def encounter_risk_enrichment(spark: SparkSession, root: str) -> DataFrame:
     return bi.encounter_risk_enrichment(w.mart, w.clinical_risk_mart, shadow)
 
 
+def bi_master_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every BI export stacked into one tagged table (encounters, models, curves, checks, charts)."""
+    w = Lineage(spark, root)
+    shadow = evaluation.shadow_disagreement(w.current_scores, w.soft_vote)
+    encounters = bi.encounter_risk_enrichment(w.mart, w.clinical_risk_mart, shadow, keep=bi.ENCOUNTER_COLUMNS)
+    checks = quality.dq_scorecard(w.bronze, new_run_id("bi")).drop("run_id")
+    return bi.bi_master_table(
+        encounters, bi.kpi_snapshot(w.mart, w.clinical_risk_mart, w.champion_choice), w.scorecard,
+        evaluation.roc_auc(w.labelled), evaluation.calibration_curve(w.clinical_risk_mart),
+        evaluation.score_histogram(w.clinical_risk_mart), evaluation.rate_by_risk_band(w.clinical_risk_mart),
+        cohorts.chart_aggregates(w.mart), checks)
+
+
 def kpi_snapshot(spark: SparkSession, root: str) -> DataFrame:
     w = Lineage(spark, root)
     return bi.kpi_snapshot(w.mart, w.clinical_risk_mart, w.champion_choice)
