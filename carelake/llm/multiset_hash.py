@@ -1,7 +1,9 @@
 """Order-independent document fingerprints: a homomorphic hash of the multiset of paragraphs.
 
-Each paragraph hashes to a wide vector of signed 16-bit numbers; a document's fingerprint is their
-sum, lane by lane, modulo 2**32. Adding or subtracting a paragraph's vector inserts or deletes it.
+Each paragraph hashes to a wide vector of words; a document's fingerprint is their sum, word by word,
+modulo 2**62. Adding or subtracting a paragraph's vector inserts or deletes it. A word holds two
+15-bit numbers with 16 free bits above each, so sums of up to 65,536 paragraphs don't mix them, and
+fingerprints can also be compared for likeness.
 """
 
 from __future__ import annotations
@@ -11,47 +13,64 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LANES = 256
+WORDS = 64
+MODULUS_MASK = (1 << 62) - 1
+NUMBER_BITS, LANE_BITS = 15, 31
+NUMBERS = (1 << NUMBER_BITS) - 1 | ((1 << NUMBER_BITS) - 1) << LANE_BITS
 BUCKETS_PER_PARTITION = 8
 
 
-def _wrap(lane: Column) -> Column:
-    """A sum modulo 2**32, as a signed number around 0."""
-    return (lane + F.lit(1 << 31)).bitwiseAND(F.lit((1 << 32) - 1)) - F.lit(1 << 31)
+def _bind(value: Column, use) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def fingerprint(text: Column, lanes: int = LANES) -> Column:
-    """The lanes of a text; its lines are its paragraphs. A null text is an empty one."""
-    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda p: F.xxhash64(p))
-    return F.transform(F.sequence(F.lit(1), F.lit(lanes)), lambda i: F.aggregate(
-        paragraphs, F.lit(0).cast("long"), lambda total, p: total + F.shiftright(F.xxhash64(p, i), 48), _wrap))
+def fingerprint(text: Column, words: int = WORDS) -> Column:
+    """The words of a text's fingerprint; its lines are its paragraphs. A null text is an empty one."""
+    def sums(paragraphs: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.lit(words)), lambda i: F.aggregate(
+            paragraphs, F.lit(0).cast("long"),
+            lambda total, p: (total + F.xxhash64(p, i).bitwiseAND(F.lit(NUMBERS))).bitwiseAND(F.lit(MODULUS_MASK))))
 
+    return _bind(F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda p: F.xxhash64(p)), sums)
 
-def insert(lanes: Column, other: Column) -> Column:
+
+def insert(words: Column, other: Column) -> Column:
     """The fingerprint of both multisets together."""
-    return F.zip_with(lanes, other, lambda a, b: _wrap(a + b))
+    return F.zip_with(words, other, lambda a, b: (a + b).bitwiseAND(F.lit(MODULUS_MASK)))
 
 
-def delete(lanes: Column, other: Column) -> Column:
+def delete(words: Column, other: Column) -> Column:
     """The fingerprint without the paragraphs of `other`."""
-    return F.zip_with(lanes, other, lambda a, b: _wrap(a - b))
+    return F.zip_with(words, other, lambda a, b: (a - b).bitwiseAND(F.lit(MODULUS_MASK)))
+
+
+def to_hex(words: Column) -> Column:
+    """Sixteen hexadecimal digits a word."""
+    return F.array_join(F.transform(words, lambda x: F.lpad(F.hex(x), 16, "0")), "")
+
 
+def direction(words: Column) -> Column:
+    """The fingerprint's lanes as a vector of length 1 around their mean, for `likeness`."""
+    lanes = F.concat(F.transform(words, lambda w: w.bitwiseAND(F.lit((1 << LANE_BITS) - 1)).cast("double")),
+                     F.transform(words, lambda w: F.shiftright(w, LANE_BITS).cast("double")))
 
-def to_hex(lanes: Column) -> Column:
-    """Eight hexadecimal digits a lane."""
-    return F.array_join(F.transform(lanes, lambda x: F.substring(F.hex(x + F.lit(1 << 32)), -8, 8)), "")
+    def centred(x: Column) -> Column:
+        return _bind(F.aggregate(x, F.lit(0.0), lambda s, v: s + v) / F.size(x), lambda mean: F.transform(x, lambda v: v - mean))
+
+    def scaled(x: Column) -> Column:
+        return _bind(F.sqrt(F.aggregate(x, F.lit(0.0), lambda s, v: s + v * v)), lambda norm: F.transform(x, lambda v: v / norm))
+
+    return _bind(_bind(lanes, centred), scaled)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """About the cosine of the two multisets, from 0 to 1: lanes of unlike paragraphs cancel out.
+    """About the cosine of two multisets from their directions, from 0 to 1; unlike paragraphs cancel out.
 
-    The error is about one over the root of the number of lanes. Equal fingerprints give 1.
+    The error is about one over the root of the number of lanes, two a word. Equal fingerprints give 1.
     """
-    def dot(x: Column, y: Column) -> Column:
-        return F.aggregate(F.zip_with(x, y, lambda p, q: p.cast("double") * q), F.lit(0.0), lambda s, v: s + v)
-
-    norm = F.sqrt(dot(a, a) * dot(b, b))
-    return F.when(a == b, 1.0).when(norm == 0, 0.0).otherwise(F.least(F.greatest(dot(a, b) / norm, F.lit(0.0)), F.lit(1.0)))
+    products = F.zip_with(a, b, lambda x, y: x * y)
+    return F.when(a == b, 1.0).otherwise(F.least(F.greatest(F.aggregate(products, F.lit(0.0), lambda s, v: s + v), F.lit(0.0)), F.lit(1.0)))
 
 
 def with_next_text(docs: DataFrame, buckets: int | None = None) -> DataFrame:
@@ -66,7 +85,7 @@ def with_next_text(docs: DataFrame, buckets: int | None = None) -> DataFrame:
     low, cuts = docs.agg(F.min("_key"), F.percentile_approx("_key", [i / n for i in range(1, n)] or [0.5], 20 * n)).first()
     firsts = sorted({low, *(cuts or [])} - {None}) or [0]
     steps = math.ceil(math.log2(len(firsts))) + 1
-    table = F.lit(firsts)
+    table = F.lit(firsts).cast("array<long>")
 
     def halve(range_: Column, _: Column) -> Column:
         middle = F.shiftright(range_["low"] + range_["high"], 1)

@@ -70,12 +70,13 @@ def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
     prints = pairs.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
         multiset_hash.fingerprint(F.col("text")).alias("own"), multiset_hash.fingerprint(edited).alias("edited"),
-        multiset_hash.fingerprint(F.col("next_text")).alias("following"))
+        multiset_hash.direction(multiset_hash.fingerprint(F.col("next_text"))).alias("following"))
+    prints = prints.withColumn("own_way", multiset_hash.direction(F.col("own"))).withColumn("edited_way", multiset_hash.direction(F.col("edited")))
     return prints.select(
         "doc_id", "n_chars", "edited_sha256", multiset_hash.to_hex(F.col("own")).alias("fingerprint"),
         multiset_hash.to_hex(F.col("edited")).alias("edited_fingerprint"),
-        multiset_hash.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
-        multiset_hash.likeness(F.col("own"), F.col("following")).alias("near_next"))
+        multiset_hash.likeness(F.col("own_way"), F.col("edited_way")).alias("near_edited"),
+        multiset_hash.likeness(F.col("own_way"), F.col("following")).alias("near_next"))
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
