@@ -17,14 +17,15 @@ from pyspark.sql import types as T
 
 from carelake.llm.components import connected_components
 from carelake.llm.shingles import text_shingles
-from carelake.llm.storage import drop_table, share_code, write_table
+from carelake.llm.storage import share_code, write_table
 
 SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 12, 3
 SLOT_BITS = 18
 IDF_SPREAD = 0.25
-SMALL_BUCKET = 8
-MEMBERS_PER_PART = 100
+LEAST_SHARED = 20  # of BANDS * BAND_SAMPLES
+BLOCK = 400
+COLUMNS_AT_ONCE = 4_096
 ROWS_AT_ONCE = 512
 _POOL = 1 << 16
 
@@ -90,10 +91,10 @@ class WeightedSampler:
             own, log_weight = shingles[at:at + (1 << 14)], np.log(weights[at:at + (1 << 14)]).astype("f4")[:, None]
             drawn = own[:, None] * self.keys
             drawn ^= drawn >> np.uint64(32)
-            rate = self.rate[drawn & np.uint64(_POOL - 1)]
-            shift = self.shift[drawn >> np.uint64(16) & np.uint64(_POOL - 1)]
+            draws = drawn.astype("<u8", copy=False).view("<u2").reshape(*drawn.shape, 4)
+            rate, shift = self.rate.take(draws[..., 0]), self.shift.take(draws[..., 1])
             level = np.floor(log_weight / rate + shift)
-            rank = self.log_scale[drawn >> np.uint64(48)] - rate * (level - shift + 1)
+            rank = self.log_scale.take(draws[..., 3]) - rate * (level - shift + 1)
             row = rank.argmin(0)
             columns = np.arange(len(self.keys))
             better = rank[row, columns] < best
@@ -102,18 +103,38 @@ class WeightedSampler:
             chosen = np.where(better, made, chosen)
         return chosen
 
-    def bands(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def bands(self, samples: np.ndarray) -> np.ndarray:
         """One bucket number a band."""
-        samples = self.sample(shingles, weights).reshape(-1, BAND_SAMPLES) * self.keys[:BAND_SAMPLES]
+        samples = samples.reshape(-1, BAND_SAMPLES) * self.keys[:BAND_SAMPLES]
         mixed = (samples ^ samples >> np.uint64(29)).sum(1, dtype="u8") * self.keys[:len(samples)]
         return (mixed ^ mixed >> np.uint64(32)).astype("i8")
 
 
-def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two weighted sets with sorted members."""
-    _, x, y = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    shared = np.minimum(a[1][x], b[1][y]).sum()
-    return float(shared / (a[1].sum() + b[1].sum() - shared))
+def similar_pairs(sets: list[tuple[np.ndarray, np.ndarray, np.ndarray]], idf: np.ndarray, at_least: float) -> np.ndarray:
+    """Which of the sets (shingles, counts, weights) are similar: a matrix of weighted Jaccard >= `at_least`.
+
+    A shingle that a text has k times counts as k members, so two texts share the weight of their
+    common members. Members of one text only can't be shared; the others make up a matrix product.
+    """
+    owner = np.repeat(np.arange(len(sets)), [int(c.sum()) for _, c, _ in sets])
+    shingles = np.concatenate([np.repeat(s, c) for s, c, _ in sets])
+    repeat = np.concatenate([np.arange(c.sum()) - np.repeat(np.cumsum(c) - c, c) for _, c, _ in sets]).astype("u8")
+    members, column, holders = np.unique(shingles + repeat * np.uint64(0xD6E8FEB86659FD93), return_inverse=True, return_counts=True)
+    weight = np.zeros(len(members), "f4")
+    weight[column] = idf[shingles >> np.uint64(64 - SLOT_BITS)]
+    total = np.bincount(owner, weight[column], len(sets))
+    number = np.cumsum(holders > 1) - 1
+    inside = holders[column] > 1
+    owner, column, weight = owner[inside], number[column[inside]], weight[holders > 1]
+    shared = np.zeros((len(sets), len(sets)))
+    order = column.argsort(kind="stable")
+    owner, column = owner[order], column[order]
+    for first in range(0, len(weight), COLUMNS_AT_ONCE):
+        own = slice(*np.searchsorted(column, [first, first + COLUMNS_AT_ONCE]))
+        part = np.zeros((len(sets), min(COLUMNS_AT_ONCE, len(weight) - first)), "f4")
+        part[owner[own], column[own] - first] = 1
+        shared += (part * weight[first:first + COLUMNS_AT_ONCE]) @ part.T
+    return shared >= (at_least - 1e-6) * (total[:, None] + total[None] - shared)
 
 
 def group_near_duplicates(docs: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
@@ -132,19 +153,21 @@ def group_near_duplicates(docs: DataFrame, at_least: float = SIMILARITY) -> Data
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = WeightedSampler()
         for part, texts in _texts(batches):
-            words, bands = [None] * len(texts), [None] * len(texts)
+            words, samples, bands = ([None] * len(texts) for _ in range(3))
             for row, shingles, counts, whole in text_shingles(texts):
                 words[row] = whole.to_bytes(8, "little") + int(shingles.sum(dtype="u8")).to_bytes(8, "little")
-                bands[row] = sampler.bands(shingles, weigh(shingles, counts, idf.value))
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(words, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                                             [*part.schema.names, "_words", "_bands"])
+                drawn = sampler.sample(shingles, weigh(shingles, counts, idf.value))
+                samples[row], bands[row] = (drawn >> np.uint64(56)).astype("u1").tobytes(), sampler.bands(drawn)
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns, pa.array(words, pa.binary()), pa.array(samples, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                [*part.schema.names, "_words", "_samples", "_bands"])
 
-    extra = [T.StructField("_words", T.BinaryType()), T.StructField("_bands", T.ArrayType(T.LongType()))]
+    extra = [T.StructField("_words", T.BinaryType()), T.StructField("_samples", T.BinaryType()), T.StructField("_bands", T.ArrayType(T.LongType()))]
     signed = docs.mapInArrow(sign, T.StructType(docs.schema.fields + extra))
     table = write_table(signed.withColumn("_row", F.monotonically_increasing_id()), "signed")
     texts = table.where("_words is not null").groupBy("_words").agg(
-        F.min(F.struct("_row", "_bands")).alias("first"), F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("least"))
-    texts = write_table(texts.select("_words", F.col("first._row").alias("node"), "first._bands", "least"), "texts")
+        F.min(F.struct("_row", "_samples", "_bands")).alias("first"), F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("least"))
+    texts = write_table(texts.select("_words", F.col("first._row").alias("node"), "first._samples", "first._bands", "least"), "texts")
 
     links = _link(table, texts, idf, at_least)
     components = write_table(connected_components(links), "components")
@@ -158,67 +181,92 @@ def group_near_duplicates(docs: DataFrame, at_least: float = SIMILARITY) -> Data
 
 
 def _link(table: DataFrame, texts: DataFrame, idf, at_least: float) -> DataFrame:
-    """Links (a, b) between texts that connect the same texts as all similar pairs in all buckets do.
+    """Links (a, b) between texts that connect what the similar pairs of all buckets connect.
 
-    In a small bucket all pairs are compared. In a larger one, all members are compared with one
-    leader. Those similar to it are connected by it, so only pairs with a member that isn't still
-    matter. One minus the similarity is a metric: a member whose distance from the leader is shorter
-    than that of every unlike member, by more than a link's length, can't be linked to any of them and
-    leaves the bucket, as the leader does. The others go on to the next round until none are left.
+    First the samples of the texts in a bucket are compared; pairs that share fewer than LEAST_SHARED
+    of them aren't similar (at 0.8, one in 5,000 is lost). What is left forms families, mostly of a few
+    texts, in which the texts themselves are compared. Both steps compare large groups in blocks and
+    return one link for each text and block, not all pairs.
     """
-    reach = 1 - at_least
-    members = texts.select("node", F.explode("_bands").alias("bucket")).distinct()
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    active = write_table(members.join(shared, "bucket").withColumn("near", F.lit(False)), "members")
-    wanted = active.select("node").distinct()
-    contents = write_table(table.select(F.col("_row").alias("node"), "text").join(wanted, "node"), "contents")
-    known = None
-    while True:
-        leaders = active.groupBy("bucket").agg(F.min(F.struct("near", "node"))["node"].alias("leader"), F.count("*").alias("n")).where("n > 1")
-        led = write_table(active.join(leaders, "bucket"), "led")
-        small = led.where(F.col("n") <= SMALL_BUCKET)
-        pairs = small.alias("a").join(small.alias("b"), "bucket").where("a.node < b.node").select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-        large = led.where((F.col("n") > SMALL_BUCKET) & (F.col("node") != F.col("leader")))
-        pairs = pairs.union(large.select(F.least("leader", "node"), F.greatest("leader", "node"))).distinct()
-        if known is not None:
-            pairs = pairs.join(known, ["a", "b"], "left_anti")
-        compared = write_table(_compare(pairs, contents, idf), "compared")
-        known = compared if known is None else known.union(compared)
-        if large.isEmpty():
-            return known.where(F.col("similarity") >= at_least).select("a", "b")
-        apart = large.select("bucket", "node", F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).join(
-            known, ["a", "b"]).select("bucket", "node", (1 - F.col("similarity")).alias("distance"))
-        apart = write_table(apart, "apart")
-        unlike = apart.where(F.col("distance") > reach).groupBy("bucket").agg(F.min("distance").alias("nearest"))
-        rest = apart.join(unlike, "bucket").where((F.col("distance") > reach) | (F.col("distance") + reach >= F.col("nearest")))
-        active = write_table(rest.select("bucket", "node", (F.col("distance") <= reach).alias("near")), "members")
-        drop_table(apart)
-
-
-def _compare(pairs: DataFrame, contents: DataFrame, idf) -> DataFrame:
-    """Similarity of each pair (a, b).
-
-    Every `a` with up to about MEMBERS_PER_PART partners is a part: its text comes first, then theirs,
-    one after the other, so that a task holds one set and one batch however many partners a text has.
+    members = texts.select("node", F.col("_samples").alias("content"), F.explode("_bands").alias("group")).distinct()
+
+    def alike(batch: pa.RecordBatch) -> np.ndarray:
+        return np.frombuffer(b"".join(batch.column("content").to_pylist()), "u1").reshape(batch.num_rows, -1)
+
+    def share_samples(samples: np.ndarray) -> np.ndarray:
+        same = np.zeros((len(samples), len(samples)), "u1")
+        for column in samples.T:
+            same += column[:, None] == column[None]
+        return same >= LEAST_SHARED
+
+    near = _compare_groups(members, alike, share_samples)
+    families = write_table(connected_components(near), "families")
+    contents = families.select("node", F.col("component").alias("group")).join(
+        table.select(F.col("_row").alias("node"), F.col("text").alias("content")), "node")
+
+    def weighted(batch: pa.RecordBatch) -> np.ndarray:
+        sets = np.empty(batch.num_rows, object)
+        for row, shingles, counts, _ in text_shingles(batch.column("content").to_pylist()):
+            sets[row] = shingles, counts, None
+        return sets
+
+    return _compare_groups(contents, weighted, lambda sets: similar_pairs(list(sets), idf.value, at_least))
+
+
+def _compare_groups(members: DataFrame, read, linked) -> DataFrame:
+    """Links (a, b) within the groups of `members(node, group, content)`, written to a table.
+
+    `read` turns the contents of a batch into an array; `linked` gives the link matrix of some of its
+    rows. A group of more than BLOCK members is cut into blocks, and each two of them meet in one unit.
     """
-    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / MEMBERS_PER_PART).cast("int").alias("parts"))
-    dealt = pairs.join(parts, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("parts")).cast("int"))
-    partners = dealt.join(contents, F.col("b") == F.col("node")).select("a", "part", "b", "text")
-    heads = parts.join(contents, F.col("a") == F.col("node")).select(
-        "a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(None).cast("long").alias("b"), "text")
+    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
+    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
+    dealt = members.join(sizes.drop("n"), "group").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where((F.col("blocks") == 1) | (F.col("own") != other))
+    units = dealt.select("group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "content")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head = None
-        for part, texts in _texts(batches):
-            rows, made = zip(part.column("a").to_pylist(), part.column("b").to_pylist(), strict=True), []
-            for (a, b), (_, shingles, counts, _) in zip(rows, text_shingles(texts), strict=True):
-                weighted = shingles, weigh(shingles, counts, idf.value)
-                if b is None:
-                    head = weighted
-                else:
-                    made.append((a, b, similarity(head, weighted)))
-            if made:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*made, strict=True)], ["a", "b", "similarity"])
-
-    together = heads.union(partners).repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
-    return together.mapInArrow(compare, "a long, b long, similarity double")
+        held: list[tuple] = []  # the rows of the last unit, which may go on in the next batch
+        for batch in _parts(batches):
+            key = np.stack([batch.column(k).to_numpy() for k in ("group", "low", "high")], 1)
+            nodes, contents = batch.column("node").to_numpy(), read(batch)
+            bounds = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1), len(key)]
+            made = []
+            for k in range(len(bounds) - 1):
+                rows = slice(bounds[k], bounds[k + 1])
+                unit = tuple(key[bounds[k]])
+                if held and held[0][0] != unit:
+                    made.append(_unit_links(held, linked))
+                    held = []
+                held.append((unit, nodes[rows], contents[rows]))
+            yield from _link_rows(made)
+        if held:
+            yield from _link_rows([_unit_links(held, linked)])
+
+    ordered = units.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high")
+    return write_table(ordered.mapInArrow(compare, "a long, b long"), "links")
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
+def _unit_links(held: list[tuple], linked) -> tuple[np.ndarray, np.ndarray]:
+    """Each member of a unit that has a link, with the smallest member it is connected to."""
+    nodes = np.concatenate([n for _, n, _ in held])
+    if len(nodes) < 2:
+        return nodes[:0], nodes[:0]
+    links = linked(np.concatenate([c for _, _, c in held]))
+    least, far = nodes, np.iinfo("i8").max
+    while True:
+        lower = np.minimum(least, np.where(links, least[None], far).min(1))
+        if (lower == least).all():
+            return nodes[nodes != least], least[nodes != least]
+        least = lower
+
+
+def _link_rows(made: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    if made:
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*made, strict=True)], ["a", "b"])

@@ -35,7 +35,9 @@ FILE_SCHEMA = """task long, segment long, n_tokens long, doc_ids array<long>, do
 
 def frequency_table(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
     """(bits, symbols, frequencies): the distinct ids and shares of 2**bits, at least 1 each."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     bits = max(16, int(len(symbols)).bit_length() + 2)
     total = 1 << bits
     frequencies = np.maximum(1, counts * (total - len(symbols)) // max(1, counts.sum()))
@@ -85,10 +87,12 @@ def decode_block(n: int, states: bytes, words: bytes, frequencies: np.ndarray, b
 def encode_segment(ids: np.ndarray) -> dict:
     """Frequency table and blocks of one segment's ids."""
     bits, symbols, frequencies = frequency_table(ids)
+    codes = np.zeros(int(symbols[-1]) + 1, "u4")
+    codes[symbols] = np.arange(len(symbols))
     blocks = []
     for at in range(0, len(ids), BLOCK_TOKENS):
         block = ids[at:at + BLOCK_TOKENS]
-        states, words = encode_block(np.searchsorted(symbols, block), frequencies, bits)
+        states, words = encode_block(codes[block], frequencies, bits)
         blocks.append({"n_tokens": len(block), "states": states, "words": words, "checksum": zlib.crc32(block.tobytes())})
     return {"bits": bits, "symbols": symbols.tobytes(), "frequencies": frequencies.tobytes(), "blocks": blocks}
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 # The split pattern that a byte-level pre-tokenizer uses unless its file states another one.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MEMO_ENTRIES = 600_000
+MEMO_ENTRIES = 1_000_000
 _CONTROL_SPACES = re.compile(r"[\x1c-\x1f]")
 _CHUNKS = re.compile(r"\s*\S+|\s+")
 
@@ -96,7 +96,7 @@ class TextEncoder:
         if ids is None:
             symbols = piece.encode().decode("latin-1").translate(self.bytes_to_symbols)
             ids = array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
-            if len(self.pieces) < MEMO_ENTRIES // 4:
+            if len(self.pieces) < MEMO_ENTRIES // 8:
                 self.pieces[piece] = ids
         return ids
 
