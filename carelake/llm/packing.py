@@ -17,21 +17,24 @@ from carelake.llm.tokenize import encoder
 CAPACITY = 1024
 END_ID = 2
 ROWS_AT_ONCE = 512
+MEMO_ENTRIES = 600_000
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID,
+                  memo_entries: int = MEMO_ENTRIES) -> DataFrame:
     """Tokenize whole texts, end each with `end_id`, and cut what is longer than `capacity`.
 
     Reads `doc_id` and `text` only; a null text is an empty one. Returns per piece: doc_id, piece
     (from 0), start (the document's ids before it), length, and ids (little-endian unsigned 32-bit).
-    All pieces but a document's first are full, so one remainder a document is left to pack.
+    All pieces but a document's first are full, so one remainder a document is left to pack. Each
+    worker remembers the ids of `memo_entries` words: fewer take less memory and more time.
     """
     share_code(docs.sparkSession)
     tokenizer = os.path.abspath(tokenizer)
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, memo_entries).encode
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)

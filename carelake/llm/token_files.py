@@ -24,6 +24,7 @@ END_ID = 2
 SEGMENT_TOKENS = 1 << 22
 BLOCK_TOKENS = 1 << 20
 LANES = 2048
+MEMO_ENTRIES = 1_000_000  # words whose ids each worker remembers
 ROWS_AT_ONCE = 512
 LOW = np.uint64(1 << 31)  # a state stays at or above this; a 32-bit word moves when it would leave its range
 WORD = np.uint64(32)
@@ -123,7 +124,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         ("blocks", pa.list_(pa.struct([("n_tokens", pa.int64()), ("states", pa.binary()), ("words", pa.binary()), ("checksum", pa.int64())])))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, task = encoder(tokenizer).encode, TaskContext.get().partitionId()
+        encode_text, task = encoder(tokenizer, MEMO_ENTRIES).encode, TaskContext.get().partitionId()
         doc_ids, texts, size, segment = [], [], 0, 0
 
         def row() -> pa.RecordBatch:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 # The split pattern that a byte-level pre-tokenizer uses unless its file states another one.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MEMO_ENTRIES = 1_000_000
+MEMO_ENTRIES = 400_000
 _CONTROL_SPACES = re.compile(r"[\x1c-\x1f]")
 _CHUNKS = re.compile(r"\s*\S+|\s+")
 
@@ -24,11 +24,12 @@ class TextEncoder:
 
     Both supported split patterns never join white space to what stands before it, so a text may be
     cut before every run of white space without changing any id. Most words of a corpus repeat; each
-    worker keeps the ids of up to `MEMO_ENTRIES` words, and encodes further ones anew each time.
+    worker keeps the ids of up to `memo_entries` words, and encodes further ones anew each time.
     Strings of special tokens in a text are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memo_entries: int = MEMO_ENTRIES):
+        self.memo_entries = memo_entries
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         spec = json.loads(self.tokenizer.to_str())
@@ -78,7 +79,7 @@ class TextEncoder:
         ids = self.words.get(word)
         if ids is None:
             ids = self._encode_word(word)
-            if len(self.words) < MEMO_ENTRIES:
+            if len(self.words) < self.memo_entries // 4:
                 self.words[word] = ids
         return ids
 
@@ -96,7 +97,7 @@ class TextEncoder:
         if ids is None:
             symbols = piece.encode().decode("latin-1").translate(self.bytes_to_symbols)
             ids = array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
-            if len(self.pieces) < MEMO_ENTRIES // 8:
+            if len(self.pieces) < self.memo_entries // 4:
                 self.pieces[piece] = ids
         return ids
 
@@ -112,7 +113,7 @@ class _SpacedWords(dict):
         if word and (word[-1].isspace() or word[:2].isspace()):
             raise KeyError(word)
         ids = self.encoder._encode_word(word)
-        if len(self) < MEMO_ENTRIES:
+        if len(self) < self.encoder.memo_entries:
             self[word] = ids
         return ids
 
@@ -125,6 +126,6 @@ def _byte_symbols() -> list[str]:
 
 
 @lru_cache(maxsize=4)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, memo_entries: int = MEMO_ENTRIES) -> TextEncoder:
     """The encoder of a tokenizer file, loaded once per worker."""
-    return TextEncoder(path)
+    return TextEncoder(path, memo_entries)

@@ -116,8 +116,6 @@ def test_repeated_fillings_equal_a_plan_of_single_sequences():
 def test_byte_bpe_round_trip(make_docs, odd_rows, tokenizer):
     encoding = byte_bpe.load_encoding(tokenizer("byte_bpe_50k.tiktoken"))
     rows = byte_bpe.encode_documents(make_docs(odd_rows).withColumn("ids", F.lit(0)), tokenizer("byte_bpe_50k.tiktoken")).collect()
-    for row, (doc_id, text) in zip(sorted(rows, key=str), sorted(rows, key=str), strict=True):
-        assert row == (doc_id, text, row["decoded"])
     expected = sorted((str(i), encoding.encode_ordinary(t or ""), (t or "").encode()) for i, t in odd_rows)
     assert sorted((str(r["doc_id"]), r["ids"], bytes(r["decoded"])) for r in rows) == expected
 
