@@ -37,7 +37,7 @@ def mask_live_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Tokenize the documents and give each piece its place in sequences of 1,024 tokens."""
-    pieces = packing.cut_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    pieces = packing.cut_documents(docs, tokenizer_file("byte_bpe_50k.json"), memo_entries=100_000)
     return packing.pack_pieces(pieces.drop("ids"))
 
 
