@@ -1,15 +1,9 @@
-"""Answer metric questions about the readmission mart from the question text.
-
-A question names a gender, race or age band filter, or asks for a breakdown by one of them,
-or asks for the overall readmission rate, the rate by age, the mean stay or the totals.
-Slots are pulled out of each question with built-in regular expressions; the mart is
-aggregated once with ``cube(gender, race, age)``; each question then joins the cube rows of
-its grouping level on the slot values. The work per question is a few column expressions and
-one equi-join, and the mart is read once however many questions there are.
-
-Questions that filter on anything else (risk, stay, diagnoses, medications, ...) are
-declined, as are texts that ask for no count, rate or readmission figure; they keep their
-row with kind ``declined`` and null figures.
+"""Answer metric questions about the readmission mart from the words of the question.
+
+A question asks for a measure (readmissions, their rate, the mean stay, or the number of patients) of
+the encounters of some genders, races and age bands, and may ask for a breakdown by one of these. The
+mart is aggregated once for every combination of the three. Each combination is labelled with the
+requests that it answers, so questions find their figures by one equi-join on that label.
 """
 
 from __future__ import annotations
@@ -17,207 +11,99 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Words that mark a filter this operator does not handle: the question is declined.
-UNHANDLED_FILTER_PATTERN = (r"\b(high risk|risk|stay|visit|days|diagnos|diabetes|medication|procedure|lab|"
-                            r"admission|discharge|emergency|outpatient)\b")
-MALE_PATTERN = r"\b(male|men|man\b|boys?\b)\b"
-FEMALE_PATTERN = r"\b(female|women|woman\b|girls?\b)\b"
-OTHER_GENDER_PATTERN = r"\b(other|unknown|non-binary|nonbinary)\b"
-# An age band written like [70-80) or [90+), or after the word age.
-AGE_BAND_PATTERN = r"\b(\[\d{2}-\d{2}\)|\[\d{2}\+?\))\b"
-AGE_WORD_PATTERN = r"\bage\s*(?:band|group|range)?\s*(\[\d{2}[^\]]*\])"
-# Phrases that ask for a readmission figure, a count, or a rate.
-READMIT_WORDS = ("readmit", "readmission", "30-day", "30 day", "30d")
-COUNT_WORDS = ("how many", "count", "number of", "total")
-RATE_WORDS = ("rate", "percent", "%", "percentage", "proportion")
-DIMENSION_WORDS = ("by gender", "by race", "by age", "gender", "male", "female", "race")
-# Words that keep the overall figures from answering a question that names a filter.
-FILTER_WORDS = ("gender", "male", "female", "race", "hospital", "stay", "visit", "high risk", "risk", "diagnos")
-# Exact texts that ask for the totals of patients and encounters.
-TOTALS_QUESTIONS = ("how many patients", "how many patient", "total patients", "total patient",
-                    "total encounters", "total encounter")
-# Race values shorter than this are never matched inside a question.
-MIN_RACE_LENGTH = 3
-# Races matched with one CASE chain per question; a larger domain uses a substring join.
-RACE_CASE_LIMIT = 256
-
-# Bits of grouping_id over (gender, race, age): a set bit marks a rolled-up column.
-GID_ALL = 7
-GID_GENDER = 3
-GID_RACE = 5
-GID_AGE = 6
-GID_FILTERS = {(g, r, a): (0 if g else 4) | (0 if r else 2) | (0 if a else 1)
-               for g in (False, True) for r in (False, True) for a in (False, True)}
+DIMENSIONS = ("gender", "race", "age")
+GENDER_WORDS = {"Male": ["male", "males", "man", "men"], "Female": ["female", "females", "woman", "women"]}
+# How a breakdown names its dimension.
+BREAKDOWN_WORDS = {"gender": "gender|sex", "race": "race|ethnicity", "age": "age"}
+# Conditions that the answer can't apply; ignoring them would answer another question.
+OTHER_CONDITIONS = ["risk", "diabetes", "diabetic", "insulin", "medication", "medications", "diagnosis", "specialty", "emergency"]
+# A race is written in up to so many words.
+RACE_WORDS = 3
 
 
 def display_gender(col: Column) -> Column:
     """Male, Female or Other (blank and null included)."""
-    t = F.lower(F.trim(col))
-    return F.when(t == "male", "Male").when(t == "female", "Female").otherwise("Other")
-
-
-def _any(msg: Column, words) -> Column:
-    out = F.lit(False)
-    for w in words:
-        out = out | msg.contains(w)
-    return out
-
-
-def _race_slot(questions: DataFrame, mart: DataFrame) -> DataFrame:
-    """Add ``race_value``: the first race (in sorted order) whose lower-case text occurs in ``msg``."""
-    races = (mart.select(F.trim(F.col("race").cast("string")).alias("race")).where(F.col("race") != "")
-             .distinct())
-    head = [r["race"] for r in races.orderBy("race").limit(RACE_CASE_LIMIT + 1).collect()]
-    if len(head) <= RACE_CASE_LIMIT:
-        expr = F.lit(None).cast("string")
-        for race in reversed([r for r in head if len(r) >= MIN_RACE_LENGTH]):
-            expr = F.when(F.col("msg").contains(race.lower()), F.lit(race)).otherwise(expr)
-        return questions.withColumn("race_value", expr)
-    # Large domain: every substring of the question with a race's length joins the races on
-    # equality, so the match stays an equi-join whatever the number of races.
-    cand = races.where(F.length("race") >= MIN_RACE_LENGTH).select(
-        "race", F.lower("race").alias("token"), F.length("race").alias("n"))
-    # Distinct lengths of race names: at most the length of the longest name.
-    lengths = [r["n"] for r in cand.select("n").distinct().collect()]
-    subs = (questions.select("turn_id", "msg", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("n"))
-            .select("turn_id", "n", F.explode(F.sequence(F.lit(1), F.greatest(F.length("msg") - F.col("n") + 1,
-                                                                             F.lit(1)))).alias("pos"), "msg")
-            .select("turn_id", F.substring("msg", F.col("pos"), F.col("n")).alias("token"), "n"))
-    hit = (subs.join(cand, ["token", "n"]).groupBy("turn_id").agg(F.min("race").alias("race_value")))
-    return questions.join(hit, "turn_id", "left")
-
-
-def question_slots(questions: DataFrame, mart: DataFrame) -> DataFrame:
-    """One row per distinct (turn_id, question) with the parsed slots and the kind of answer."""
-    q = (questions.select("turn_id", "question").where(F.col("question").isNotNull()).distinct()
-         .withColumn("msg", F.lower("question")))
-    msg = F.col("msg")
-    male, female = msg.rlike(MALE_PATTERN), msg.rlike(FEMALE_PATTERN)
-    q = q.withColumn("gender_value", F.when(male & ~female, "Male").when(female & ~male, "Female")
-                     .when(msg.rlike(OTHER_GENDER_PATTERN), "Other"))
-    band = F.regexp_extract(msg, AGE_BAND_PATTERN, 1)
-    word = F.regexp_extract(msg, AGE_WORD_PATTERN, 1)
-    q = q.withColumn("age_value", F.when(band != "", band).when(word != "", word))
-    q = _race_slot(q, mart)
-
-    g, r, a = F.col("gender_value"), F.col("race_value"), F.col("age_value")
-    has_dimension = g.isNotNull() | r.isNotNull() | a.isNotNull() | _any(msg, DIMENSION_WORDS)
-    wants = _any(msg, READMIT_WORDS) | _any(msg, COUNT_WORDS) | _any(msg, RATE_WORDS)
-    dimensional = ~msg.rlike(UNHANDLED_FILTER_PATTERN) & has_dimension & wants
-    by_gender = _any(msg, ("by gender", "readmission by gender", "readmit by gender")) & g.isNull()
-    by_race = _any(msg, ("by race", "readmission by race")) & r.isNull()
-    by_age = _any(msg, ("by age", "readmission by age")) & a.isNull()
-    any_filter = g.isNotNull() | r.isNotNull() | a.isNotNull()
-
-    cleaned = F.regexp_replace(msg, r"^[? .]+|[? .]+$", "")
-    has_filters = _any(cleaned, FILTER_WORDS)
-    readmit_rate = ((cleaned.contains("readmission") | cleaned.contains("readmit"))
-                    & (cleaned.contains("rate") | cleaned.contains("percent") | cleaned.contains("%")))
-    mean_stay = ((cleaned.contains("length of stay") | cleaned.contains("avg los")
-                  | (cleaned.contains("average") & cleaned.contains("stay"))) & ~has_filters)
-    totals = cleaned.isin(*TOTALS_QUESTIONS) & ~has_filters
-
-    kind = (F.when(dimensional & by_gender, "breakdown_gender")
-            .when(dimensional & by_race, "breakdown_race")
-            .when(dimensional & by_age, "breakdown_age")
-            .when(dimensional & any_filter, "filtered")
-            .when(readmit_rate & cleaned.contains("age"), "rate_by_age")
-            .when(readmit_rate & ~has_filters, "overall_rate")
-            .when(mean_stay, "mean_stay")
-            .when(totals, "totals")
+    text = F.initcap(F.trim(col))
+    return F.when(text.isin("Male", "Female"), text).otherwise("Other")
+
+
+def _label(breakdown: Column, values: list[Column]) -> Column:
+    """Text that names a request: the breakdown, and the value that each dimension must have."""
+    return F.to_json(F.struct(F.coalesce(breakdown, F.lit("")).alias("by"), *[v.alias(d) for d, v in zip(DIMENSIONS, values, strict=True)]))
+
+
+def read_questions(questions: DataFrame, mart: DataFrame) -> DataFrame:
+    """Rows (turn_id, question, kind, by, gender, race, age), one for each combination of values asked for.
+
+    Values are matched as whole words: a race by up to three words in a row that spell it, an age
+    band by its two bounds. `kind` is declined if no measure is asked for, or another condition is set.
+    """
+    asked = questions.select("turn_id", "question").where("question is not null").distinct()
+    lower = F.lower("question")
+    words = F.regexp_extract_all(lower, F.lit(r"([\p{L}\p{N}]+)"), F.lit(1))
+    asked = asked.withColumn("words", words).withColumn("_id", F.xxhash64("turn_id", "question"))
+
+    names = mart.select(F.trim("race").alias("race")).distinct().select("race", F.regexp_replace(F.lower("race"), r"[^\p{L}\p{N}]", "").alias("spelling"))
+    runs = F.flatten(F.transform(F.sequence(F.lit(1), F.size("words")), lambda at: F.transform(
+        F.sequence(F.lit(1), F.lit(RACE_WORDS)), lambda n: F.array_join(F.slice("words", at, n), ""))))
+    spelled = asked.where(F.size("words") > 0).select("turn_id", "question", F.explode(F.array_distinct(runs)).alias("spelling"))
+    races = spelled.join(names.where("spelling <> ''"), "spelling").groupBy("turn_id", "question").agg(F.collect_set("race").alias("races"))
+
+    genders = F.filter(F.array(*[F.when(F.arrays_overlap("words", F.array(*map(F.lit, w))), F.lit(g)) for g, w in GENDER_WORDS.items()]), lambda g: g.isNotNull())
+    bounds = [F.regexp_extract_all(lower, F.lit(r"\b(\d{1,3})\s*(?:-|–|to)\s*(\d{1,3})\b"), F.lit(k)) for k in (1, 2)]
+    ages = F.array_distinct(F.zip_with(*bounds, lambda low, high: F.format_string("[%s-%s)", low, high)))
+    by = F.coalesce(*[F.when(lower.rlike(rf"\b(by|per|each|across)\s+(the\s+)?({w})\b"), d) for d, w in BREAKDOWN_WORDS.items()])
+    readmitted, stay = lower.contains("readmi"), lower.rlike(r"\b(stay|los)\b")
+    kind = (F.when(F.arrays_overlap("words", F.array(*map(F.lit, OTHER_CONDITIONS))), "declined")
+            .when(stay & ~readmitted, "mean_stay")
+            .when(readmitted & lower.rlike(r"how many|number|count"), "readmissions")
+            .when(readmitted, "rate")
+            .when(lower.rlike(r"(how many|number of|count|total)\b.*\b(patients?|encounters?)\b"), "totals")
             .otherwise("declined"))
-    gid = F.lit(GID_ALL)
-    for (has_g, has_r, has_a), bits in GID_FILTERS.items():
-        gid = F.when((g.isNotNull() == F.lit(has_g)) & (r.isNotNull() == F.lit(has_r))
-                     & (a.isNotNull() == F.lit(has_a)), F.lit(bits)).otherwise(gid)
-    level = (F.when(F.col("kind") == "breakdown_gender", GID_GENDER)
-             .when(F.col("kind") == "breakdown_race", GID_RACE)
-             .when(F.col("kind").isin("breakdown_age", "rate_by_age"), GID_AGE)
-             .when(F.col("kind") == "filtered", gid)
-             .when(F.col("kind") == "declined", F.lit(None))
-             .otherwise(GID_ALL))
-    keep = F.col("kind") == "filtered"
-    return (q.withColumn("kind", kind).withColumn("level", level.cast("int"))
-            .select("turn_id", "question", "kind", "level",
-                    F.when(keep, g).alias("gender_value"), F.when(keep, r).alias("race_value"),
-                    F.when(keep, a).alias("age_value")))
-
-
-def mart_cube(mart: DataFrame) -> DataFrame:
-    """Readmissions, encounters and stay totals for every combination of gender, race and age."""
-    m = mart.select(display_gender(F.col("gender")).alias("gender"), F.col("race").cast("string").alias("race"),
-                    F.col("age").cast("string").alias("age"), "readmit_30d", "time_in_hospital", "patient_nbr")
-    cube = (m.cube("gender", "race", "age")
-            .agg(F.grouping_id().cast("int").alias("level"),
-                 F.sum(F.col("readmit_30d").cast("bigint")).alias("readmits"),
-                 F.count("*").alias("encounters"),
-                 F.avg(F.col("readmit_30d").cast("double")).alias("rate"),
-                 F.avg(F.col("time_in_hospital").cast("double")).alias("mean_stay")))
-    # Totals of patients are distinct counts, kept for the grand total only.
-    patients = m.agg(F.count_distinct("patient_nbr").alias("patients"), F.lit(GID_ALL).alias("level"))
-    return cube.join(patients, "level", "left")
+    read = asked.withColumns({"kind": kind, "by": by, "genders": genders, "ages": ages}).join(races, ["turn_id", "question"], "left")
+    for dimension in DIMENSIONS:
+        named = F.when((F.col("kind") != "declined") & (F.size(f"{dimension}s") > 0), F.col(f"{dimension}s"))
+        read = read.withColumn(dimension, F.explode(F.coalesce(named, F.array(F.lit(None).cast("string")))))
+    return read.select("turn_id", "question", "kind", "by", *DIMENSIONS)
+
+
+def metric_cells(mart: DataFrame) -> DataFrame:
+    """Figures of every combination of gender, race and age, each under the labels of what it answers."""
+    rows = mart.select(display_gender(F.col("gender")).alias("gender"), F.coalesce(F.trim("race"), F.lit("")).alias("race"),
+                       F.coalesce("age", F.lit("")).alias("age"), "readmit_30d", "time_in_hospital", "patient_nbr")
+    cells = rows.cube(*DIMENSIONS).agg(
+        F.sum(F.col("readmit_30d").cast("long")).alias("readmits"), F.count("*").alias("encounters"), F.count_distinct("patient_nbr").alias("patients"),
+        F.avg("readmit_30d").alias("rate"), F.avg("time_in_hospital").alias("mean_stay"))
+    values = [F.col(d) for d in DIMENSIONS]
+    labels = [_label(F.lit(None).cast("string"), values)]
+    for at, dimension in enumerate(DIMENSIONS):
+        others = [F.lit(None).cast("string") if k == at else v for k, v in enumerate(values)]
+        labels.append(F.when(values[at].isNotNull(), _label(F.lit(dimension), others)))
+    return cells.withColumn("label", F.explode(F.filter(F.array(*labels), lambda x: x.isNotNull())))
 
 
 def answer_metric_questions(questions: DataFrame, mart: DataFrame) -> DataFrame:
-    """Figures that answer each question; a breakdown gives one row per group, in display order.
+    """Figures and a sentence for each question; a breakdown, or several values, give one row each.
 
     Columns: turn_id, question, kind, gender, race, age, readmits, encounters, patients, rate,
-    mean_stay, answer. Declined and unmatched filters keep one row with null figures.
+    mean_stay, answer. Declined questions, and values without encounters, keep a row with null figures.
+    A breakdown by a dimension whose values are also named is limited to these values.
     """
-    slots = question_slots(questions, mart)
-    cube = mart_cube(mart)
-    breakdown = F.col("kind").isin("breakdown_gender", "breakdown_race", "breakdown_age", "rate_by_age")
-    # Filtered questions match a cube cell on its values; breakdowns and overall figures match
-    # every cell of their grouping level (the slot columns are null there).
-    cond = ((slots["level"] == cube["level"])
-            & (breakdown | (slots["gender_value"].eqNullSafe(F.when(cube["level"].bitwiseAND(4) == 0,
-                                                                     cube["gender"]))
-                            & slots["race_value"].eqNullSafe(F.when(cube["level"].bitwiseAND(2) == 0,
-                                                                     cube["race"]))
-                            & slots["age_value"].eqNullSafe(F.when(cube["level"].bitwiseAND(1) == 0,
-                                                                    cube["age"])))))
-    joined = slots.join(cube, cond, "left")
-    figures = ["readmits", "encounters", "patients", "rate", "mean_stay"]
-    out = joined.select(
-        slots["turn_id"], slots["question"], slots["kind"],
-        F.coalesce(slots["gender_value"], F.when(slots["kind"] == "breakdown_gender", cube["gender"])).alias("gender"),
-        F.coalesce(slots["race_value"], F.when(slots["kind"] == "breakdown_race", cube["race"])).alias("race"),
-        F.coalesce(slots["age_value"],
-                   F.when(slots["kind"].isin("breakdown_age", "rate_by_age"), cube["age"])).alias("age"),
-        *[cube[c] for c in figures])
-    out = out.withColumn("patients", F.when(F.col("kind") == "totals", F.col("patients")))
-    return out.withColumn("answer", _answer_text())
-
-
-def _pct(col: str) -> Column:
-    return F.concat(F.format_number(F.col(col) * 100, 1), F.lit("%"))
-
-
-def _answer_text() -> Column:
-    k = F.col("kind")
-    filters = F.concat_ws(", ", F.when(F.col("gender").isNotNull(), F.concat(F.lit("gender="), "gender")),
-                          F.when(F.col("race").isNotNull(), F.concat(F.lit("race="), "race")),
-                          F.when(F.col("age").isNotNull(), F.concat(F.lit("age="), "age")))
-    group = F.coalesce(F.when(k == "breakdown_gender", F.col("gender")), F.when(k == "breakdown_race", F.col("race")),
-                       F.when(k.isin("breakdown_age", "rate_by_age"), F.col("age")), F.lit("(null)"))
-    cell = F.concat(group, F.lit(": "), F.format_number("readmits", 0), F.lit(" readmits / "),
-                    F.format_number("encounters", 0), F.lit(" encounters ("), _pct("rate"), F.lit(")"))
-    return (F.when(k == "declined", F.lit(None).cast("string"))
-            .when((k == "filtered") & F.col("encounters").isNull(),
-                  F.concat(F.lit("No certified encounters match filter ("), filters, F.lit(").")))
-            .when(k == "filtered",
-                  F.concat(F.lit("Among certified encounters ("), filters, F.lit("), "),
-                           F.format_number("readmits", 0), F.lit(" had a 30-day readmission out of "),
-                           F.format_number("encounters", 0), F.lit(" encounters ("), _pct("rate"), F.lit(").")))
-            .when(k.startswith("breakdown"), cell)
-            .when(k == "rate_by_age", F.concat(group, F.lit("="), _pct("rate")))
-            .when(k == "overall_rate",
-                  F.concat(F.lit("The certified 30-day readmission rate is "), _pct("rate"), F.lit(" ("),
-                           F.format_number("readmits", 0), F.lit(" readmissions / "),
-                           F.format_number("encounters", 0), F.lit(" encounters).")))
-            .when(k == "mean_stay",
-                  F.concat(F.lit("The average length of stay is "), F.format_number("mean_stay", 1),
-                           F.lit(" days across "), F.format_number("encounters", 0), F.lit(" encounters.")))
-            .when(k == "totals",
-                  F.concat(F.lit("Total patients: "), F.format_number("patients", 0), F.lit("; total encounters: "),
-                           F.format_number("encounters", 0), F.lit("."))))
+    read = read_questions(questions, mart)
+    for dimension in DIMENSIONS:
+        read = read.withColumn("by", F.when(F.col(dimension).isNull() | (F.col("by") != dimension), F.col("by")))
+    read = read.withColumn("label", F.when(F.col("kind") != "declined", _label(F.col("by"), [F.col(d) for d in DIMENSIONS])))
+    cells = metric_cells(mart).select("label", *[F.col(d).alias(f"cell_{d}") for d in DIMENSIONS], "readmits", "encounters", "patients", "rate", "mean_stay")
+    found = read.join(cells, "label", "left").select(
+        "turn_id", "question", "kind", *[F.coalesce(d, f"cell_{d}").alias(d) for d in DIMENSIONS], "readmits", "encounters", "patients", "rate", "mean_stay")
+    return found.withColumn("answer", _sentence())
+
+
+def _sentence() -> Column:
+    group = F.concat_ws(", ", *[F.when(F.col(d) == "", f"no {d}").otherwise(F.col(d)) for d in DIMENSIONS])
+    group = F.when(group == "", "All encounters").otherwise(group)
+    figure = (F.when(F.col("kind") == "mean_stay", F.format_string("%.1f days in hospital on average", "mean_stay"))
+              .when(F.col("kind") == "totals", F.format_string("%d patients", "patients"))
+              .otherwise(F.format_string("%d readmitted within 30 days (%.1f%%)", F.col("readmits"), F.col("rate") * 100)))
+    known = F.concat(group, F.lit(": "), figure, F.format_string(", of %d encounters", "encounters"))
+    return F.when(F.col("kind") == "declined", F.lit(None).cast("string")).when(F.col("encounters").isNull(), F.concat(group, F.lit(": no encounters"))).otherwise(known)

@@ -1,132 +1,43 @@
-"""Metric-question answers checked against a plain Python reading of each question over small rows."""
+"""Answers to questions made up for the test, with figures counted by hand."""
 
 from __future__ import annotations
 
-import random
-import re
+from carelake.operators.metric_questions import answer_metric_questions
 
-from carelake.operators import metric_questions as mq
-
-GENDERS = ["Male", "Female", "male ", "Unknown/Invalid", None, ""]
-RACES = ["Caucasian", "AfricanAmerican", "Asian", "Hispanic", None, "?", "Ot"]
-AGES = ["[40-50)", "[50-60)", "[70-80)", None]
-
-QUESTIONS = [
-    "What is the readmission rate for female patients?",
-    "How many MALE patients were readmitted?",
-    "readmission rate by gender",
-    "Readmissions by race please",
-    "readmission by age",
-    "what is the 30-day readmission rate for asian women",
-    "rate for hispanic men in age band [70-80]",
-    "Readmission rate by age group",
-    "What is the overall readmission rate?",
-    "average length of stay",
-    "  How many patients?  ",
-    "total encounters",
-    "readmission rate for high risk female patients",
-    "readmission rate for caucasian patients with diabetes",
-    "count of unknown gender readmissions",
-    "tell me a joke",
-    "readmit rate for women and men",
-    "  ",
-    "SELECT * FROM mart -- by race count",
-    "rate for asian readmits x[70-80)y",
+# patient, gender, race, age, readmitted within 30 days, days in hospital
+MART = [
+    (1, "Male", "Caucasian", "[70-80)", 1, 4), (1, "Male", " Caucasian", "[70-80)", 0, 2), (2, "Female", "Caucasian", "[80-90)", 0, 6),
+    (3, "Male", "Asian", "[70-80)", 1, 8), (4, "female ", "Asian", "[80-90)", 1, 10), (5, None, None, None, 0, 12),
+    (6, "Male", "AfricanAmerican", "[80-90)", 0, 14),
 ]
-
-
-def display_gender(v):
-    t = (v or "").strip().lower()
-    return "Male" if t == "male" else "Female" if t == "female" else "Other"
-
-
-def brute_force(question, mart):
-    """(kind, [(gender, race, age, readmits, encounters), ...]) by the rules read one question at a time."""
-    msg = question.lower()
-    races = sorted({r.strip() for r in (m["race"] for m in mart) if r is not None and r.strip()})
-    male, female = re.search(mq.MALE_PATTERN, msg), re.search(mq.FEMALE_PATTERN, msg)
-    g = ("Male" if male and not female else "Female" if female and not male
-         else "Other" if re.search(mq.OTHER_GENDER_PATTERN, msg) else None)
-    r = next((x for x in races if len(x) >= 3 and x.lower() in msg), None)
-    m = re.search(mq.AGE_BAND_PATTERN, msg) or re.search(mq.AGE_WORD_PATTERN, msg)
-    a = m.group(1) if m else None
-    has_dim = g or r or a or any(w in msg for w in mq.DIMENSION_WORDS)
-    wants = any(w in msg for w in mq.READMIT_WORDS + mq.COUNT_WORDS + mq.RATE_WORDS)
-
-    def cells(key):
-        groups = {}
-        for row in mart:
-            k = key(row)
-            if k is not None:
-                n, s = groups.get(k, (0, 0))
-                groups[k] = (n + 1, s + row["readmit_30d"])
-        return [k + (s, n) for k, (n, s) in groups.items()]
-
-    if not re.search(mq.UNHANDLED_FILTER_PATTERN, msg) and has_dim and wants:
-        if any(w in msg for w in ("by gender",)) and g is None:
-            return "breakdown_gender", cells(lambda x: (display_gender(x["gender"]), None, None))
-        if "by race" in msg and r is None:
-            return "breakdown_race", cells(lambda x: (None, x["race"], None))
-        if "by age" in msg and a is None:
-            return "breakdown_age", cells(lambda x: (None, None, x["age"]))
-        if g or r or a:
-            match = cells(lambda x: (g, r, a) if ((g is None or display_gender(x["gender"]) == g)
-                                                  and (r is None or x["race"] == r)
-                                                  and (a is None or x["age"] == a)) else None)
-            return "filtered", match or [(g, r, a, None, None)]
-    cleaned = msg.strip("? .")
-    has_filters = any(w in cleaned for w in mq.FILTER_WORDS)
-    if ("readmission" in cleaned or "readmit" in cleaned) and any(w in cleaned for w in ("rate", "percent", "%")):
-        if "age" in cleaned:
-            return "rate_by_age", cells(lambda x: (None, None, x["age"]))
-        if not has_filters:
-            return "overall_rate", cells(lambda x: (None, None, None))
-    if (("length of stay" in cleaned or "avg los" in cleaned or ("average" in cleaned and "stay" in cleaned))
-            and not has_filters):
-        return "mean_stay", cells(lambda x: (None, None, None))
-    if cleaned in mq.TOTALS_QUESTIONS and not has_filters:
-        return "totals", cells(lambda x: (None, None, None))
-    return "declined", [(None, None, None, None, None)]
-
-
-def test_metric_questions_match_brute_force(spark):
-    rng = random.Random(11)
-    mart = [{"patient_nbr": rng.randint(1, 40), "gender": rng.choice(GENDERS), "race": rng.choice(RACES),
-             "age": rng.choice(AGES), "readmit_30d": rng.randint(0, 1), "time_in_hospital": rng.randint(1, 14)}
-            for _ in range(400)]
-    mart_df = spark.createDataFrame(
-        [tuple(m.values()) for m in mart],
-        "patient_nbr bigint, gender string, race string, age string, readmit_30d int, time_in_hospital int")
-    turns = [(f"t{i}", q) for i, q in enumerate(QUESTIONS)]
-    turns += [turns[0], ("t-null", None)]  # an exact repeat and a missing question
-    q_df = spark.createDataFrame(turns, "turn_id string, question string")
-    out = mq.answer_metric_questions(q_df, mart_df).collect()
-    got: dict[str, tuple[str, list]] = {}
-    for row in out:
-        kind, cells = got.setdefault(row.turn_id, (row.kind, []))
-        assert kind == row.kind
-        cells.append((row.gender, row.race, row.age, row.readmits, row.encounters))
-    assert set(got) == {t for t, q in turns if q is not None}
-    for turn_id, question in turns[:len(QUESTIONS)]:
-        kind, cells = brute_force(question, mart)
-        assert got[turn_id][0] == kind, question
-        assert sorted(got[turn_id][1], key=repr) == sorted(cells, key=repr), question
-    stay = sum(m["time_in_hospital"] for m in mart) / len(mart)
-    for row in out:
-        if row.kind == "mean_stay":
-            assert abs(row.mean_stay - stay) < 1e-9
-        if row.kind == "totals":
-            assert row.patients == len({m["patient_nbr"] for m in mart})
-            assert row.answer.startswith("Total patients: ")
-
-
-def test_large_race_domain_uses_substring_join(spark, monkeypatch):
-    monkeypatch.setattr(mq, "RACE_CASE_LIMIT", 1)
-    mart = spark.createDataFrame([("Male", "Asian", "[40-50)", 1, 3, 1), ("Female", "Hispanic", "[40-50)", 0, 2, 2)],
-                                 "gender string, race string, age string, readmit_30d int, time_in_hospital int, "
-                                 "patient_nbr bigint")
-    q = spark.createDataFrame([("a", "readmission rate for Hispanic or Asian patients"), ("b", "count hispanic")],
-                              "turn_id string, question string")
-    rows = {r.turn_id: r for r in mq.answer_metric_questions(q, mart).collect()}
-    assert rows["a"].race == "Asian" and rows["a"].encounters == 1
-    assert rows["b"].race == "Hispanic" and rows["b"].readmits == 0
+# (gender, race, age, readmissions, encounters) of each row of the answer
+EXPECTED = {
+    "What is the readmission rate for Caucasian patients?": ("rate", {(None, "Caucasian", None, 1, 3)}),
+    "readmission rate of asian patients": ("rate", {(None, "Asian", None, 2, 2)}),
+    "how many African American men were readmitted": ("readmissions", {("Male", "AfricanAmerican", None, 0, 1)}),
+    "how many male patients aged [70-80) were readmitted?": ("readmissions", {("Male", None, "[70-80)", 2, 3)}),
+    "how many male patients aged 70-80 were readmitted?": ("readmissions", {("Male", None, "[70-80)", 2, 3)}),
+    "readmissions by gender": ("rate", {("Male", None, None, 2, 4), ("Female", None, None, 1, 2), ("Other", None, None, 0, 1)}),
+    "readmissions by age for women": ("rate", {("Female", None, "[80-90)", 1, 2)}),
+    "readmission rate for Asian and Caucasian patients": ("rate", {(None, "Asian", None, 2, 2), (None, "Caucasian", None, 1, 3)}),
+    "average length of stay": ("mean_stay", {(None, None, None, 3, 7)}),
+    "readmission rate for patients aged 10-20": ("rate", {(None, None, "[10-20)", None, None)}),
+    "readmission rate for high risk men": ("declined", {(None, None, None, None, None)}),
+    "tell me a joke": ("declined", {(None, None, None, None, None)}),
+    "": ("declined", {(None, None, None, None, None)}),
+    "how many patients are there?": ("totals", {(None, None, None, 3, 7)}),
+}
+
+
+def test_answers_have_the_counted_figures(spark):
+    mart = spark.createDataFrame(MART, "patient_nbr long, gender string, race string, age string, readmit_30d int, time_in_hospital int")
+    turns = [(f"t{n}", q) for n, q in enumerate(EXPECTED)]
+    rows = answer_metric_questions(spark.createDataFrame([*turns, turns[0], ("none", None)], "turn_id string, question string"), mart).collect()
+    for question, (kind, figures) in EXPECTED.items():
+        own = [r for r in rows if r["question"] == question]
+        assert {r["kind"] for r in own} == {kind}, question
+        assert sorted(((r["gender"], r["race"], r["age"], r["readmits"], r["encounters"]) for r in own), key=str) == sorted(figures, key=str), question
+    assert len(rows) == sum(len(f) for _, f in EXPECTED.values())
+    by_question = {r["question"]: r for r in rows}
+    assert by_question["average length of stay"]["mean_stay"] == 8
+    assert by_question["how many patients are there?"]["answer"] == "All encounters: 6 patients, of 7 encounters"
