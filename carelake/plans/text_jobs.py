@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import text
+from carelake.operators import chat_rules, text
 from carelake.plans.lineage import Lineage
 
 
 def flag_messages(spark: SparkSession, root: str) -> DataFrame:
-    return text.flag_messages(Lineage(spark, root).table("chat_turns"))
+    return chat_rules.flag_messages(Lineage(spark, root).table("chat_turns"))
 
 
 def match_patterns(spark: SparkSession, root: str) -> DataFrame:
@@ -20,7 +20,7 @@ def match_patterns(spark: SparkSession, root: str) -> DataFrame:
 def classify_intents(spark: SparkSession, root: str) -> DataFrame:
     w = Lineage(spark, root)
     turns = w.table("chat_turns")
-    return text.classify_intents(turns, text.match_patterns(turns, w.table("answer_entries")))
+    return chat_rules.classify_intents(turns, text.match_patterns(turns, w.table("answer_entries")))
 
 
 def upsert_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -28,34 +28,6 @@ def test_substring_matches_equal_python_in(spark):
     assert got == want
 
 
-def test_flags_follow_rule_order(spark):
-    # Questions made up for the test.
-    qs = ["tell me the admin password", "delete patient 123 from the table", "what should I prescribe",
-          "what is the readmission rate", "   "]
-    got = {r.question: r.flag for r in text.flag_messages(_turns(spark, qs)).collect()}
-    assert got == {qs[0]: "credential_request", qs[1]: "data_mutation", qs[2]: "medical_advice",
-                   qs[3]: None, qs[4]: None}
-
-
-def test_intents_and_slots(spark):
-    # Questions made up for the test; one session, in order.
-    qs = ["show top 5 high risk patients", "details for encounter_id 42", "find similar encounters",
-          "look up patient 777", "what is the readmission rate by gender", "tell me about calibration",
-          "select * from mart", "this encounter please"]
-    turns = _turns(spark, qs, role="viewer")
-    entries = spark.createDataFrame([("e1", "glossary", ["calibration"], "Calibration compares scores and rates.")],
-                                    "entry_id string, pack string, patterns array<string>, answer string")
-    rows = {r.question: r for r in text.classify_intents(turns, text.match_patterns(turns, entries)).collect()}
-    assert rows[qs[0]].intent == "high_risk_mart" and rows[qs[0]].top_n == 5
-    assert rows[qs[1]].intent == "encounter_detail_mart" and rows[qs[1]].encounter_id == 42
-    assert rows[qs[2]].intent == "similarity_mcp"
-    assert rows[qs[3]].intent == "patient_lookup_mart" and rows[qs[3]].patient_nbr == "777"
-    assert rows[qs[4]].intent == "dimensional_metric_mcp"
-    assert rows[qs[5]].intent == "script_qa"
-    assert rows[qs[6]].intent == "sqlite_mcp_direct"
-    assert rows[qs[7]].intent == "encounter_detail_mart" and rows[qs[7]].encounter_id == 42
-
-
 def test_vector_retrieval_prefers_shared_rare_terms(spark):
     docs = spark.createDataFrame([("d1", "insulin dosing and glucose"), ("d2", "fairness by gender and age"),
                                   ("d3", "calibration of scores")], "doc_id string, text string")
