@@ -16,6 +16,8 @@ from tokenizers import Tokenizer
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MEMO_ENTRIES = 400_000
 _CONTROL_SPACES = re.compile(r"[\x1c-\x1f]")
+_MARKS = ".,;:!?"
+_LATIN_END = "\u0250"  # Latin letters before this are composed already and turn to lower case one by one, but for the dotted I
 _CHUNKS = re.compile(r"\s*\S+|\s+")
 
 
@@ -36,7 +38,8 @@ class TextEncoder:
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
         self.split = self._split_pattern(spec)
         self.bytes_to_symbols = dict(enumerate(_byte_symbols()))
-        self.lowers_ascii = self._only_lowers_ascii(spec)
+        self.lowers_latin = self._only_lowers_latin(spec)
+        self.parts_marks = self.split is not None and all(self.split.findall(f"a{m}") == ["a", m] for m in _MARKS)
         self.keeps_space = self.split is not None and self.split.fullmatch(" a") is not None
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
@@ -55,8 +58,8 @@ class TextEncoder:
         return None
 
     @staticmethod
-    def _only_lowers_ascii(spec: dict) -> bool:
-        """Whether the normalizer, for ASCII words, does no more than turn them to lower case."""
+    def _only_lowers_latin(spec: dict) -> bool:
+        """Whether the normalizer, for Latin words, does no more than turn them to lower case."""
         steps = (spec["normalizer"] or {}).get("normalizers", [])
         known = {"NFC", "Lowercase"}
         return any(s["type"] == "Lowercase" for s in steps) and all(
@@ -84,12 +87,15 @@ class TextEncoder:
         return ids
 
     def _encode_word(self, word: str) -> bytes:
+        latin = max(word, default="") < _LATIN_END and "\u0130" not in word
         if self.normalizer is not None:
-            ascii_only = self.lowers_ascii and word.isascii()
-            word = word.lower() if ascii_only else self.normalizer.normalize_str(word)
+            word = word.lower() if self.lowers_latin and latin else self.normalizer.normalize_str(word)
         letters = word[1:] if word[:1] == " " else word
-        if letters.isascii() and letters.isalpha():  # one match of the split pattern
-            return self._piece(word if self.keeps_space else letters)
+        piece = word if self.keeps_space else letters
+        if latin and letters.isalpha():  # one match of the split pattern
+            return self._piece(piece)
+        if latin and self.parts_marks and letters[-1:] in _MARKS and letters[:-1].isalpha():
+            return self._piece(piece[:-1]) + self._piece(piece[-1])
         return b"".join(map(self._piece, self.split.findall(word)))
 
     def _piece(self, piece: str) -> bytes:

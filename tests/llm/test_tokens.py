@@ -135,3 +135,10 @@ def test_trie_counts_equal_brute_force(make_docs, odd_rows, tokenizer):
     assert counter.count(sample).tolist() == [counter.count_one(w) for w in sample]
     got = {(r["doc_id"], r["n_tokens"]) for r in token_counts.count_tokens(make_docs(odd_rows), path).collect()}
     assert got == {(i, sum(counter.count_one(w.encode()) for w in token_counts._WORDS.findall(t or ""))) for i, t in odd_rows}
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_latin_words_get_the_ids_of_the_library(tokenizer, name):
+    # Words made up for the test.
+    for text in ["", "Äpfel ÉTÉ, İzmir ǅep ſtraße. ǰ!", "é.. º? µm ª_a 'S x's, ¿Qué?", "é Σας Ñu; \x85 Ÿ"]:
+        assert np.frombuffer(encoder(tokenizer(name)).encode(text), "<u4").tolist() == library_ids(tokenizer(name), text)
