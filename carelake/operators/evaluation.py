@@ -15,10 +15,12 @@ from carelake.constants import (
     THRESHOLD_STEPS, TOP3_MODEL,
 )
 from carelake.functions.columns import safe_ratio
-from carelake.operators.ranks import edge_count
+from carelake.operators.ranks import edge_count, exact_quantiles
 from carelake.operators.reference_sql import with_base, with_scores
 
 GROUP = ["model", "horizon", "split"]
+# Ranges of equal width in which the scores of one group are ranked.
+SCORE_RANGES = 4096
 
 
 def _metrics_from_counts(tp: Column, fp: Column, fn: Column, tn: Column) -> list[Column]:
@@ -64,24 +66,30 @@ FROM m
 """)
 
 
-def roc_auc(labelled: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Exact ROC AUC per group: share of (positive, negative) pairs ranked right, ties count half.
+def auc_from_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, positives, negatives, roc_auc) from ``pos`` and ``neg`` counts per distinct ``y_prob``.
 
-    Rows are first reduced to positive and negative counts per distinct score (a partial
-    aggregate); a running count of negatives below each score then gives the pair count.
+    Scores of one group are ranked in narrow ranges of their own, so a group of any size is spread
+    over many tasks; negatives of lower ranges are added per range afterwards.
     """
+    span = F.floor(F.least(F.greatest(F.col("y_prob") * SCORE_RANGES, F.lit(0.0)), F.lit(SCORE_RANGES - 1.0)))
+    before = Window.unboundedPreceding, -1
+    inside = Window.partitionBy(*keys, "_range").orderBy("y_prob").rowsBetween(*before)
+    lower = Window.partitionBy(*keys).orderBy("_range").rowsBetween(*before)
+    ranges = (counts.select(*keys, "y_prob", "pos", "neg", span.alias("_range"))
+              .withColumn("_won", F.col("pos") * (F.coalesce(F.sum("neg").over(inside), F.lit(0)) + 0.5 * F.col("neg")))
+              .groupBy(*keys, "_range").agg(*[F.sum(c).alias(c) for c in ("pos", "neg", "_won")])
+              .withColumn("_won", F.col("_won") + F.col("pos") * F.coalesce(F.sum("neg").over(lower), F.lit(0))))
+    out = ranges.groupBy(*keys).agg(F.sum("pos").cast("bigint").alias("positives"),
+                                    F.sum("neg").cast("bigint").alias("negatives"), F.sum("_won").alias("_won"))
+    pairs = F.col("positives").cast("double") * F.col("negatives")
+    return out.select(*keys, "positives", "negatives", F.when(pairs > 0, F.col("_won") / pairs).alias("roc_auc"))
+
+
+def roc_auc(labelled: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Exact ROC AUC per group: share of (positive, negative) pairs ranked right, ties count half."""
     keys = keys or GROUP
-    per_score = labelled.groupBy(*keys, "y_prob").agg(
-        F.count_if(F.col("y_true") == 1).alias("pos"), F.count_if(F.col("y_true") != 1).alias("neg"))
-    below = Window.partitionBy(*keys).orderBy("y_prob").rowsBetween(Window.unboundedPreceding, -1)
-    pairs = per_score.select(
-        *keys, "pos", "neg",
-        (F.col("pos") * (F.coalesce(F.sum("neg").over(below), F.lit(0)) + 0.5 * F.col("neg"))).alias("_won"))
-    out = pairs.groupBy(*keys).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-                                   F.sum("_won").alias("_won"))
-    return out.select(*keys, F.col("positives").cast("bigint"), F.col("negatives").cast("bigint"),
-                      F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                             F.col("_won") / (F.col("positives") * F.col("negatives"))).alias("roc_auc"))
+    return auc_from_counts(score_counts(labelled, keys), keys)
 
 
 ROC_AUC_SQL = with_base("""
@@ -216,12 +224,7 @@ def scorecard_from_counts(counts: DataFrame, th: DataFrame) -> DataFrame:
         F.sum(F.when(hit, y).otherwise(0)).alias("tp"), F.sum(F.when(hit, F.col("neg")).otherwise(0)).alias("fp"),
         F.sum(F.when(~hit, y).otherwise(0)).alias("fn"), F.sum(F.when(~hit, F.col("neg")).otherwise(0)).alias("tn"),
         (F.sum(y * F.pow(p - 1, 2) + F.col("neg") * F.pow(p, 2)) / F.sum(y + F.col("neg"))).alias("brier"))
-    below = Window.partitionBy(*keys).orderBy("y_prob").rowsBetween(Window.unboundedPreceding, -1)
-    won = test.select(*keys, "pos", "neg", (F.col("pos") * (F.coalesce(F.sum("neg").over(below), F.lit(0))
-                                                           + 0.5 * F.col("neg"))).alias("_won"))
-    auc = won.groupBy(*keys).agg(
-        F.when((F.sum("pos") > 0) & (F.sum("neg") > 0),
-               F.sum("_won") / (F.sum("pos") * F.sum("neg"))).alias("roc_auc"))
+    auc = auc_from_counts(test, keys).select(*keys, "roc_auc")
     metrics = conf.select(*keys, *_metrics_from_counts(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn")), "brier")
     card = (sizes.join(th.select(*keys, "threshold"), keys, "left").join(metrics, keys, "left")
             .join(auc, keys, "left").na.fill(0.0, ["accuracy", "precision", "recall", "f1"]))
@@ -294,14 +297,15 @@ def calibration_curve(mart: DataFrame, uniform_bins: int = 8, quantile_bins: int
     """Mean score and observed rate per non-empty bin, for uniform and quantile bins.
 
     A score's bin is the number of inner edges strictly below it. Quantile edges are exact
-    percentiles (linear interpolation); only the edge list is broadcast.
+    quantiles (linear interpolation) found without gathering the scores; only they are broadcast.
     """
     rows = mart.where(F.col("y_prob").isNotNull()).select("y_prob", "y_true")
     p = F.col("y_prob")
     uniform_bin = F.greatest(F.lit(0), F.least(F.lit(uniform_bins - 1),
                                                (F.ceil(p * uniform_bins) - 1).cast("int")))
     probs = [i / quantile_bins for i in range(1, quantile_bins)]
-    edges = rows.agg(F.percentile("y_prob", probs).alias("_edges"))
+    edges = exact_quantiles(rows.select(F.lit(1).alias("key"), "y_prob"), "key", "y_prob", probs).agg(
+        F.collect_list("quantile").alias("_edges"))
     quantile_bin = F.size(F.filter(F.col("_edges"), lambda e: e < p))
     both = rows.crossJoin(F.broadcast(edges)).select(
         "y_prob", "y_true", F.explode(F.array(

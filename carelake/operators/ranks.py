@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from carelake.operators.reference_sql import with_scores
 
+MOST_BUCKETS = 1024
+
 
 def edge_count(value: Column, steps: int) -> Column:
     """Number of edges k/steps (k = 1..steps-1) that are <= value, compared exactly.
@@ -27,15 +29,18 @@ def edge_count(value: Column, steps: int) -> Column:
     return F.greatest(F.lit(0), F.least(F.lit(steps - 1), k))
 
 
-def range_bucket(df: DataFrame, order_col: str, buckets: int = 64, relative_error: float = 0.001) -> Column:
+def range_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = 1_000_000) -> Column:
     """A bucket id that grows with ``order_col``: its position among approximate quantiles.
 
-    Only the ``buckets - 1`` cut points reach the driver. Equal keys always share a bucket.
+    There are about as many buckets as ``rows_per_bucket`` asks for, from 8 to ``MOST_BUCKETS``; only
+    their cut points reach the driver. Equal keys always share a bucket.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.select(F.percentile_approx(F.col(order_col).cast("double"), probs,
-                                         int(1 / relative_error)).alias("q")).first()["q"] or []
-    cuts = sorted(set(float(c) for c in cuts if c is not None))
+    probs = [i / MOST_BUCKETS for i in range(1, MOST_BUCKETS)]
+    found = df.select(F.count("*").alias("n"), F.percentile_approx(F.col(order_col).cast("double"), probs, 10_000)
+                      .alias("cuts")).first()
+    buckets = min(MOST_BUCKETS, max(8, 1 << (found["n"] // rows_per_bucket).bit_length()))
+    step = MOST_BUCKETS // buckets
+    cuts = sorted(set((found["cuts"] or [])[step - 1::step]))
     if not cuts:
         return F.lit(0)
     key = F.col(order_col).cast("double")

@@ -4,7 +4,6 @@ shared checkpoint folder and returns the resulting table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carelake.session import apply_runtime_conf, new_run_id, shared_dir
 from carelake.streaming import event_logs, vitals
@@ -25,14 +24,14 @@ def stream_vitals_ingest(spark: SparkSession, root: str) -> DataFrame:
     apply_runtime_conf(spark)
     sink = _sink(spark, "vitals")
     _drain(vitals.ingest_vitals(spark, root, sink))
-    return spark.read.parquet(f"{sink}/vitals").select(*vitals.VITALS_COLUMNS)
+    return vitals.stored_vitals(spark, sink)
 
 
 def vitals_latest_per_patient(spark: SparkSession, root: str) -> DataFrame:
     apply_runtime_conf(spark)
     sink = _sink(spark, "latest-vitals")
-    _drain(vitals.track_latest_vitals(spark, root, sink))
-    return spark.read.parquet(f"{sink}/latest_vitals")
+    _drain(vitals.ingest_vitals(spark, root, sink))
+    return vitals.refresh_latest_vitals(spark, sink)
 
 
 def stream_event_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -41,9 +40,9 @@ def stream_event_logs(spark: SparkSession, root: str) -> DataFrame:
     _drain(event_logs.append_event_logs(spark, root, sink))
     logs = None
     for name in ("app_events", "chat_turns", "chat_feedback"):
-        part = spark.read.parquet(f"{sink}/logs/{name}").select("log_name", "entry_id", "ts")
+        part = spark.read.parquet(f"{sink}/logs/{name}")
         logs = part if logs is None else logs.unionByName(part)
-    return event_logs.retained_entries(logs.where(F.col("ts").isNotNull()))
+    return event_logs.retained_entries(logs)
 
 
 def stream_gated_scoring(spark: SparkSession, root: str) -> DataFrame:

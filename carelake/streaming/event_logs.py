@@ -1,17 +1,18 @@
 """Application, chat and feedback events appended as streams to log tables, with retention views.
 
 Each source is a checkpointed file stream appended to its log table by the Parquet file sink,
-which commits every micro-batch exactly once. Exact repeats are dropped by a stateful dedupe on
-the row key. Retention is a view: the newest N entries of each log by (ts, id), computed with
-bucketed running counts so that a large log is never ranked in a single task.
+which commits every micro-batch exactly once. The streams keep no state: a repeated event is
+appended again, and the retention view counts exact repeats once. The view holds the newest N
+entries of each log.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators.ranks import range_bucket, running_totals
 from carelake.streaming.vitals import read_stream
 
 # Entries kept per log: audit, pipeline runs and notifications (app events), chat turns, chat feedback.
@@ -20,20 +21,23 @@ RETENTION = {"audit": 500, "pipeline_runs": 200, "notifications": 100, "chat_tur
 
 def app_event_rows(events: DataFrame) -> DataFrame:
     """Log rows of application events; extras stay JSON text."""
-    return events.dropDuplicates(["event_id"]).select(
-        "log_name", F.col("event_id").cast("string").alias("entry_id"), "ts", "role", "action", "detail", "extras")
+    return events.select(
+        "log_name", F.col("event_id").cast("string").alias("entry_id"), F.col("event_id").alias("entry_number"), "ts",
+        "role", "action", "detail", "extras")
 
 
 def chat_turn_rows(turns: DataFrame) -> DataFrame:
-    return turns.dropDuplicates(["turn_id"]).select(
-        F.lit("chat_turns").alias("log_name"), F.col("turn_id").alias("entry_id"), "ts", "role",
+    return turns.select(
+        F.lit("chat_turns").alias("log_name"), F.col("turn_id").alias("entry_id"),
+        F.lit(None).cast("bigint").alias("entry_number"), "ts", "role",
         F.lit("chat_turn").alias("action"), F.col("question").alias("detail"),
         F.to_json(F.struct("session_id", "answer", "rag_mode")).alias("extras"))
 
 
 def feedback_rows(feedback: DataFrame) -> DataFrame:
-    return feedback.dropDuplicates(["ts", "turn_id"]).select(
-        F.lit("chat_feedback").alias("log_name"), F.col("turn_id").alias("entry_id"), "ts", "role",
+    return feedback.select(
+        F.lit("chat_feedback").alias("log_name"), F.col("turn_id").alias("entry_id"),
+        F.lit(None).cast("bigint").alias("entry_number"), "ts", "role",
         F.lit("feedback").alias("action"), F.col("question").alias("detail"),
         F.to_json(F.struct("rating", "route", "answer", "promoted")).alias("extras"))
 
@@ -57,25 +61,24 @@ def append_event_logs(spark: SparkSession, root: str, sink: str, trigger_once: b
 
 
 def retained_entries(logs: DataFrame, retention: dict[str, int] | None = None) -> DataFrame:
-    """The newest N entries of each log by (ts, entry_id), N from ``retention``; other logs are dropped.
+    """The newest N entries of each log by time, then number or text of the id; N from ``retention``.
 
-    Rows are ranked newest first with bucketed running counts (no single-task window per log).
+    Exact repeats count once. Entries without a time and logs without a limit are left out. Each log
+    is an ordered limit, so every task passes on at most N rows.
     """
-    retention = retention or RETENTION
-    limits = logs.sparkSession.createDataFrame(list(retention.items()), "log_name string, keep int")
-    rows = logs.join(F.broadcast(limits), "log_name").select(
-        "log_name", "entry_id", "ts", "keep", (-F.unix_micros("ts")).alias("_age"))
-    bucket = range_bucket(rows, "_age")
-    ranked = running_totals(rows, ["log_name"], ["_age", F.col("entry_id").desc()], [], [bucket], prefix="_n_")
-    return ranked.where(F.col("_n_rows") <= F.col("keep")).select("log_name", "entry_id", "ts")
+    newest = [F.desc("ts"), F.desc("entry_number"), F.desc("entry_id")]
+    dated = logs.where(F.col("ts").isNotNull()).distinct()
+    parts = [dated.where(F.col("log_name") == name).orderBy(*newest).limit(keep)
+             for name, keep in (retention or RETENTION).items()]
+    return reduce(DataFrame.unionByName, parts).select("log_name", "entry_id", "ts")
 
 
 STREAM_EVENT_LOGS_SQL = f"""
 WITH logs AS (
-  SELECT DISTINCT log_name, event_id::VARCHAR AS entry_id, ts FROM app_events
-  UNION ALL SELECT DISTINCT 'chat_turns', turn_id, ts FROM chat_turns
-  UNION ALL SELECT DISTINCT 'chat_feedback', turn_id, ts FROM chat_feedback),
+  SELECT log_name, event_id::VARCHAR AS entry_id, event_id AS number, ts FROM (SELECT DISTINCT * FROM app_events)
+  UNION ALL SELECT 'chat_turns', turn_id, NULL, ts FROM (SELECT DISTINCT * FROM chat_turns)
+  UNION ALL SELECT 'chat_feedback', turn_id, NULL, ts FROM (SELECT DISTINCT * FROM chat_feedback)),
 keep AS (SELECT * FROM (VALUES {", ".join(f"('{k}', {v})" for k, v in RETENTION.items())}) AS t(log_name, n))
 SELECT log_name, entry_id, ts FROM (
-  SELECT l.*, k.n, row_number() OVER (PARTITION BY l.log_name ORDER BY ts DESC, entry_id DESC) AS r
+  SELECT l.*, k.n, row_number() OVER (PARTITION BY l.log_name ORDER BY ts DESC, number DESC, entry_id DESC) AS r
   FROM logs l JOIN keep k USING (log_name) WHERE ts IS NOT NULL) WHERE r <= n"""

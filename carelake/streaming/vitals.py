@@ -1,9 +1,11 @@
-"""Bedside monitor messages as a stream: parse, deduplicate, quarantine, and keep the latest reading.
+"""Bedside monitor messages as a stream: parse, quarantine, store, and keep the latest reading.
 
-Both jobs read the landed monitor messages with the file stream source and run with a
+The ingest reads the landed monitor messages with the file stream source and runs with a
 checkpoint under the shared folder, so a restart resumes from the last committed batch.
 Batch writes go to one partition per micro-batch id in overwrite mode: a batch replayed after a
-failure rewrites its own partition, so rows are neither lost nor written twice.
+failure rewrites its own partition, so rows are neither lost nor written twice. Redelivered
+messages are stored as they come and resolved when read, so a batch costs the same however much
+is stored already, and an earlier copy still counts when it arrives late.
 """
 
 from __future__ import annotations
@@ -63,30 +65,14 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def _written_ids(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    from carelake.operators.conform import path_exists
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") != batch_id).select("msg_id")
-
-
 def ingest_vitals(spark: SparkSession, root: str, sink: str, trigger_once: bool = True):
-    """Start the monitor ingest: valid messages to ``sink``/vitals, malformed ones to ``sink``/quarantine.
-
-    Within a micro-batch the earliest copy of each message wins; copies already written by an
-    earlier batch are dropped by an anti-join on msg_id.
-    """
-    vitals_path, quarantine_path = f"{sink}/vitals", f"{sink}/quarantine"
+    """Start the monitor ingest: valid messages to ``sink``/vitals, malformed ones to ``sink``/quarantine."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_vitals(batch)
         _write_batch(parsed.where(~F.col("valid")).select("msg_id", "topic", "payload", "received_at"),
-                     quarantine_path, batch_id)
-        fresh = earliest_per_message(parsed.where(F.col("valid")))
-        seen = _written_ids(batch.sparkSession, vitals_path, batch_id)
-        if seen is not None:
-            fresh = fresh.join(seen, "msg_id", "left_anti")
-        _write_batch(fresh.select(*VITALS_COLUMNS), vitals_path, batch_id)
+                     f"{sink}/quarantine", batch_id)
+        _write_batch(parsed.where(F.col("valid")).select("payload", *VITALS_COLUMNS), f"{sink}/vitals", batch_id)
 
     writer = (read_stream(spark, root, "vitals").writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", f"{sink}/_checkpoints/vitals"))
@@ -95,13 +81,18 @@ def ingest_vitals(spark: SparkSession, root: str, sink: str, trigger_once: bool
     return writer.start()
 
 
-def latest_vitals(parsed: DataFrame) -> DataFrame:
+def stored_vitals(spark: SparkSession, sink: str) -> DataFrame:
+    """The ingested messages, one row per msg_id: the earliest received of all copies that arrived so far."""
+    return earliest_per_message(spark.read.parquet(f"{sink}/vitals").drop("batch_id")).select(*VITALS_COLUMNS)
+
+
+def latest_vitals(messages: DataFrame) -> DataFrame:
     """Per patient: readings and the reading with the greatest (event_ts, msg_id).
 
-    The max of a struct keeps only the newest reading in state, so a late message with an
-    older event time can never replace it.
+    The max of a struct is a partial aggregate, and a late message with an older event time can
+    never replace a newer reading.
     """
-    rows = parsed.where(F.col("valid") & F.col("patient_id").isNotNull() & F.col("event_ts").isNotNull())
+    rows = messages.where(F.col("patient_id").isNotNull() & F.col("event_ts").isNotNull())
     return (rows.groupBy("patient_id")
             .agg(F.count("*").alias("readings"),
                  F.max(F.struct("event_ts", "msg_id", "heart_rate", "spo2")).alias("_l"))
@@ -109,23 +100,11 @@ def latest_vitals(parsed: DataFrame) -> DataFrame:
                     F.col("_l.spo2").alias("spo2"), F.col("_l.event_ts").alias("event_ts")))
 
 
-def track_latest_vitals(spark: SparkSession, root: str, sink: str, trigger_once: bool = True):
-    """Start the latest-readings stream: dedupe by msg_id, aggregate per patient, replace the table.
-
-    Deduplication and the per-patient aggregate are stateful, checkpointed operators; each
-    batch writes the complete per-patient table (bounded by the number of patients).
-    """
-    parsed = parse_vitals(read_stream(spark, root, "vitals")).dropDuplicates(["msg_id"])
+def refresh_latest_vitals(spark: SparkSession, sink: str) -> DataFrame:
+    """Replace the table ``sink``/latest_vitals by the latest readings of all stored messages, and read it."""
     path = f"{sink}/latest_vitals"
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    writer = (latest_vitals(parsed).writeStream.outputMode("complete").foreachBatch(each_batch)
-              .option("checkpointLocation", f"{sink}/_checkpoints/latest_vitals"))
-    if trigger_once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    latest_vitals(stored_vitals(spark, sink)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 _VALID_VITALS = """(SELECT * FROM vitals WHERE starts_with(topic, 'hospital/vitals/')

@@ -18,7 +18,7 @@ def test_running_totals_match_brute_force(spark):
     rows = [(rng.choice("ab"), i, rng.randint(0, 5), rng.randint(1, 3)) for i in range(300)]
     rows += [("c", 1000, None, 2)]  # a null order value sorts first within its key
     df = spark.createDataFrame(rows, "k string, id int, v int, w int")
-    bucket = ranks.range_bucket(df, "v", buckets=8)
+    bucket = ranks.range_bucket(df, "v", rows_per_bucket=20)
     out = ranks.running_totals(df, ["k"], [F.col("v").asc_nulls_first(), "id"], ["w"],
                                [F.coalesce(bucket, F.lit(-1))]).collect()
     got = {(r.k, r.id): (r.cum_w, r.cum_rows) for r in out}
