@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import random
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -38,7 +38,7 @@ SEQUENCE = "gru"
 SHADOW = "gb_ensemble"
 # A winning ensemble or sequence model is not saved as the register's pipeline; this model stands in.
 ENSEMBLE_STAND_IN = "random_forest"
-PARALLELISM = 4
+PARALLELISM = 8
 STACK_FOLDS = 5
 TUNE_FOLDS = 3
 TUNE_SETTINGS = 4
@@ -64,63 +64,71 @@ def fit_model(prep: training.Prepared, name: str, train: DataFrame | None = None
 
 
 def score_rows(model, rows: DataFrame, name: str) -> DataFrame:
-    """(model, split, encounter_id, y_true, y_prob) for prepared rows."""
+    """(model, split, ids, y_true, y_prob) for prepared rows."""
     return model.transform(rows).select(
-        F.lit(name).alias("model"), "split", "encounter_id", F.col("label").cast("int").alias("y_true"),
+        F.lit(name).alias("model"), "split", *training.id_columns(rows), F.col("label").cast("int").alias("y_true"),
         vector_to_array("probability")[1].alias("y_prob"))
 
 
 def fit_all(prep: training.Prepared, names: list[str], parallelism: int = PARALLELISM) -> dict:
+    """Fitted models by name; models of equal settings are fitted once."""
+    fits = list(dict.fromkeys(map(training.fitted_as, names)))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fitted = list(pool.map(lambda n: fit_model(prep, n), names))
-    return dict(zip(names, fitted))
+        fitted = dict(zip(fits, pool.map(lambda n: fit_model(prep, n), fits)))
+    return {n: fitted[training.fitted_as(n)] for n in names}
 
 
-def _ensemble(scores: DataFrame, members: DataFrame, name: str, keys: list[str]) -> DataFrame:
-    """Mean member score per (keys, split, encounter); ``members`` is a small table of (keys, model)."""
-    return (scores.join(F.broadcast(members), [*keys, "model"])
-            .groupBy(*keys, "split", "encounter_id", "y_true").agg(F.avg("y_prob").alias("y_prob"))
-            .select(F.lit(name).alias("model"), *keys, "split", "encounter_id", "y_true", "y_prob"))
+def ensemble_members(thresholds: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, ensemble, model, threshold): the boosters, and the three single models of best validation recall.
+
+    Equal recalls go to the later name. ``thresholds`` has a row per single model and experiment.
+    """
+    best = Window.partitionBy(*keys, F.lit(0)).orderBy(F.desc("recall"), F.desc("model"))
+    cols = [*keys, "ensemble", "model", "threshold"]
+    boosters = thresholds.where(F.col("model").isin(BOOSTERS)).withColumn("ensemble", F.lit("gb_ensemble"))
+    top = (thresholds.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= 3)
+           .withColumn("ensemble", F.lit("top3_ensemble")))
+    return boosters.select(*cols).unionByName(top.select(*cols))
+
+
+def _single_thresholds(scores: DataFrame, keys: list[str]) -> DataFrame:
+    return evaluation.recall_first_threshold(
+        scores.where((F.col("split") == "validation") & ~F.col("model").isin(ENSEMBLES)), [*keys, "model"])
 
 
 def with_ensembles(scores: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Single-model scores plus the booster mean and the mean of the three best models by validation recall.
+    """Single-model scores plus, per row, the mean score of the members of each ensemble.
 
     ``keys`` are the columns of one experiment (horizon, protocol); each gets its own ensembles.
     """
     keys = list(keys or [])
-    spark = scores.sparkSession
-    groups = scores.select(*keys).distinct() if keys else spark.range(1).select()
-    boosters = groups.crossJoin(spark.createDataFrame([(m,) for m in BOOSTERS], "model string"))
-    val = scores.where(F.col("split") == "validation")
-    th = evaluation.recall_first_threshold(val, [*keys, "model"])
-    auc = evaluation.roc_auc(val, [*keys, "model"]).select(*keys, "model",
-                                                           F.coalesce("roc_auc", F.lit(0.0)).alias("_auc"))
-    order = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    ranked = (th.join(auc, [*keys, "model"])
-              .withColumn("_r", F.row_number().over(order.orderBy(F.desc("recall"), F.desc("_auc"), "model")))
-              .where(F.col("_r") <= 3).select(*keys, "model"))
-    return scores.unionByName(_ensemble(scores, boosters, "gb_ensemble", keys)).unionByName(
-        _ensemble(scores, ranked, "top3_ensemble", keys))
+    members = ensemble_members(_single_thresholds(scores, keys), keys).drop("threshold")
+    means = (scores.join(F.broadcast(members), [*keys, "model"])
+             .groupBy(F.col("ensemble").alias("model"), *keys, "split", *training.id_columns(scores), "y_true")
+             .agg(F.avg("y_prob").alias("y_prob")))
+    return scores.unionByName(means)
 
 
 def results(scores: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per model: validation threshold, then test accuracy, precision, recall, f1, roc_auc, brier.
 
-    Ordered best first: recall, then roc_auc, then name. ``keys`` add experiment columns
-    (horizon, protocol) to the grouping.
+    An ensemble's threshold is the mean of its members'. Ordered best first: recall, then roc_auc,
+    then name. ``keys`` add experiment columns (horizon, protocol) to the grouping.
     """
-    g = ["model", *(keys or [])]
-    val = scores.where(F.col("split") == "validation")
+    keys = list(keys or [])
+    g = ["model", *keys]
     test = scores.where(F.col("split") == "test")
-    th = evaluation.recall_first_threshold(val, g).select(*g, "threshold")
+    single = _single_thresholds(scores, keys)
+    joint = (ensemble_members(single, keys).groupBy(F.col("ensemble").alias("model"), *keys)
+             .agg(F.avg("threshold").alias("threshold")))
+    th = single.select(*g, "threshold").unionByName(joint)
     m = evaluation.metrics_at_threshold(test, th, g)
     auc = evaluation.roc_auc(test, g).select(*g, "roc_auc")
     brier = evaluation.brier_score(test, g).select(*g, F.col("n").alias("test_rows"), "brier")
     return (th.join(m, g).join(auc, g, "left").join(brier, g, "left")
             .select(*g, F.col("model").isin(*ENSEMBLES).alias("ensemble"), "threshold", "accuracy",
                     "precision", "recall", "f1", "roc_auc", "brier", "test_rows")
-            .orderBy(*(keys or []), F.desc("recall"), F.desc_nulls_last("roc_auc"), "model"))
+            .orderBy(*keys, F.desc("recall"), F.desc_nulls_last("roc_auc"), "model"))
 
 
 @dataclass
@@ -218,7 +226,7 @@ def stacking_ensemble(prep: training.Prepared, folds: int = STACK_FOLDS, seed: i
     """
     train = prep.rows.where(F.col("split") == "train").withColumn(
         "_fold", F.pmod(seeded_key(seed, "encounter_id"), F.lit(folds)))
-    jobs = [(b, k) for b in BOOSTERS for k in range(folds)] + [(b, None) for b in BOOSTERS]
+    jobs = [(b, k) for b in dict.fromkeys(map(training.fitted_as, BOOSTERS)) for k in [*range(folds), None]]
 
     def fit(job):
         booster, k = job
@@ -228,19 +236,18 @@ def stacking_ensemble(prep: training.Prepared, folds: int = STACK_FOLDS, seed: i
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         fitted = dict(zip(jobs, pool.map(fit, jobs)))
     oof = None
-    for (booster, k), model in fitted.items():
-        if k is None:
-            continue
-        s = score_rows(model, train.where(F.col("_fold") == k), booster)
-        oof = s if oof is None else oof.unionByName(s)
+    for booster in BOOSTERS:
+        for k in range(folds):
+            s = score_rows(fitted[(training.fitted_as(booster), k)], train.where(F.col("_fold") == k), booster)
+            oof = s if oof is None else oof.unionByName(s)
     test_rows = prep.rows.where(F.col("split") == "test")
     test = None
     for booster in BOOSTERS:
-        s = score_rows(fitted[(booster, None)], test_rows, booster)
+        s = score_rows(fitted[(training.fitted_as(booster), None)], test_rows, booster)
         test = s if test is None else test.unionByName(s)
 
     def wide(long: DataFrame) -> DataFrame:
-        return (long.groupBy("encounter_id", "y_true").pivot("model", BOOSTERS).agg(F.first("y_prob"))
+        return (long.groupBy(*training.id_columns(long), "y_true").pivot("model", BOOSTERS).agg(F.first("y_prob"))
                 .withColumn("label", F.col("y_true").cast("double")))
 
     assemble = VectorAssembler(inputCols=BOOSTERS, outputCol="meta_features")
@@ -324,10 +331,10 @@ def experiment_matrix(gold: DataFrame, reuse, parallelism: int = PARALLELISM) ->
     """Every model on every horizon and split protocol: (results, test predictions).
 
     For each protocol and distinct label the gold rows get a stratified split (written once,
-    since every fit re-reads it) and the preprocessing is fitted on its training rows. All
+    since every fit re-reads it), and so are the features by preprocessing fitted on its training rows. All
     single-model and sequence fits of the grid go to one thread pool; their validation and test
     scores are written as one long table, ensembles are added per experiment, and the results
-    are aggregates of that table. ``gold`` must carry the sequence columns (diag_2, diag_3).
+    are aggregates of that table. ``gold`` must carry the sequence columns (diag_2, diag_3) and a row_id.
     """
     from carelake.constants import LABELS
     from carelake.models import scoring
@@ -340,11 +347,13 @@ def experiment_matrix(gold: DataFrame, reuse, parallelism: int = PARALLELISM) ->
         protocol, horizon = combo
         tag = f"{horizon}_{protocol.replace('/', '-')}"
         split = reuse(stratified_split(gold, LABELS[horizon], protocol), f"split_{tag}")
-        return split, training.prepare(split, LABELS[horizon])
+        prep = training.prepare(split, LABELS[horizon])
+        return split, replace(prep, rows=reuse(prep.rows, f"features_{tag}"))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         prepared = dict(zip(combos, pool.map(prepare, combos)))
-        jobs = [(c, m) for c in combos for m in [*SINGLE_MODELS, SEQUENCE]]
+        fits = list(dict.fromkeys(map(training.fitted_as, SINGLE_MODELS)))
+        jobs = [(c, m) for c in combos for m in [*fits, SEQUENCE]]
 
         def fit(job):
             combo, name = job
@@ -352,7 +361,9 @@ def experiment_matrix(gold: DataFrame, reuse, parallelism: int = PARALLELISM) ->
             if name == SEQUENCE:
                 scored = scoring.sequence_scores(split, LABELS[combo[1]]).select(F.lit(name).alias("model"), "*")
             else:
+                served = F.explode(F.array(*[F.lit(m) for m in SINGLE_MODELS if training.fitted_as(m) == name]))
                 scored = score_rows(fit_model(prep, name), prep.rows.where(F.col("split") != "train"), name)
+                scored = scored.withColumn("model", served)
             return scored.select(F.lit(combo[0]).alias("protocol"), F.lit(combo[1]).alias("fit_horizon"), "*")
 
         parts = list(pool.map(fit, jobs))

@@ -18,9 +18,16 @@ from carelake.models.features import stratified_split
 from carelake.models.preprocess import Preprocessor
 
 SEED = 42
-FOREST = {"numTrees": 80, "maxDepth": 12}
-# Boosted-tree presets: (weighted by class balance, rounds, depth, learning rate).
-BOOSTED_PRESETS = {"xgboost": (False, 80, 5, 0.08), "lightgbm": (True, 80, 5, 0.08), "catboost": (True, 80, 5, 0.08)}
+FOREST = {"numTrees": 80, "maxDepth": 12, "minInstancesPerNode": 60}
+# Boosted-tree presets: (weighted by class balance, rounds, depth, learning rate). Rounds, depth and rate are
+# tuned on validation rows: readmission depends weakly on each feature, and deeper trees learn noise.
+BOOSTED_PRESETS = {"xgboost": (False, 40, 2, 0.1), "lightgbm": (True, 40, 2, 0.1), "catboost": (True, 40, 2, 0.1)}
+
+
+def fitted_as(name: str) -> str:
+    """The model whose fit serves ``name``: presets of equal settings share one."""
+    preset = BOOSTED_PRESETS.get(name)
+    return name if preset is None else next(n for n, other in BOOSTED_PRESETS.items() if other == preset)
 
 
 @dataclass
@@ -32,6 +39,11 @@ class Prepared:
     label: str
 
 
+def id_columns(rows: DataFrame) -> list[str]:
+    """encounter_id, and row_id where the rows carry one: encounter ids repeat and may be null."""
+    return [c for c in ("row_id", "encounter_id") if c in rows.columns]
+
+
 def prepare(split: DataFrame, label: str = "readmit_30d", numeric: list[str] | None = None,
             categorical: list[str] | None = None) -> Prepared:
     """Fit preprocessing on the training rows of split gold rows, assemble features, add balanced weights.
@@ -40,7 +52,7 @@ def prepare(split: DataFrame, label: str = "readmit_30d", numeric: list[str] | N
     ``numeric`` and ``categorical`` narrow the features (all gold features by default).
     """
     pre = Preprocessor.fit(split.where(F.col("split") == "train"), numeric, categorical)
-    rows = pre.transform(split.withColumn("label", F.col(label).cast("double")), ["encounter_id", "split", "label"])
+    rows = pre.transform(split.withColumn("label", F.col(label).cast("double")), [*id_columns(split), "split", "label"])
     train = rows.where(F.col("split") == "train")
     sizes = train.groupBy("label").agg(F.count("*").alias("_c"))
     total = train.agg(F.count("*").alias("_n"))
@@ -76,7 +88,7 @@ def train_logistic(prep: Prepared, train: DataFrame | None = None):
 
 
 def train_random_forest(prep: Prepared, train: DataFrame | None = None):
-    """80 trees of depth at most 12 on balanced row weights, seed 42."""
+    """80 trees of depth at most 12 with at least 60 rows a leaf on balanced row weights, seed 42."""
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight", seed=SEED, **FOREST)
     return rf.fit(_train_rows(prep, train))
 

@@ -29,22 +29,29 @@ def edge_count(value: Column, steps: int) -> Column:
     return F.greatest(F.lit(0), F.least(F.lit(steps - 1), k))
 
 
-def range_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = 1_000_000) -> Column:
-    """A bucket id that grows with ``order_col``: its position among approximate quantiles.
+def range_cuts(df: DataFrame, order_col: str, rows_per_bucket: int = 1_000_000) -> list[float]:
+    """Ascending approximate quantiles of ``order_col`` that cut the rows into ranges of about equal size.
 
-    There are about as many buckets as ``rows_per_bucket`` asks for, from 8 to ``MOST_BUCKETS``; only
-    their cut points reach the driver. Equal keys always share a bucket.
+    There are about as many ranges as ``rows_per_bucket`` asks for, from 8 to ``MOST_BUCKETS``; only
+    their cut points reach the driver. A value that fills whole ranges is itself a cut.
     """
     probs = [i / MOST_BUCKETS for i in range(1, MOST_BUCKETS)]
     found = df.select(F.count("*").alias("n"), F.percentile_approx(F.col(order_col).cast("double"), probs, 10_000)
                       .alias("cuts")).first()
     buckets = min(MOST_BUCKETS, max(8, 1 << (found["n"] // rows_per_bucket).bit_length()))
     step = MOST_BUCKETS // buckets
-    cuts = sorted(set((found["cuts"] or [])[step - 1::step]))
-    if not cuts:
-        return F.lit(0)
+    return sorted(set((found["cuts"] or [])[step - 1::step]))
+
+
+def cuts_below(order_col: str, cuts: list[float]) -> Column:
+    """How many cuts are less than the value."""
     key = F.col(order_col).cast("double")
-    return F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < key))
+    return F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < key)) if cuts else F.lit(0)
+
+
+def range_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = 1_000_000) -> Column:
+    """A bucket id that grows with ``order_col``: its range among ``range_cuts``. Equal keys share a bucket."""
+    return cuts_below(order_col, range_cuts(df, order_col, rows_per_bucket))
 
 
 def running_totals(df: DataFrame, keys: list[str], order_cols: list[Column | str], sums: list[str],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.constants import CHAMPION_MODEL, NUMERIC_FEATURES, PRIMARY_HORIZON
 from carelake.functions.columns import risk_band, strip
-from carelake.operators.ranks import range_bucket, running_totals
+from carelake.operators.ranks import cuts_below, range_bucket, range_cuts, running_totals
 from carelake.operators.reference_sql import with_base, with_scores
 
 
@@ -109,11 +109,14 @@ def rank_by_certified_risk(current: DataFrame, scores: DataFrame) -> DataFrame:
     champ = (scores.where((F.col("model") == CHAMPION_MODEL) & (F.col("horizon") == PRIMARY_HORIZON))
              .select("encounter_id", "y_prob"))
     joined = current.select("encounter_id").join(champ, "encounter_id", "left")
-    # Buckets: the exact score (descending, unscored last), then an id range, so a score shared
-    # by many encounters, or the unscored group, is still split across tasks.
-    score_key = F.coalesce(-F.col("y_prob"), F.lit(float("inf")))
-    ranked = running_totals(joined, [], [F.desc_nulls_last("y_prob"), F.asc("encounter_id")], [],
-                            [score_key, range_bucket(joined, "encounter_id")])
+    keyed = joined.withColumn("_key", F.coalesce(-F.col("y_prob"), F.lit(float("inf"))))
+    # Buckets: ranges of scores, each cut a range of its own. Only a cut can be shared by very many
+    # encounters (as by those without a score), so its rows are split further by ranges of the id.
+    cuts = range_cuts(keyed, "_key")
+    is_cut = F.col("_key").isin(cuts)
+    ranked = running_totals(keyed, [], ["_key", "encounter_id"], [],
+                            [2 * cuts_below("_key", cuts) + is_cut.cast("int"),
+                             F.when(is_cut, range_bucket(keyed, "encounter_id")).otherwise(0)])
     return ranked.select(F.col("cum_rows").cast("bigint").alias("rank"), "encounter_id", "y_prob",
                          F.col("y_prob").isNotNull().alias("scored"))
 

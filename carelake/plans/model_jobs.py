@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.models import features, preprocess, sequences, training
 from carelake.plans.lineage import Lineage
@@ -23,8 +24,9 @@ def token_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _split_gold(w: Lineage) -> DataFrame:
-    """Gold rows with the extra sequence columns and the 70/15/15 split, written once per job."""
-    return w.reuse(training.split_gold(features.gold_features(w.silver, ["diag_2", "diag_3"])), "split_gold")
+    """Gold rows with the extra sequence columns, a row_id and the 70/15/15 split, written once per job."""
+    split = training.split_gold(features.gold_features(w.silver, ["diag_2", "diag_3"]))
+    return w.reuse(split.withColumn("row_id", F.monotonically_increasing_id()), "split_gold")
 
 
 def _prepared(spark: SparkSession, root: str) -> training.Prepared:
@@ -42,11 +44,11 @@ def train_random_forest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import functions as F
+    from carelake.models import selection
     prep = _prepared(spark, root)
     out = None
-    for preset in training.BOOSTED_PRESETS:
-        scored = training.test_scores(training.train_boosted(prep, preset), prep).select(
+    for preset, model in selection.fit_all(prep, list(training.BOOSTED_PRESETS)).items():
+        scored = training.test_scores(model, prep).select(
             F.lit(preset).alias("model"), "encounter_id", "y_true", "y_prob")
         out = scored if out is None else out.unionByName(scored)
     return out
@@ -125,8 +127,6 @@ def champion_register(spark: SparkSession, root: str, out_dir: str | None = None
     import dataclasses
     import json
 
-    from pyspark.sql import functions as F
-
     from carelake.models import selection
     w, split, sel = _selection(spark, root)
     out = _out_dir(spark, out_dir, "champion")
@@ -174,7 +174,8 @@ def experiment_matrix(spark: SparkSession, root: str, out_dir: str | None = None
     (a new folder in the shared checkpoint folder by default) with the long test predictions."""
     from carelake.models import selection
     w = Lineage(spark, root)
-    gold = w.reuse(features.gold_features(w.silver, ["diag_2", "diag_3"]), "sequence_gold")
+    gold = features.gold_features(w.silver, ["diag_2", "diag_3"]).withColumn("row_id", F.monotonically_increasing_id())
+    gold = w.reuse(gold, "numbered_gold")
     results, predictions = selection.experiment_matrix(gold, w.reuse)
     out = _out_dir(spark, out_dir, "experiments")
     predictions.write.mode("overwrite").parquet(f"{out}/predictions")

@@ -159,7 +159,7 @@ def test_ensembles_per_experiment_match_brute_force(spark):
     for proto in ("70/15/15", "60/20/20"):
         by = {m: [(y, p) for pr, mm, s, _, y, p in rows if pr == proto and mm == m and s == "validation"]
               for m in selection.SINGLE_MODELS}
-        rank = sorted(by, key=lambda m: (-_recall_at(by[m], _brute_threshold(by[m])), -_brute_auc(by[m]), m))
+        rank = sorted(by, key=lambda m: (_recall_at(by[m], _brute_threshold(by[m])), m), reverse=True)
         top3 = set(rank[:3])
         for split, n in (("validation", 40), ("test", 30)):
             for i in range(n):
@@ -167,3 +167,13 @@ def test_ensembles_per_experiment_match_brute_force(spark):
                 assert got[(proto, "gb_ensemble", split, i)] == pytest.approx(
                     sum(p[b] for b in ("xgboost", "lightgbm", "catboost")) / 3)
                 assert got[(proto, "top3_ensemble", split, i)] == pytest.approx(sum(p[m] for m in top3) / 3)
+
+
+def test_every_gold_row_counts_in_the_grid(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("carelake.models.features.PROTOCOLS", {"70/30": (0.7, 0.0, 0.3)})
+    monkeypatch.setattr(selection, "HORIZON_FITS", {"30d": ["30d"]})
+    out = f"{scratch_dir}/grid"
+    rows = model_jobs.experiment_matrix(spark, table_dir("odd"), out).collect()
+    assert len(rows) == 8
+    predicted = {r.model: r["count"] for r in spark.read.parquet(f"{out}/predictions").groupBy("model").count().collect()}
+    assert predicted == {r.model: r.test_size for r in rows}
