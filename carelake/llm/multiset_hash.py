@@ -1,9 +1,10 @@
-"""Order-independent document fingerprints: a homomorphic hash of the multiset of paragraphs.
+"""Order-independent document fingerprints: a homomorphic hash of the multiset of paragraphs and their pieces.
 
-Each paragraph hashes to a wide vector of words; a document's fingerprint is their sum, word by word,
-modulo 2**62. Adding or subtracting a paragraph's vector inserts or deletes it. A word holds two
-15-bit numbers with 16 free bits above each, so sums of up to 65,536 paragraphs don't mix them, and
-fingerprints can also be compared for likeness.
+Each paragraph, and each piece of a few words that it is cut into, hashes to a wide vector of words; a
+document's fingerprint is their sum, word by word, modulo 2**62. Adding or subtracting a paragraph's
+vectors inserts or deletes it. A word holds two 15-bit numbers, 31 bits apart, so fingerprints can also be
+compared for likeness. Where the cuts fall depends only on the words nearby, so an edit leaves the other
+pieces of its paragraph as they were.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ MODULUS_MASK = (1 << 62) - 1
 NUMBER_BITS, LANE_BITS = 15, 31
 NUMBERS = (1 << NUMBER_BITS) - 1 | ((1 << NUMBER_BITS) - 1) << LANE_BITS
 BUCKETS_PER_PARTITION = 8
+# Words end at spaces; in scripts written without spaces (Thai to Khmer, kana, Han) each character is one.
+WORD_ENDS = " |(?<=[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff])"
+REACH = 2
 
 
 def _bind(value: Column, use) -> Column:
@@ -25,6 +29,20 @@ def _bind(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def piece_hashes(paragraph: Column) -> Column:
+    """Hashes of a paragraph's pieces: one starts at each word whose hash is the least of those up to REACH away."""
+    def cut(words: Column, hashes: Column) -> Column:
+        inner = F.when(F.size(words) > 2 * REACH, F.sequence(F.lit(REACH + 1), F.size(words) - REACH)).otherwise(F.array().cast("array<int>"))
+        starts = F.filter(inner, lambda i: (F.get(hashes, i - 1) <= F.get(hashes, i)) & (
+            F.get(hashes, i - 1) == F.array_min(F.slice(hashes, i - REACH, 2 * REACH + 1))))
+        return _bind(F.concat(F.array(F.lit(1)), starts, F.array(F.size(words) + 1)), lambda ends: F.transform(
+            F.sequence(F.lit(1), F.size(ends) - 1),
+            lambda k: F.xxhash64(F.slice(words, F.get(ends, k - 1), F.get(ends, k) - F.get(ends, k - 1)))))
+
+    return _bind(F.split(paragraph, WORD_ENDS, -1), lambda words: _bind(
+        F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: cut(words, hashes)))
+
+
 def fingerprint(text: Column, words: int = WORDS) -> Column:
     """The words of a text's fingerprint; its lines are its paragraphs. A null text is an empty one."""
     def sums(paragraphs: Column) -> Column:
@@ -32,7 +50,8 @@ def fingerprint(text: Column, words: int = WORDS) -> Column:
             paragraphs, F.lit(0).cast("long"),
             lambda total, p: (total + F.xxhash64(p, i).bitwiseAND(F.lit(NUMBERS))).bitwiseAND(F.lit(MODULUS_MASK))))
 
-    return _bind(F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda p: F.xxhash64(p)), sums)
+    return _bind(F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda p: F.concat(
+        F.array(F.xxhash64(p)), piece_hashes(p)))), sums)
 
 
 def insert(words: Column, other: Column) -> Column:
@@ -52,8 +71,13 @@ def to_hex(words: Column) -> Column:
 
 def direction(words: Column) -> Column:
     """The fingerprint's lanes as a vector of length 1 around their mean, for `likeness`."""
-    lanes = F.concat(F.transform(words, lambda w: w.bitwiseAND(F.lit((1 << LANE_BITS) - 1)).cast("double")),
-                     F.transform(words, lambda w: F.shiftright(w, LANE_BITS).cast("double")))
+    lanes = F.concat(F.transform(words, lambda w: w.bitwiseAND(F.lit((1 << LANE_BITS) - 1))),
+                     F.transform(words, lambda w: F.shiftright(w, LANE_BITS)))
+
+    def from_first(x: Column) -> Column:
+        """Lanes of long texts run over, but not their distances from each other."""
+        half = 1 << LANE_BITS - 1
+        return F.transform(x, lambda v: ((v - F.get(x, F.lit(0)) + half).bitwiseAND(F.lit(2 * half - 1)) - half).cast("double"))
 
     def centred(x: Column) -> Column:
         return _bind(F.aggregate(x, F.lit(0.0), lambda s, v: s + v) / F.size(x), lambda mean: F.transform(x, lambda v: v - mean))
@@ -61,7 +85,7 @@ def direction(words: Column) -> Column:
     def scaled(x: Column) -> Column:
         return _bind(F.sqrt(F.aggregate(x, F.lit(0.0), lambda s, v: s + v * v)), lambda norm: F.transform(x, lambda v: v / norm))
 
-    return _bind(_bind(lanes, centred), scaled)
+    return _bind(_bind(_bind(lanes, from_first), centred), scaled)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -73,14 +97,16 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).otherwise(F.least(F.greatest(F.aggregate(products, F.lit(0.0), lambda s, v: s + v), F.lit(0.0)), F.lit(1.0)))
 
 
-def with_next_text(docs: DataFrame, buckets: int | None = None) -> DataFrame:
+def with_next_text(docs: DataFrame, buckets: int | None = None, carried: tuple[str, ...] = ()) -> DataFrame:
     """Rows (doc_id, text, next_text): the text that follows in ascending doc_id order, cyclically.
 
+    The `carried` columns depend on the text and come along, with a next_ column each.
+
     Ids are cut into ranges with about as many rows each; the first record of a range is also sent to
     the range before, so that each finds its successor in one window and texts move once. Null ids
     come first; equal ids are ordered by their text. A null text is returned as an empty one.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_key"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_key"), *carried)
     n = buckets or BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     low, cuts = docs.agg(F.min("_key"), F.percentile_approx("_key", [i / n for i in range(1, n)] or [0.5], 20 * n)).first()
     firsts = sorted({low, *(cuts or [])} - {None}) or [0]
@@ -97,5 +123,6 @@ def with_next_text(docs: DataFrame, buckets: int | None = None) -> DataFrame:
     lent = F.struct(F.pmod(F.col("_bucket") - 1, F.lit(len(firsts))).alias("bucket"), F.lit(1).alias("role"))
     dealt = docs.withColumn("_bucket", bucket).withColumn("_to", F.explode(
         F.when(F.get(table, F.col("_bucket")) == F.col("_key"), F.array(own, lent)).otherwise(F.array(own))))
-    following = F.lead("text").over(Window.partitionBy("_to.bucket").orderBy("_to.role", "_key", "text"))
-    return dealt.withColumn("next_text", following).where("_to.role = 0").select("doc_id", "text", "next_text")
+    order, moved = Window.partitionBy("_to.bucket").orderBy("_to.role", "_key", "text"), ["text", *carried]
+    following = dealt.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in moved])
+    return following.where("_to.role = 0").select("doc_id", *moved, *[f"next_{c}" for c in moved])

@@ -64,13 +64,13 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document, and of it with its last quarter taken from the next one."""
-    pairs = multiset_hash.with_next_text(documents(spark, root))
+    docs = documents(spark, root).withColumn("own", multiset_hash.fingerprint(F.col("text")))
+    pairs = multiset_hash.with_next_text(docs, carried=("own",))
     moved = F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - moved), F.substring("next_text", F.lit(1), moved))
     prints = pairs.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-        multiset_hash.fingerprint(F.col("text")).alias("own"), multiset_hash.fingerprint(edited).alias("edited"),
-        multiset_hash.direction(multiset_hash.fingerprint(F.col("next_text"))).alias("following"))
+        "own", multiset_hash.fingerprint(edited).alias("edited"), multiset_hash.direction(F.col("next_own")).alias("following"))
     prints = prints.withColumn("own_way", multiset_hash.direction(F.col("own"))).withColumn("edited_way", multiset_hash.direction(F.col("edited")))
     return prints.select(
         "doc_id", "n_chars", "edited_sha256", multiset_hash.to_hex(F.col("own")).alias("fingerprint"),
