@@ -13,7 +13,7 @@ from pyspark.sql import Row
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from carelake.constants import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from carelake.models import selection, training
+from carelake.models import scoring, selection, training
 from carelake.plans import model_jobs
 from tests.conftest import table_dir
 
@@ -101,6 +101,17 @@ def test_search_draws_are_distinct_repeatable_and_in_range(name):
         assert all(d[k] in space[k] for k in d)
 
 
+def test_no_two_codes_share_a_slot(spark):
+    # Made-up codes, as many as a full code list has.
+    n = 2_500
+    tokens = spark.range(n).selectExpr("concat('c', id) token", "int(id + 2) id")
+    rows = spark.range(n + 1).selectExpr("concat('c', id) diag_1", "'c0' diag_2", "'c0' diag_3", "'c0' insulin", "'c0' metformin",
+                                         "0 time_in_hospital", "0 total_visits", "0 active_med_count")
+    vectors = scoring.sequence_features(rows, tokens, scoring.token_slots(tokens)).select("seq_features").collect()
+    assert len({tuple(r.seq_features.indices) for r in vectors}) == n + 1
+    assert all(len(r.seq_features.indices) == 5 for r in vectors)
+
+
 def test_stacking_learns_from_out_of_fold_scores(spark):
     # Made-up rows: the label follows the first feature, with a few flipped labels as noise.
     rng = random.Random(3)
