@@ -22,7 +22,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +40,7 @@ ENSEMBLE_STAND_IN = "random_forest"
 PARALLELISM = 8
 STACK_FOLDS = 5
 TUNE_FOLDS = 3
-TUNE_SETTINGS = 4
+TUNE_SETTINGS = 25
 
 # Feature groups removed one at a time in the ablation of the champion.
 FEATURE_GROUPS = {
@@ -303,20 +302,29 @@ def tune_hyperparameters(prep: training.Prepared, n_settings: int = TUNE_SETTING
     """Random search per model by ``folds``-fold cross-validated recall of the positive class.
 
     One row per (model, setting): the setting as JSON, its mean fold recall and whether it is the
-    model's best (highest recall, then the earlier draw).
+    model's best (highest recall, then the earlier draw). A space with fewer settings is tried whole.
+    Every fold is fitted on all its training rows, and the fits of all models share one thread pool.
     """
     spark = prep.rows.sparkSession
     train = prep.rows.where(F.col("split") == "train")
+    train = train.withColumn("_fold", F.pmod(seeded_key(seed, training.id_columns(train)[0]), F.lit(folds))).persist()
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                   metricName="recallByLabel", metricLabel=1.0)
-    rows = []
-    for name in SINGLE_MODELS:
+    draws = {name: sample_settings(name, n_settings, seed) for name in SINGLE_MODELS}
+    jobs = [(name, i, k) for name, settings in draws.items() for i in range(len(settings)) for k in range(folds)]
+
+    def recall(job):
+        name, i, k = job
         est = _estimator(prep, name)
-        settings = sample_settings(name, n_settings, seed)
-        maps = [{est.getParam(k): v for k, v in s.items()} for s in settings]
-        cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=evaluator, numFolds=folds,
-                            seed=seed, parallelism=parallelism, collectSubModels=False)
-        metrics = cv.fit(train).avgMetrics
+        model = est.fit(train.where(F.col("_fold") != k), {est.getParam(p): v for p, v in draws[name][i].items()})
+        return evaluator.evaluate(model.transform(train.where(F.col("_fold") == k)))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        recalls = dict(zip(jobs, pool.map(recall, jobs)))
+    train.unpersist()
+    rows = []
+    for name, settings in draws.items():
+        metrics = [sum(recalls[name, i, k] for k in range(folds)) / folds for i in range(len(settings))]
         best = max(range(len(settings)), key=lambda i: (metrics[i], -i))
         rows += [(name, json.dumps(s, sort_keys=True), float(m), i == best)
                  for i, (s, m) in enumerate(zip(settings, metrics))]

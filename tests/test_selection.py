@@ -101,6 +101,19 @@ def test_search_draws_are_distinct_repeatable_and_in_range(name):
         assert all(d[k] in space[k] for k in d)
 
 
+def test_search_tries_25_settings_or_the_whole_space(spark, monkeypatch):
+    # Made-up rows: the label follows the only feature.
+    monkeypatch.setattr(selection, "SINGLE_MODELS", ["logistic"])
+    schema = StructType([StructField("encounter_id", LongType()), StructField("split", StringType()),
+                         StructField("label", DoubleType()), StructField("weight", DoubleType()),
+                         StructField("features", VectorUDT())])
+    rows = spark.createDataFrame([(i, "train", float(i % 2), 1.0, Vectors.dense([i % 2 + i / 100])) for i in range(60)], schema)
+    found = selection.tune_hyperparameters(training.Prepared(rows.coalesce(1), None, "label")).collect()
+    assert len({r.setting for r in found}) == len(found) == 21
+    assert [r.cv_recall for r in found if r.best] == [max(r.cv_recall for r in found)]
+    assert len(selection.sample_settings("xgboost", selection.TUNE_SETTINGS)) == 25
+
+
 def test_no_two_codes_share_a_slot(spark):
     # Made-up codes, as many as a full code list has.
     n = 2_500
