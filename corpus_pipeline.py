@@ -16,8 +16,14 @@ from carelake.llm.storage import write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a letter and those about as near to two languages; name missing languages."""
-    named = language_id.identify(docs, language_id.fit(docs))
+    """Drop documents without a letter and those about as near to two languages; name missing languages.
+
+    Where no document names its language, there is none to learn, and every document with a letter is kept.
+    """
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = language_id.identify(docs, model)
     kept = named.where((F.col("lang_pred") != language_id.UNDETERMINED) & ~F.col("ambiguous"))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
