@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import (
-    byte_bpe, embedding_dedup, language_id, multiset_hash, near_duplicates, packing, secret_scan, token_counts,
-    token_files, virtual_slots,
+    byte_bpe, embedding_dedup, language_id, multiset_hash, near_duplicates, packing, quality_rules, secret_scan,
+    token_counts, token_files, virtual_slots,
 )
 from carelake.llm.storage import scratch_root
 
@@ -114,3 +114,8 @@ def link_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def count_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document under a unigram model of a ranked vocabulary."""
     return token_counts.count_tokens(documents(spark, root), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts of every document, and whether it is worth keeping."""
+    return quality_rules.judge_documents(documents(spark, root))
