@@ -137,3 +137,8 @@ def count_label(count: str | Column) -> Column:
             .when(F.abs(n) < 1000, n.cast("string"))
             .when(F.abs(n) < 1000000, F.concat(F.format_string("%.2f", k), F.lit("K")))
             .otherwise(F.concat(F.format_string("%.2f", m), F.lit("M"))))
+
+
+def sql_text(value: str) -> str:
+    """A string as a SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -16,18 +16,23 @@ from __future__ import annotations
 import json
 import random
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import product
+from math import ceil
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark import SparkContext
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.constants import BOOSTERS, CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from carelake.functions.columns import safe_ratio
-from carelake.models import training
+from carelake.models import scoring, training
 from carelake.models.features import seeded_key
 from carelake.operators import evaluation
 
@@ -134,27 +139,27 @@ def results(scores: DataFrame, keys: list[str] | None = None) -> DataFrame:
 class Selection:
     prep: training.Prepared
     models: dict
+    sequence: PipelineModel
     scores: DataFrame
     results: list
 
 
-def select(prep: training.Prepared, reuse=None, parallelism: int = PARALLELISM) -> Selection:
-    """Fit the single models, score validation and test rows, add the ensembles and rank them.
+def select(split: DataFrame, reuse, parallelism: int = PARALLELISM) -> Selection:
+    """Fit the single models and the sequence model, score validation and test rows, add the ensembles and rank all.
 
-    ``reuse(df, name)`` writes a table that is read many times (the scores) and reads it back.
+    ``reuse(df, name)`` writes a table that is read many times (features, scores) and reads it back.
     """
-    models = fit_all(prep, SINGLE_MODELS, parallelism)
+    prep = training.store(training.prepare(split), reuse)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        sequence = pool.submit(scoring.fit_sequence_model, split)
+        models = fit_all(prep, SINGLE_MODELS, parallelism)
+        sequence = sequence.result()
     held_out = prep.rows.where(F.col("split") != "train")
-    scores = None
+    scores = scoring.sequence_scores(split, pipeline=sequence).select(F.lit(SEQUENCE).alias("model"), "*")
     for name, model in models.items():
-        s = score_rows(model, held_out, name)
-        scores = s if scores is None else scores.unionByName(s)
-    if reuse is not None:
-        scores = reuse(scores, "selection_scores")
-    scores = with_ensembles(scores)
-    if reuse is not None:
-        scores = reuse(scores, "selection_scores_all")
-    return Selection(prep, models, scores, results(scores).collect())
+        scores = scores.unionByName(score_rows(model, held_out, name))
+    scores = reuse(with_ensembles(reuse(scores, "selection_scores")), "selection_scores_all")
+    return Selection(prep, models, sequence, scores, results(scores).collect())
 
 
 def champion_of(ranked: list) -> tuple[str, str]:
@@ -260,26 +265,33 @@ def stacking_ensemble(prep: training.Prepared, folds: int = STACK_FOLDS, seed: i
 SEARCH_SPACE = {
     "logistic": {"regParam": [1e-4, 3e-4, 1e-3, 3e-3, 1e-2, 3e-2, 1e-1], "elasticNetParam": [0.0, 0.25, 0.5]},
     "random_forest": {"numTrees": [40, 80, 120], "maxDepth": [6, 8, 10, 12], "minInstancesPerNode": [1, 5, 10]},
-    "booster": {"maxIter": [40, 80, 120], "maxDepth": [3, 4, 5, 6], "stepSize": [0.03, 0.05, 0.08, 0.12, 0.2],
-                "subsamplingRate": [0.7, 0.85, 1.0]},
+    "booster": {"maxDepth": [2, 3, 4, 5], "stepSize": [0.03, 0.05, 0.08, 0.12, 0.2], "subsamplingRate": [0.7, 0.85, 1.0]},
 }
+# Every drawn booster is tried at each of these numbers of rounds.
+ROUNDS = [20, 40, 60, 80, 100]
 
 
 def sample_settings(name: str, n: int, seed: int = training.SEED) -> list[dict]:
-    """``n`` distinct settings drawn uniformly from the model's search space with a seeded generator."""
-    space = SEARCH_SPACE["booster" if name in BOOSTERS else name]
-    rng = random.Random(f"{seed}:{name}")
-    seen, out = set(), []
-    total = 1
-    for values in space.values():
-        total *= len(values)
-    while len(out) < min(n, total):
-        setting = {k: rng.choice(v) for k, v in sorted(space.items())}
-        key = json.dumps(setting, sort_keys=True)
-        if key not in seen:
-            seen.add(key)
-            out.append(setting)
-    return out
+    """``n`` distinct settings drawn uniformly from the model's search space with a seeded generator.
+
+    Boosters of equal estimators get equal draws, of which each stands for all numbers of ROUNDS.
+    """
+    booster = name in BOOSTERS
+    space = SEARCH_SPACE["booster" if booster else name]
+    grid = [dict(zip(sorted(space), values)) for values in product(*[space[k] for k in sorted(space)])]
+    drawn = random.Random(f"{seed}:{training.fitted_as(name)}").sample(grid, min(len(grid), ceil(n / len(ROUNDS)) if booster else n))
+    return [{**d, "maxIter": r} for d in drawn for r in ROUNDS][:n] if booster else drawn
+
+
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The model as it stood after its first ``rounds`` rounds: later trees don't change earlier ones."""
+    if rounds >= len(model.treeWeights):
+        return model
+    jvm = SparkContext._active_spark_context._jvm
+    trees = JavaWrapper._new_java_array([t._java_obj for t in model.trees[:rounds]], jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel)
+    weights = JavaWrapper._new_java_array(model.treeWeights[:rounds], jvm.double)
+    return GBTClassificationModel(JavaWrapper._new_java_obj(
+        "org.apache.spark.ml.classification.GBTClassificationModel", f"{model.uid}-{rounds}", trees, weights))
 
 
 def _estimator(prep: training.Prepared, name: str):
@@ -304,6 +316,8 @@ def tune_hyperparameters(prep: training.Prepared, n_settings: int = TUNE_SETTING
     One row per (model, setting): the setting as JSON, its mean fold recall and whether it is the
     model's best (highest recall, then the earlier draw). A space with fewer settings is tried whole.
     Every fold is fitted on all its training rows, and the fits of all models share one thread pool.
+    Booster settings that differ only in their rounds are read off one fit, and models of equal
+    estimators are searched once.
     """
     spark = prep.rows.sparkSession
     train = prep.rows.where(F.col("split") == "train")
@@ -311,20 +325,29 @@ def tune_hyperparameters(prep: training.Prepared, n_settings: int = TUNE_SETTING
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                   metricName="recallByLabel", metricLabel=1.0)
     draws = {name: sample_settings(name, n_settings, seed) for name in SINGLE_MODELS}
-    jobs = [(name, i, k) for name, settings in draws.items() for i in range(len(settings)) for k in range(folds)]
+    jobs: dict[tuple, list[int]] = {}
+    for name in dict.fromkeys(map(training.fitted_as, draws)):
+        for i, setting in enumerate(draws[name]):
+            shared = {k: v for k, v in setting.items() if k != "maxIter"} if name in BOOSTERS else setting
+            for k in range(folds):
+                jobs.setdefault((name, json.dumps(shared, sort_keys=True), k), []).append(i)
 
     def recall(job):
-        name, i, k = job
-        est = _estimator(prep, name)
-        model = est.fit(train.where(F.col("_fold") != k), {est.getParam(p): v for p, v in draws[name][i].items()})
-        return evaluator.evaluate(model.transform(train.where(F.col("_fold") == k)))
-
+        (name, _, k), members = job
+        est, settings = _estimator(prep, name), [draws[name][i] for i in members]
+        longest = max(settings, key=lambda s: s.get("maxIter", 0))
+        model = est.fit(train.where(F.col("_fold") != k), {est.getParam(p): v for p, v in longest.items()})
+        held_out = train.where(F.col("_fold") == k)
+        return {(name, i, k): evaluator.evaluate((first_rounds(model, s["maxIter"]) if name in BOOSTERS else model).transform(held_out))
+                for i, s in zip(members, settings)}
+
+    slow_first = sorted(jobs.items(), key=lambda job: job[0][0] not in BOOSTERS)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        recalls = dict(zip(jobs, pool.map(recall, jobs)))
+        recalls = {key: value for found in pool.map(recall, slow_first) for key, value in found.items()}
     train.unpersist()
     rows = []
     for name, settings in draws.items():
-        metrics = [sum(recalls[name, i, k] for k in range(folds)) / folds for i in range(len(settings))]
+        metrics = [sum(recalls[training.fitted_as(name), i, k] for k in range(folds)) / folds for i in range(len(settings))]
         best = max(range(len(settings)), key=lambda i: (metrics[i], -i))
         rows += [(name, json.dumps(s, sort_keys=True), float(m), i == best)
                  for i, (s, m) in enumerate(zip(settings, metrics))]
@@ -345,7 +368,6 @@ def experiment_matrix(gold: DataFrame, reuse, parallelism: int = PARALLELISM) ->
     are aggregates of that table. ``gold`` must carry the sequence columns (diag_2, diag_3) and a row_id.
     """
     from carelake.constants import LABELS
-    from carelake.models import scoring
     from carelake.models.features import PROTOCOLS, stratified_split
 
     spark = gold.sparkSession
@@ -355,8 +377,7 @@ def experiment_matrix(gold: DataFrame, reuse, parallelism: int = PARALLELISM) ->
         protocol, horizon = combo
         tag = f"{horizon}_{protocol.replace('/', '-')}"
         split = reuse(stratified_split(gold, LABELS[horizon], protocol), f"split_{tag}")
-        prep = training.prepare(split, LABELS[horizon])
-        return split, replace(prep, rows=reuse(prep.rows, f"features_{tag}"))
+        return split, training.store(training.prepare(split, LABELS[horizon]), reuse, f"features_{tag}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         prepared = dict(zip(combos, pool.map(prepare, combos)))

@@ -7,7 +7,9 @@ driver only holds the fitted coefficients and trees.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +20,7 @@ from carelake.models.features import stratified_split
 from carelake.models.preprocess import Preprocessor
 
 SEED = 42
+ROWS_A_FILE = 50_000
 FOREST = {"numTrees": 80, "maxDepth": 12, "minInstancesPerNode": 60}
 # Boosted-tree presets: (weighted by class balance, rounds, depth, learning rate). Rounds, depth and rate are
 # tuned on validation rows: readmission depends weakly on each feature, and deeper trees learn noise.
@@ -60,6 +63,16 @@ def prepare(split: DataFrame, label: str = "readmit_30d", numeric: list[str] | N
     return Prepared(rows.join(F.broadcast(weights), "label", "left").na.fill(1.0, ["weight"]), pre, label)
 
 
+def store(prep: Prepared, reuse: Callable[[DataFrame, str], DataFrame], name: str = "features") -> Prepared:
+    """Write the prepared rows once, ROWS_A_FILE to a file.
+
+    Fitting runs hundreds of short passes over them; with few rows a task each pass would be mostly
+    overhead, and without the write each would carry the plan that made the features.
+    """
+    files = ceil(prep.rows.count() / ROWS_A_FILE)
+    return replace(prep, rows=reuse(prep.rows.repartition(max(1, files)), name))
+
+
 def split_gold(gold: DataFrame, label: str = "readmit_30d", protocol: str = "70/15/15",
                seed: int = SEED) -> DataFrame:
     return stratified_split(gold, label, protocol, seed)

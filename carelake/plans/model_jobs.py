@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.models import features, preprocess, sequences, training
+from carelake.constants import BOOSTERS, CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from carelake.models import attribution, features, preprocess, register, scoring, selection, sequences, training
 from carelake.plans.lineage import Lineage
+from carelake.session import new_run_id, shared_dir
 
 
 def impute_and_scale(spark: SparkSession, root: str) -> DataFrame:
@@ -30,7 +33,8 @@ def _split_gold(w: Lineage) -> DataFrame:
 
 
 def _prepared(spark: SparkSession, root: str) -> training.Prepared:
-    return training.prepare(_split_gold(Lineage(spark, root)))
+    w = Lineage(spark, root)
+    return training.store(training.prepare(_split_gold(w)), w.reuse)
 
 
 def train_logistic(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +48,6 @@ def train_random_forest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
-    from carelake.models import selection
     prep = _prepared(spark, root)
     out = None
     for preset, model in selection.fit_all(prep, list(training.BOOSTED_PRESETS)).items():
@@ -62,45 +65,69 @@ def native_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_sequence_model(spark: SparkSession, root: str) -> DataFrame:
-    from carelake.models import scoring
-    w = Lineage(spark, root)
-    return scoring.train_sequence_model(_split_gold(w))
+    scored = scoring.sequence_scores(_split_gold(Lineage(spark, root)))
+    return scored.where(F.col("split") == "test").select("encounter_id", "y_true", "y_prob")
 
 
-def _scoring(spark: SparkSession, root: str):
-    from carelake.models import scoring
+def _selection(spark: SparkSession, root: str):
     w = Lineage(spark, root)
-    models = scoring.fit_scoring_models(_split_gold(w))
-    certified = w.reuse(w.clinical_risk_mart.select("encounter_id", "y_prob", "risk_band"), "certified_scores")
-    return w, models, certified
+    split = _split_gold(w)
+    return w, split, selection.select(split, w.reuse)
 
 
-def score_encounters(spark: SparkSession, root: str) -> DataFrame:
-    from carelake.models import scoring
-    w, models, certified = _scoring(spark, root)
-    return scoring.score_requests(w.table("score_requests"), models, certified)
+def _save_models(spark: SparkSession, sel: selection.Selection, out: str) -> dict:
+    """Save the pipelines of a selection; returns the part of the register's document that names them."""
+    champion, challenger = selection.champion_of(sel.results)
+    places = register.save_pipelines(out, sel.prep.preprocessor.stages(), sel.models, sel.sequence, champion)
+    row = next(r for r in sel.results if r.model == champion)
+    return {"champion": champion, "challenger": challenger, "shadow": selection.SHADOW, "shadow_members": BOOSTERS,
+            "pipelines": places, "threshold": row.threshold, "horizon": "30d", "protocol": "70/15/15"}
 
 
-def _selection(spark: SparkSession, root: str):
-    from carelake.models import selection
+def register_models(spark: SparkSession, root: str, out_dir: str | None = None) -> str:
+    """Select, fit and save the models that score live requests; returns the register's folder."""
+    _, _, sel = _selection(spark, root)
+    out = _out_dir(spark, out_dir, "champion")
+    register.write_document(spark, out, _save_models(spark, sel, out))
+    return out
+
+
+def scoring_inputs(spark: SparkSession, root: str, register_dir: str | None = None):
+    """Registered models, from a new register if none is given, and the certified scores."""
     w = Lineage(spark, root)
-    split = _split_gold(w)
-    return w, split, selection.select(training.prepare(split), w.reuse)
+    models = register.load_models(spark, register_dir or register_models(spark, root))
+    return w, models, w.reuse(w.clinical_risk_mart.select("encounter_id", "y_prob", "risk_band"), "certified_scores")
+
+
+def score_encounters(spark: SparkSession, root: str, register_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Score all landed requests with the registered models; quarantine, audit events and alerts go to ``out_dir``."""
+    from carelake.streaming import gated_scoring
+    w, models, certified = scoring_inputs(spark, root, register_dir)
+    out = _out_dir(spark, out_dir, "scoring")
+    gated_scoring.publish_scores(scoring.score_requests(w.table("score_requests"), models, certified), out, 0)
+    return gated_scoring.stored_scores(spark, out)
+
+
+def shapley_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Features by the mean absolute Shapley attribution of the champion's score on test rows."""
+    w, split, sel = _selection(spark, root)
+    champion, _ = selection.champion_of(sel.results)
+    pipeline = PipelineModel([*sel.prep.preprocessor.stages(), sel.models[champion]])
+    test = split.where(F.col("split") == "test")
+    attributed = attribution.attribute_scores(pipeline, test, NUMERIC_FEATURES + CATEGORICAL_FEATURES)
+    return attribution.shapley_importance(attributed, test.count())
 
 
 def _out_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    from carelake.session import new_run_id, shared_dir
     return out_dir or f"{shared_dir(spark)}/{new_run_id(name)}"
 
 
 def stacking_ensemble(spark: SparkSession, root: str) -> DataFrame:
-    from carelake.models import selection
     return selection.stacking_ensemble(_prepared(spark, root))
 
 
 def tune_hyperparameters(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Random-search rows per model; the best setting per model is saved as JSON lines under ``out_dir``."""
-    from carelake.models import selection
     rows = selection.tune_hyperparameters(_prepared(spark, root))
     rows = Lineage(spark, root).reuse(rows, "tuning")
     rows.where("best").select("model", "setting", "cv_recall").coalesce(1).write.mode("overwrite").json(
@@ -109,7 +136,6 @@ def tune_hyperparameters(spark: SparkSession, root: str, out_dir: str | None = N
 
 
 def feature_ablation(spark: SparkSession, root: str) -> DataFrame:
-    from carelake.models import selection
     _, split, sel = _selection(spark, root)
     champion, _ = selection.champion_of(sel.results)
     row = next(r for r in sel.results if r.model == champion)
@@ -119,29 +145,22 @@ def feature_ablation(spark: SparkSession, root: str) -> DataFrame:
 def champion_register(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Pick, save and describe the champion; one summary row.
 
-    Under ``out_dir`` (a new folder in the shared checkpoint folder by default) it writes the
-    fitted champion model, the register (one nested JSON document: models, threshold, sizes,
-    test metrics, subgroup metrics, attributions, ablation, preprocessing) and the champion's
-    test predictions.
+    Under ``out_dir`` (a new folder in the shared checkpoint folder by default) it writes the whole
+    pipelines of champion, shadow and second opinion, the champion's test predictions, and last the
+    register: one nested JSON document of models, threshold, sizes, test metrics, subgroup metrics,
+    attributions and ablation.
     """
-    import dataclasses
-    import json
-
-    from carelake.models import selection
     w, split, sel = _selection(spark, root)
     out = _out_dir(spark, out_dir, "champion")
-    champion, challenger = selection.champion_of(sel.results)
+    named = _save_models(spark, sel, out)
+    champion = named["champion"]
     row = next(r for r in sel.results if r.model == champion)
-    model = sel.models[champion]
-    model.write().overwrite().save(f"{out}/champion_model")
     test = sel.scores.where((F.col("model") == champion) & (F.col("split") == "test"))
     test.select("encounter_id", "y_true", "y_prob", (F.col("y_prob") >= row.threshold).cast("int").alias("y_pred")
                 ).write.mode("overwrite").parquet(f"{out}/champion_test_predictions")
     sizes = {r.split: r["count"] for r in split.groupBy("split").count().collect()}
     ablation = selection.feature_ablation(split, champion, row.threshold, row.recall)
-    doc = {
-        "champion": champion, "challenger": challenger, "shadow": selection.SHADOW,
-        "horizon": "30d", "protocol": "70/15/15", "threshold": row.threshold,
+    register.write_document(spark, out, named | {
         "sizes": {"train": sizes.get("train", 0), "validation": sizes.get("validation", 0),
                   "test": sizes.get("test", 0)},
         "test_metrics": {k: row[k] for k in ("accuracy", "precision", "recall", "f1", "roc_auc", "brier")},
@@ -149,14 +168,11 @@ def champion_register(spark: SparkSession, root: str, out_dir: str | None = None
         "subgroup_metrics": [r.asDict() for r in selection.subgroup_metrics(test, split, row.threshold)
                              .orderBy("dimension", "value").collect()],
         "attributions": [{"rank": k, "feature": f, "importance": v} for k, f, v in
-                         training.native_importance(model, sel.prep.preprocessor.column_names())],
+                         training.native_importance(sel.models[champion], sel.prep.preprocessor.column_names())],
         "ablation": [r.asDict() for r in ablation.orderBy("group_removed").collect()],
-        "preprocessing": dataclasses.asdict(sel.prep.preprocessor),
-    }
-    spark.createDataFrame([(json.dumps(doc, sort_keys=True),)], "value string").coalesce(1).write.mode(
-        "overwrite").text(f"{out}/register")
+    })
     return spark.createDataFrame(
-        [(champion, challenger, selection.SHADOW, float(row.threshold), float(row.recall),
+        [(champion, named["challenger"], selection.SHADOW, float(row.threshold), float(row.recall),
           None if row.roc_auc is None else float(row.roc_auc), float(row.brier), int(row.test_rows))],
         "champion string, challenger string, shadow string, threshold double, recall double, roc_auc double, "
         "brier double, test_rows bigint")
@@ -164,7 +180,6 @@ def champion_register(spark: SparkSession, root: str, out_dir: str | None = None
 
 def candidate_results(spark: SparkSession, root: str) -> DataFrame:
     """Every single model and ensemble on the primary protocol, best first: the table the champion comes from."""
-    from carelake.models import selection
     _, _, sel = _selection(spark, root)
     return selection.results(sel.scores)
 
@@ -172,7 +187,6 @@ def candidate_results(spark: SparkSession, root: str) -> DataFrame:
 def experiment_matrix(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Results of every model on every horizon and protocol, also written as a mart under ``out_dir``
     (a new folder in the shared checkpoint folder by default) with the long test predictions."""
-    from carelake.models import selection
     w = Lineage(spark, root)
     gold = features.gold_features(w.silver, ["diag_2", "diag_3"]).withColumn("row_id", F.monotonically_increasing_id())
     gold = w.reuse(gold, "numbered_gold")

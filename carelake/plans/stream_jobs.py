@@ -46,10 +46,10 @@ def stream_event_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_gated_scoring(spark: SparkSession, root: str) -> DataFrame:
-    from carelake.plans.model_jobs import _scoring
+    from carelake.plans.model_jobs import scoring_inputs
     from carelake.streaming import gated_scoring
-    _, models, certified = _scoring(spark, root)
+    _, models, certified = scoring_inputs(spark, root)
     sink = _sink(spark, "gated-scoring")
     _drain(gated_scoring.score_request_stream(spark, root, sink, models, certified))
-    return spark.read.parquet(f"{sink}/scored").select(
+    return gated_scoring.stored_scores(spark, sink).select(
         "request_id", "passed", "failures", "final_prob", "route", "risk_band")

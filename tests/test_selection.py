@@ -8,6 +8,7 @@ import random
 from itertools import product
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Row
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -92,7 +93,7 @@ def test_feature_groups_are_disjoint_gold_features():
 
 @pytest.mark.parametrize("name", selection.SINGLE_MODELS)
 def test_search_draws_are_distinct_repeatable_and_in_range(name):
-    space = selection.SEARCH_SPACE["booster" if name in ("xgboost", "lightgbm", "catboost") else name]
+    space = selection.SEARCH_SPACE.get(name) or selection.SEARCH_SPACE["booster"] | {"maxIter": selection.ROUNDS}
     draws = selection.sample_settings(name, 5)
     assert draws == selection.sample_settings(name, 5)
     assert len({json.dumps(d, sort_keys=True) for d in draws}) == len(draws) == 5
@@ -114,13 +115,27 @@ def test_search_tries_25_settings_or_the_whole_space(spark, monkeypatch):
     assert len(selection.sample_settings("xgboost", selection.TUNE_SETTINGS)) == 25
 
 
+def test_boosters_read_off_one_fit_equal_separate_fits(spark):
+    # Made-up rows whose label depends on both features, with noise.
+    rng = random.Random(5)
+    points = [(rng.random(), rng.random()) for _ in range(200)]
+    rows = spark.createDataFrame([(float(a + b * rng.random() > 0.8), 1.0, Vectors.dense([a, b])) for a, b in points],
+                                 StructType([
+        StructField("label", DoubleType()), StructField("weight", DoubleType()), StructField("features", VectorUDT())])).coalesce(1)
+    prep = training.Prepared(rows, None, "label")
+    long = selection.fit_model(prep, "xgboost", rows, {"maxIter": 9, "subsamplingRate": 0.7})
+    short = selection.fit_model(prep, "xgboost", rows, {"maxIter": 4, "subsamplingRate": 0.7})
+    scores = [[r.probability for r in m.transform(rows).collect()] for m in (selection.first_rounds(long, 4), short, long)]
+    assert scores[0] == scores[1] != scores[2]
+
+
 def test_no_two_codes_share_a_slot(spark):
     # Made-up codes, as many as a full code list has.
     n = 2_500
     tokens = spark.range(n).selectExpr("concat('c', id) token", "int(id + 2) id")
     rows = spark.range(n + 1).selectExpr("concat('c', id) diag_1", "'c0' diag_2", "'c0' diag_3", "'c0' insulin", "'c0' metformin",
                                          "0 time_in_hospital", "0 total_visits", "0 active_med_count")
-    vectors = scoring.sequence_features(rows, tokens, scoring.token_slots(tokens)).select("seq_features").collect()
+    vectors = PipelineModel(scoring.sequence_stages(tokens)).transform(rows).select("seq_features").collect()
     assert len({tuple(r.seq_features.indices) for r in vectors}) == n + 1
     assert all(len(r.seq_features.indices) == 5 for r in vectors)
 
