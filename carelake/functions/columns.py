@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.constants import (
@@ -142,3 +142,10 @@ def count_label(count: str | Column) -> Column:
 def sql_text(value: str) -> str:
     """A string as a SQL literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def content_sum(df: DataFrame) -> tuple:
+    """Row count and sums of two row hashes: equal for equal rows in any order."""
+    # Hashing skips nulls, so each value stands beside its null flag: moving it to another column shows.
+    row = [x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]
+    return tuple(df.agg(F.count("*"), *[F.sum(F.xxhash64(F.lit(i), *row).cast("decimal(38,0)")) for i in (1, 2)]).first())

@@ -264,7 +264,7 @@ def stacking_ensemble(prep: training.Prepared, folds: int = STACK_FOLDS, seed: i
 # Search ranges per model: MLlib parameter name -> values drawn from.
 SEARCH_SPACE = {
     "logistic": {"regParam": [1e-4, 3e-4, 1e-3, 3e-3, 1e-2, 3e-2, 1e-1], "elasticNetParam": [0.0, 0.25, 0.5]},
-    "random_forest": {"numTrees": [40, 80, 120], "maxDepth": [6, 8, 10, 12], "minInstancesPerNode": [1, 5, 10]},
+    "random_forest": {"numTrees": [40, 80, 120], "maxDepth": [6, 8, 10, 12], "minInstancesPerNode": [10, 30, 60]},
     "booster": {"maxDepth": [2, 3, 4, 5], "stepSize": [0.03, 0.05, 0.08, 0.12, 0.2], "subsamplingRate": [0.7, 0.85, 1.0]},
 }
 # Every drawn booster is tried at each of these numbers of rounds.

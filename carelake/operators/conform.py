@@ -60,12 +60,6 @@ def ingest_raw_encounters(spark: SparkSession, sources: list[str]) -> DataFrame:
     return null_csv_tokens(bronze.select(*ENCOUNTERS.fieldNames()))
 
 
-def write_bronze(bronze: DataFrame, path: str, run_id: str) -> str:
-    """Overwrite the bronze layer, stamping the ingest run id on every row."""
-    bronze.withColumn("ingest_run_id", F.lit(run_id)).write.mode("overwrite").parquet(path)
-    return path
-
-
 def conform_silver(bronze: DataFrame) -> DataFrame:
     """Silver: placeholders nulled in every string column, then gender and race stripped of edge spaces."""
     strings = set(_string_columns(bronze))
@@ -108,19 +102,3 @@ def current_outcomes(silver: DataFrame) -> DataFrame:
     return (silver.where(F.col("encounter_id").isNotNull())
             .groupBy("encounter_id").agg(F.max(F.struct("source_file", "readmitted")).alias("_o"))
             .select("encounter_id", F.col("_o.readmitted").alias("readmitted")))
-
-
-def merge_current_encounters(spark: SparkSession, current_path: str, staged_path: str,
-                             new_silver: DataFrame) -> DataFrame:
-    """Merge new silver extracts into the current encounters table at ``current_path``.
-
-    The merged result is written to ``staged_path`` and returned re-read from there, so a rerun
-    with already merged extracts produces the same table. Callers swap the two paths.
-    """
-    if path_exists(spark, current_path):
-        current = spark.read.parquet(current_path)
-        merged = upsert_encounters(current.unionByName(new_silver))
-    else:
-        merged = upsert_encounters(new_silver)
-    merged.write.mode("overwrite").parquet(staged_path)
-    return spark.read.parquet(staged_path)

@@ -15,18 +15,25 @@ def normalize_horizon(c: str = "horizon") -> F.Column:
     return F.lower(strip(c))
 
 
-def current_scores(risk_scores: DataFrame, current: DataFrame) -> DataFrame:
-    """The latest score per (encounter, model, horizon), labelled with the encounter's outcome.
+def newest_scores(risk_scores: DataFrame) -> DataFrame:
+    """The latest row per (encounter, model, horizon), with the columns of stored scores.
 
     Latest is the greatest (scored_at, score_id); the choice is a partial max aggregate, so
-    re-scored keys are reduced map-side before the shuffle. The outcome comes from the current
-    encounter row: '<30' for the 30-day horizon, '<30' or '>30' for the proxy horizons.
+    re-scored keys are reduced map-side before the shuffle.
     """
+    keys = ["encounter_id", "model", "horizon"]
     latest = F.struct("scored_at", "score_id", "split", "y_prob", "run_id")
-    scores = (risk_scores.select("encounter_id", "model", normalize_horizon().alias("horizon"), "scored_at",
-                                 "score_id", "split", "y_prob", "run_id")
-              .groupBy("encounter_id", "model", "horizon").agg(F.max(latest).alias("_s"))
-              .select("encounter_id", "model", "horizon", "_s.split", "_s.y_prob", "_s.run_id", "_s.scored_at"))
+    newest = risk_scores.withColumn("horizon", normalize_horizon()).groupBy(*keys).agg(F.max(latest).alias("_s"))
+    return newest.select(*[F.col(c if c in keys else f"_s.{c}").alias(c) for c in risk_scores.columns])
+
+
+def current_scores(risk_scores: DataFrame, current: DataFrame) -> DataFrame:
+    """The latest score per (encounter, model, horizon), labelled with the encounter's outcome.
+
+    The outcome comes from the current encounter row: '<30' for the 30-day horizon, '<30' or '>30'
+    for the proxy horizons.
+    """
+    scores = newest_scores(risk_scores)
     outcomes = current.select("encounter_id", "readmitted", F.lit(True).alias("_found"))
     joined = scores.join(outcomes, "encounter_id", "left")
     y_true = (F.when(~F.coalesce(F.col("_found"), F.lit(False)), F.lit(None))

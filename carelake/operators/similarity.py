@@ -35,6 +35,11 @@ def encounter_vector_index(gold: DataFrame) -> DataFrame:
                        F.col("readmit_30d").cast("int").alias("readmit_30d"))
 
 
+def with_vectors(index: DataFrame) -> DataFrame:
+    """The index with ``vector``: the six parts of the text, each as a whole number of its own."""
+    return index.withColumn("vector", F.transform(F.split("text", r" \| "), lambda part: F.xxhash64(part)))
+
+
 def index_parts(index: DataFrame) -> DataFrame:
     """The index with its text split back into the six parts (the vector form: a function of text)."""
     return index.select("encounter_id", "readmit_30d", F.split("text", r" \| ").alias("parts"))

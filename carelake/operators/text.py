@@ -91,6 +91,19 @@ def upsert_documents(docs: DataFrame) -> DataFrame:
                        F.col("_d.source").alias("source"), F.col("_d.updated_at").alias("updated_at"))
 
 
+def newest_documents(docs: DataFrame) -> DataFrame:
+    """One row per doc_id of already merged documents: the latest, ties to the greater text."""
+    newest = docs.groupBy("doc_id").agg(F.max(F.struct("updated_at", "text", "title", "source")).alias("_d"))
+    return newest.select(*[F.col(c if c == "doc_id" else f"_d.{c}").alias(c) for c in docs.columns])
+
+
+def with_promoted(feedback: DataFrame, entries: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Feedback and answer entries as they stand after the promotions in ``known``."""
+    turns = known.select(F.col("source_turn_id").alias("turn_id"), F.lit(True).alias("_known")).distinct()
+    marked = feedback.join(turns, "turn_id", "left").withColumn("promoted", F.col("promoted") | F.coalesce("_known", F.lit(False)))
+    return marked.select(*feedback.columns), entries.select("entry_id", "pack").unionByName(known.select("entry_id", F.lit(PROMOTED_PACK).alias("pack")))
+
+
 def question_words(turns: DataFrame) -> DataFrame:
     """(turn_id, word) for every white-space separated word of the lower-cased question, repeats kept."""
     return (distinct_turns(turns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,45 +85,13 @@ def mart_readmission(enriched: DataFrame, patients: DataFrame, med_counts: DataF
                            else F.col(c) for c in MART_COLUMNS])
 
 
-def star_schema_load(spark: SparkSession, tables: dict[str, DataFrame], database: str | None = None) -> DataFrame:
-    """Replace the warehouse tables in the catalog and list them with their row counts."""
-    prefix = f"{database}." if database else ""
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+def star_schema_load(spark: SparkSession, tables: dict[str, DataFrame], database: str) -> DataFrame:
+    """Replace the warehouse tables of a database in the catalog and list them with their row counts."""
     for name, df in tables.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(prefix + name)
-    listed = {t.name for t in spark.catalog.listTables(database)} if database else None
-    rows = []
-    for name in tables:
-        if listed is not None and name not in listed:
-            raise RuntimeError(f"table {name} was not registered")
-        rows.append(spark.table(prefix + name).select(F.lit(name).alias("table_name"),
-                                                       F.count("*").alias("rows")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def star_schema_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row count per warehouse table, computed in one union of small aggregates."""
-    parts = [df.select(F.lit(name).alias("table_name"), F.count("*").cast("bigint").alias("rows"))
-             for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def publish_csv(df: DataFrame, path: str) -> str:
-    """Write a certified mart as CSV with a header."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return path
-
-
-def read_csv_mart(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a certified CSV mart back with its declared schema."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+        df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
+    listed = [t.name for t in spark.catalog.listTables(database) if t.name in tables]
+    counts = [spark.table(f"{database}.{name}").select(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name in listed]
+    return reduce(DataFrame.unionByName, counts)
 
 
 INGEST_RAW_ENCOUNTERS_SQL = with_base("""

@@ -2,25 +2,38 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.constants import NUMERIC_FEATURES
+from carelake.constants import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from carelake.models import features
 from carelake.operators import blend, lookup, quality, reports, similarity, stats
 from carelake.plans.lineage import Lineage
 from carelake.session import new_run_id
 
+logger = logging.getLogger(__name__)
+
 # Feature pairs whose correlation the profiling report shows.
 CORRELATION_PAIRS = [("time_in_hospital", "num_medications"), ("number_inpatient", "readmit_30d"),
                      ("num_lab_procedures", "total_visits")]
 
 
-def dq_scorecard_gate(spark: SparkSession, root: str) -> DataFrame:
-    return quality.dq_scorecard(Lineage(spark, root).bronze, new_run_id("ingest"))
+def dq_scorecard_gate(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Promote bronze to silver if every critical check passes; returns the scorecard saved before that decision."""
+    w = Lineage(spark, root, lake)
+    try:
+        quality.gate_and_promote(w.bronze, w.store, new_run_id("ingest"))
+    except quality.QualityGateError as failure:
+        logger.warning("silver was not written: %s", failure)
+    return w.store.read("dq_scorecard")
 
 
-def dq_row_gate(spark: SparkSession, root: str) -> DataFrame:
-    gated = quality.dq_row_gate(Lineage(spark, root).table("score_requests"))
+def dq_row_gate(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Gate result of every request; failing requests go to a quarantine table with their reasons."""
+    w = Lineage(spark, root, lake)
+    gated = w.reuse(quality.dq_row_gate(w.table("score_requests")), "gated_requests")
+    w.store.replace("quarantined_requests", quality.split_gate(gated)[1])
     return gated.select("request_id", "passed", "failures")
 
 
@@ -28,8 +41,12 @@ def missingness_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.missingness_profile(Lineage(spark, root).bronze)
 
 
-def ingest_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return quality.ingest_manifest(Lineage(spark, root).table("encounters"), new_run_id("ingest"))
+def ingest_manifest(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """The manifest of the landed extracts, also published as one JSON document with the quality checks."""
+    w, run_id = Lineage(spark, root, lake), new_run_id("ingest")
+    manifest = w.reuse(quality.ingest_manifest(w.table("encounters"), run_id), "manifest")
+    w.store.replace("manifest", quality.manifest_document(manifest, quality.dq_scorecard(w.bronze, run_id)).coalesce(1), "json")
+    return manifest
 
 
 def describe_table(spark: SparkSession, root: str) -> DataFrame:
@@ -66,8 +83,11 @@ def head_and_tail(spark: SparkSession, root: str) -> DataFrame:
     return lookup.head_and_tail(Lineage(spark, root).table("app_events"), "audit", 20)
 
 
-def gold_features(spark: SparkSession, root: str) -> DataFrame:
-    return Lineage(spark, root).gold.select(
+def gold_features(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """The gold table as stored; ids and labels are refused as features."""
+    w = Lineage(spark, root, lake)
+    features.check_feature_roles(NUMERIC_FEATURES + CATEGORICAL_FEATURES)
+    return w.store.replace("gold_features", w.gold).select(
         "encounter_id", "patient_nbr", "time_in_hospital", "active_med_count", "total_visits", "has_A1C",
         "has_max_glu", "race", "readmit_30d", "readmit_60d_proxy", "readmit_90d_proxy")
 
@@ -91,8 +111,13 @@ def clinical_lists(spark: SparkSession, root: str) -> DataFrame:
     return reports.clinical_lists(Lineage(spark, root).silver)
 
 
-def coerce_features(spark: SparkSession, root: str) -> DataFrame:
-    return blend.coerce_decisions(Lineage(spark, root).table("score_requests"))
+def coerce_features(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Which request columns are numbers; the requests are stored with these types."""
+    w = Lineage(spark, root, lake)
+    requests = w.table("score_requests")
+    decisions = blend.coerce_decisions(requests).collect()  # a row per column
+    w.store.replace("coerced_requests", blend.coerce_rows(requests, {r["column"]: r["numeric"] for r in decisions}, NUMERIC_FEATURES))
+    return spark.createDataFrame(decisions, "column string, non_null bigint, parsed bigint, numeric boolean")
 
 
 def uncertainty_blend(spark: SparkSession, root: str) -> DataFrame:
@@ -119,8 +144,11 @@ def encounter_reports(spark: SparkSession, root: str, role: str = "clinician") -
 
 
 
-def encounter_vector_index(spark: SparkSession, root: str) -> DataFrame:
-    return similarity.encounter_vector_index(Lineage(spark, root).current_gold)
+def encounter_vector_index(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """The index of current encounters, stored with the vectors of their texts."""
+    w = Lineage(spark, root, lake)
+    index = similarity.encounter_vector_index(w.current_gold)
+    return w.store.replace("encounter_index", similarity.with_vectors(index)).select(*index.columns)
 
 
 def similar_cohort(spark: SparkSession, root: str) -> DataFrame:

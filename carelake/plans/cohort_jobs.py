@@ -14,7 +14,10 @@ CHECK_COHORT = cohorts.Cohort(ages=("[70-80)", "[80-90)"), genders=("Female",),
 
 
 def role_masked_view(spark: SparkSession, root: str, role: str = "clinician") -> DataFrame:
-    view = governance.open_mart(role, "mart_readmission", Lineage(spark, root).mart)
+    """The role's view of the readmission mart; one view is published for every role that may open it."""
+    marts = {"mart_readmission": Lineage(spark, root).mart}
+    governance.publish_role_views(spark, marts)
+    view = governance.open_mart(role, "mart_readmission", marts["mart_readmission"])
     return view.select(*[c for c in ("encounter_id", "age", "gender", "readmit_30d") if c in view.columns])
 
 
@@ -98,9 +101,10 @@ def bi_master_table(spark: SparkSession, root: str) -> DataFrame:
         cohorts.chart_aggregates(w.mart), checks)
 
 
-def kpi_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    w = Lineage(spark, root)
-    return bi.kpi_snapshot(w.mart, w.clinical_risk_mart, w.champion_choice)
+def kpi_snapshot(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """The KPI snapshot, published as a JSON document."""
+    w = Lineage(spark, root, lake)
+    return w.store.replace("kpi_snapshot", bi.kpi_snapshot(w.mart, w.clinical_risk_mart, w.champion_choice).coalesce(1), "json")
 
 
 def format_measures(spark: SparkSession, root: str) -> DataFrame:

@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import conform, warehouse
 from carelake.session import apply_runtime_conf, new_run_id, shared_dir
+from carelake.sources.store import Store
 from carelake.sources.tables import read_table, table_path
 
 
 class Lineage:
     """Derived tables of one set of landed tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, lake: str | None = None):
         self.spark = apply_runtime_conf(spark)
+        self._lake = lake
         self.root = root.rstrip("/")
         self._run_dir: str | None = None
 
@@ -39,6 +41,11 @@ class Lineage:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    @cached_property
+    def store(self) -> Store:
+        """Tables that jobs publish: in the given lake folder, else in a new one in the shared folder."""
+        return Store(self.spark, self._lake or f"{shared_dir(self.spark)}/lake-{new_run_id('tables')}")
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 

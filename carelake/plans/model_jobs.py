@@ -20,10 +20,12 @@ def capped_one_hot(spark: SparkSession, root: str) -> DataFrame:
     return preprocess.capped_one_hot(Lineage(spark, root).gold)
 
 
-def token_sequences(spark: SparkSession, root: str) -> DataFrame:
-    w = Lineage(spark, root)
+def token_sequences(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """The encoded encounters, stored next to the token map that encodes them."""
+    w = Lineage(spark, root, lake)
     gold = w.reuse(features.gold_features(w.silver, ["diag_2", "diag_3"]), "sequence_gold")
-    return sequences.token_sequences(gold, sequences.token_map(gold))
+    tokens = w.store.replace("token_map", sequences.token_map(gold))
+    return w.store.replace("token_sequences", sequences.token_sequences(gold, tokens))
 
 
 def _split_gold(w: Lineage) -> DataFrame:
@@ -37,9 +39,12 @@ def _prepared(spark: SparkSession, root: str) -> training.Prepared:
     return training.store(training.prepare(_split_gold(w)), w.reuse)
 
 
-def train_logistic(spark: SparkSession, root: str) -> DataFrame:
+def train_logistic(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Test scores of the logistic regression, which is saved with its preprocessing under ``out_dir``."""
     prep = _prepared(spark, root)
-    return training.test_scores(training.train_logistic(prep), prep)
+    model = training.train_logistic(prep)
+    PipelineModel([*prep.preprocessor.stages(), model]).write().overwrite().save(f"{_out_dir(spark, out_dir, 'logistic')}/pipeline")
+    return training.test_scores(model, prep)
 
 
 def train_random_forest(spark: SparkSession, root: str) -> DataFrame:

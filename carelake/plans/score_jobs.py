@@ -9,8 +9,11 @@ from carelake.operators import evaluation, ranks, scores
 from carelake.plans.lineage import Lineage
 
 
-def current_scores(spark: SparkSession, root: str) -> DataFrame:
-    return Lineage(spark, root).current_scores
+def current_scores(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Merge the landed score runs into the lake's current scores; outcomes are those of the current encounters."""
+    w = Lineage(spark, root, lake)
+    merged = w.store.merge("score_runs", scores.newest_scores(w.table("risk_scores")), scores.newest_scores)
+    return scores.current_scores(merged, w.current_outcomes)
 
 
 def prefer_horizon(spark: SparkSession, root: str) -> DataFrame:
@@ -42,8 +45,10 @@ def top3_ensemble(spark: SparkSession, root: str) -> DataFrame:
     return Lineage(spark, root).top3
 
 
-def model_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return Lineage(spark, root).scorecard
+def model_scorecard(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """The scorecard, published as the model performance mart."""
+    w = Lineage(spark, root, lake)
+    return w.store.replace("model_performance", w.scorecard)
 
 
 def select_champion(spark: SparkSession, root: str) -> DataFrame:
@@ -54,8 +59,12 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.model_leaderboard(Lineage(spark, root).scorecard)
 
 
-def clinical_risk_mart(spark: SparkSession, root: str) -> DataFrame:
-    return Lineage(spark, root).clinical_risk_mart
+def clinical_risk_mart(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """The certified clinical risk mart, published as CSV."""
+    w = Lineage(spark, root, lake)
+    mart = w.reuse(w.clinical_risk_mart, "clinical_risk_mart")
+    w.store.replace("clinical_risk_mart_csv", mart, "csv")
+    return mart
 
 
 def subgroup_fairness(spark: SparkSession, root: str) -> DataFrame:
@@ -74,9 +83,12 @@ def rate_by_risk_band(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.rate_by_risk_band(Lineage(spark, root).clinical_risk_mart)
 
 
-def shadow_disagreement(spark: SparkSession, root: str) -> DataFrame:
-    w = Lineage(spark, root)
-    return evaluation.shadow_disagreement(w.current_scores, w.soft_vote)
+def shadow_disagreement(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """The shadow mart; the share of rows that disagree is published beside it."""
+    w = Lineage(spark, root, lake)
+    mart = w.store.replace("shadow_disagreement", evaluation.shadow_disagreement(w.current_scores, w.soft_vote))
+    w.store.replace("shadow_summary", mart.agg(F.count("*").alias("rows"), F.avg(F.col("disagree").cast("double")).alias("disagreeing_share")), "json")
+    return mart
 
 
 def rank_by_certified_risk(spark: SparkSession, root: str) -> DataFrame:

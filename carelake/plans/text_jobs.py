@@ -23,8 +23,10 @@ def classify_intents(spark: SparkSession, root: str) -> DataFrame:
     return chat_rules.classify_intents(turns, text.match_patterns(turns, w.table("answer_entries")))
 
 
-def upsert_documents(spark: SparkSession, root: str) -> DataFrame:
-    return text.upsert_documents(Lineage(spark, root).table("knowledge_docs"))
+def upsert_documents(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Merge the landed document versions into the lake's current documents."""
+    w = Lineage(spark, root, lake)
+    return w.store.merge("documents", text.upsert_documents(w.table("knowledge_docs")), text.newest_documents)
 
 
 def keyword_retrieval(spark: SparkSession, root: str) -> DataFrame:
@@ -41,9 +43,18 @@ def feedback_stats(spark: SparkSession, root: str) -> DataFrame:
     return text.feedback_stats(Lineage(spark, root).table("chat_feedback"))
 
 
-def promote_feedback(spark: SparkSession, root: str) -> DataFrame:
-    w = Lineage(spark, root)
-    return text.promote_feedback(w.table("chat_feedback"), w.table("answer_entries"))
+def promote_feedback(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Append well-rated answers to the lake's promoted pack and return those of this run.
+
+    The pack is the record of what was promoted: a rating counts as promoted once an entry names its
+    turn. So one step appends the entries and marks the ratings, and a rerun promotes nothing twice.
+    """
+    w = Lineage(spark, root, lake)
+    feedback, entries = w.table("chat_feedback"), w.table("answer_entries")
+    known = w.store.read("promoted_answers") if w.store.versions("promoted_answers") else None
+    new = w.reuse(text.promote_feedback(*((feedback, entries) if known is None else text.with_promoted(feedback, entries, known))), "promoted")
+    w.store.merge("promoted_answers", new, lambda rows: rows)
+    return new
 
 
 def answer_metric_questions(spark: SparkSession, root: str) -> DataFrame:

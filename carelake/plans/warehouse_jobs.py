@@ -5,25 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import analyses, warehouse
+from carelake.operators import analyses, conform, quality, release, warehouse
 from carelake.plans.lineage import Lineage
+from carelake.session import new_run_id
 
 
-def ingest_raw_encounters(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze encounters from the registered extract of ``root``."""
-    return Lineage(spark, root).bronze.select(
+def ingest_raw_encounters(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Replace the bronze layer by the registered extract of ``root``, with the ingest run's id on every row."""
+    w = Lineage(spark, root, lake)
+    stored = w.store.replace("bronze", w.bronze.withColumn("ingest_run_id", F.lit(new_run_id("ingest"))))
+    return stored.select(
         "encounter_id", "patient_nbr", "race", "gender", "age", "time_in_hospital", "a1cresult",
         "max_glu_serum", "insulin", "readmitted", "source_file")
 
 
-def conform_silver(spark: SparkSession, root: str) -> DataFrame:
-    return Lineage(spark, root).silver.select(
+def conform_silver(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Silver rows; they are stored with all columns if the raw rows pass the quality gate, else only returned."""
+    w = Lineage(spark, root, lake)
+    try:
+        silver = quality.gate_and_promote(w.bronze, w.store, new_run_id("silver"))
+    except quality.QualityGateError:
+        silver = w.silver
+    return silver.select(
         "encounter_id", "patient_nbr", "race", "gender", "age", "payer_code", "medical_specialty", "diag_1",
         "readmitted", "source_file")
 
 
-def upsert_encounters(spark: SparkSession, root: str) -> DataFrame:
-    return Lineage(spark, root).current.select(
+def upsert_encounters(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Merge the landed extracts into the lake's current encounters."""
+    w = Lineage(spark, root, lake)
+    return w.store.merge("current_encounters", w.silver, conform.upsert_encounters).select(
         "encounter_id", "patient_nbr", "time_in_hospital", "readmitted", "source_file")
 
 
@@ -31,9 +42,18 @@ def dim_patient(spark: SparkSession, root: str) -> DataFrame:
     return Lineage(spark, root).dim_patient
 
 
-def star_schema_load(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts of the four warehouse tables as loaded."""
-    return warehouse.star_schema_counts(Lineage(spark, root).warehouse_tables())
+def _database(w: Lineage, name: str | None) -> str:
+    """The named database, else a new one whose tables lie in the lake folder."""
+    if name is None:
+        name = new_run_id("warehouse").replace("-", "_")
+        w.spark.sql(f"CREATE DATABASE {name} LOCATION '{w.store.folder}/{name}'")
+    return name
+
+
+def star_schema_load(spark: SparkSession, root: str, lake: str | None = None, database: str | None = None) -> DataFrame:
+    """Replace the four warehouse tables in the catalog; lists them with their row counts."""
+    w = Lineage(spark, root, lake)
+    return warehouse.star_schema_load(spark, w.warehouse_tables(), _database(w, database))
 
 
 def enrich_admissions(spark: SparkSession, root: str) -> DataFrame:
@@ -45,8 +65,13 @@ def active_medication_counts(spark: SparkSession, root: str) -> DataFrame:
     return Lineage(spark, root).med_counts
 
 
-def mart_readmission(spark: SparkSession, root: str) -> DataFrame:
-    return Lineage(spark, root).mart
+def mart_readmission(spark: SparkSession, root: str, lake: str | None = None, database: str | None = None) -> DataFrame:
+    """Write the readmission mart to the warehouse and publish it as CSV."""
+    w = Lineage(spark, root, lake)
+    table = f"{_database(w, database)}.mart_readmission"
+    w.mart.write.mode("overwrite").format("parquet").saveAsTable(table)
+    w.store.replace("mart_readmission_csv", spark.table(table), "csv")
+    return spark.table(table)
 
 
 def rate_by_specialty(spark: SparkSession, root: str) -> DataFrame:
@@ -102,36 +127,10 @@ def patient_lab_med_join(spark: SparkSession, root: str) -> DataFrame:
     return analyses.patient_lab_med_join(w.fact_admission, w.dim_patient, w.fact_lab, w.fact_medication)
 
 
-def build_warehouse(spark: SparkSession, root: str, lake_root: str, database: str | None = None) -> DataFrame:
-    """The full batch build: bronze, quality gate, silver, star schema and certified mart.
-
-    Writes bronze, the scorecard, silver and the CSV mart under ``lake_root`` and replaces
-    the warehouse tables in the catalog; returns the loaded tables with their row counts.
-    """
-    from carelake.operators import quality
-    from carelake.session import new_run_id
-
-    run_id = new_run_id("ingest")
-    w = Lineage(spark, root)
-    lake = lake_root.rstrip("/")
-    w.bronze.withColumn("ingest_run_id", F.lit(run_id)).write.mode("overwrite").parquet(f"{lake}/bronze")
-    bronze = spark.read.parquet(f"{lake}/bronze").drop("ingest_run_id")
-    quality.gate_and_promote(spark, bronze, run_id, f"{lake}/dq_scorecard", f"{lake}/silver")
-    silver = spark.read.parquet(f"{lake}/silver")
-    tables = {
-        "dim_patient": warehouse.dim_patient(silver),
-        "fact_admission": warehouse.fact_admission(silver),
-        "fact_medication": warehouse.fact_medication(silver),
-        "fact_lab": warehouse.fact_lab(silver),
-    }
-    loaded = warehouse.star_schema_load(spark, tables, database)
-    mart = warehouse.mart_readmission(
-        warehouse.enrich_admissions(tables["fact_admission"]), tables["dim_patient"],
-        warehouse.active_medication_counts(tables["fact_medication"]))
-    warehouse.publish_csv(mart, f"{lake}/marts/mart_readmission")
-    prefix = f"{database}." if database else ""
-    mart.write.mode("overwrite").format("parquet").saveAsTable(prefix + "mart_readmission")
-    return loaded
+def nightly_release(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Build and publish the night's tables from all extracts; returns the account of every row per extract."""
+    w = Lineage(spark, root, lake)
+    return release.nightly_release(w.silver, w.store, new_run_id("nightly"), w.reuse)
 
 
 def adhoc_select(spark: SparkSession, root: str, text: str | None = None) -> DataFrame:
