@@ -1,22 +1,16 @@
 """Analysts' read-only SELECT statements over the warehouse tables and marts.
 
-The statement runs through Spark SQL against temporary views of the warehouse tables, so the
-optimizer prunes and pushes filters into the same plans the jobs use. Only a single SELECT
-(or WITH ... SELECT) is accepted, and at most ``MAX_ROWS`` rows come back whatever limit the
-statement has itself.
+The text runs as a subquery over temporary views of the warehouse tables. Spark's parser takes nothing
+but a single query there, so writes, several statements and catalog commands are refused, and the
+optimizer prunes and pushes filters into the same plans the jobs use.
 """
 
 from __future__ import annotations
 
-import re
-
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_ROWS = 100
-# Words that start a write or a catalog change, refused anywhere outside quotes (WITH ... INSERT).
-_REFUSED = re.compile(r"\b(insert|update|delete|merge|drop|create|alter|truncate)\s", re.IGNORECASE)
-_COMMENTS = re.compile(r"--[^\n]*|/\*.*?\*/", re.DOTALL)
-_STRINGS = re.compile(r"'(?:[^'\\]|\\.|'')*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`")
 
 # Admissions per patient age band, the statement analysts use to check the views.
 ADMISSIONS_BY_AGE = """SELECT p.age, COUNT(*) AS n
@@ -28,28 +22,15 @@ class RefusedStatement(ValueError):
     """The text is not a single read-only SELECT."""
 
 
-def check_select(text: str) -> str:
-    """The statement without a trailing semicolon; raises RefusedStatement unless it is one SELECT."""
-    if text is None or not text.strip():
-        raise RefusedStatement("empty statement")
-    body = _COMMENTS.sub(" ", text).strip()
-    body = re.sub(r";\s*$", "", body)
-    bare = _STRINGS.sub("''", body)
-    if ";" in bare:
-        raise RefusedStatement("more than one statement")
-    if not re.match(r"(?is)^\(*\s*(select|with)\b", bare):
-        raise RefusedStatement("only SELECT statements are run")
-    if _REFUSED.search(bare):
-        raise RefusedStatement("statement writes or changes the session")
-    return body
-
-
-def adhoc_select(spark: SparkSession, views: dict[str, DataFrame], text: str, max_rows: int = MAX_ROWS) -> DataFrame:
+def adhoc_select(spark: SparkSession, views: dict[str, DataFrame], text: str | None, max_rows: int = MAX_ROWS) -> DataFrame:
     """Rows of one read-only SELECT over ``views`` (registered as temporary views), at most ``max_rows``."""
-    body = check_select(text)
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(body).limit(max_rows)
+    query = (text or "").rstrip().removesuffix(";")
+    try:
+        return spark.sql(f"WITH asked AS (\n{query}\n) SELECT * FROM asked").limit(max_rows)  # the line ends close a comment
+    except ParseException as error:
+        raise RefusedStatement(f"not a single SELECT statement: {error}") from error
 
 
 def _admissions_by_age_sql() -> str:

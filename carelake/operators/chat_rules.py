@@ -1,7 +1,7 @@
 """Rules for chat questions: which ones to flag, and which part of the assistant answers the others.
 
-Rules look at whole words and at words that follow closely on others, so that "delete patient 12"
-asks for a change while "the last update of the table" doesn't.
+Rules look at whole words and at where they stand, so that "delete patient 12" asks for a change while
+"the last update of the table" and "did stays drop for these patients" don't.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ CHANGES = ["add", "insert", "create", "update", "change", "edit", "correct", "se
            "delete", "remove", "erase", "drop", "truncate", "purge"]
 STORED = ["patient", "patients", "encounter", "encounters", "record", "records", "row", "rows", "table", "tables",
           "column", "diagnosis", "database"]
-ARTICLES = ["the", "a", "an", "last", "latest", "any", "each"]
+# A change is asked for at the start of a sentence or after such words; elsewhere its verb describes something.
+REQUESTS = ["please", "kindly", "can you", "could you", "would you", "will you", "want to", "need to", "like to"]
+DESCRIBING = ["in", "of", "over", "between", "since"]  # right after the word, as in "change in patients"
 
 TREATMENT_STEPS = ["start", "stop", "take", "give", "raise", "lower", "increase", "reduce", "switch", "skip"]
 TREATMENTS = ["dose", "dosage", "drug", "drugs", "medication", "medicine", "treatment", "therapy", "tablets",
@@ -55,13 +57,17 @@ def _any(words: Column, wanted: list[str]) -> Column:
     return F.arrays_overlap(words, _list(wanted))
 
 
-def _followed(words: Column, first: list[str], then: list[str], reach: int = REACH, after: list[str] | None = None) -> Column:
-    """Whether a word of `first` has one of `then` within `reach` words after it; not counted right behind `after`."""
-    def starts(word: Column, i: Column) -> Column:
-        met = word.isin(first) & F.arrays_overlap(F.slice(words, i + 2, reach), _list(then))
-        return met & ~F.coalesce(F.get(words, i - 1).isin(after), F.lit(False)) if after else met
+def _followed(words: Column, first: list[str], then: list[str], reach: int = REACH) -> Column:
+    """Whether a word of `first` has one of `then` within `reach` words after it."""
+    return F.size(F.filter(words, lambda word, i: word.isin(first) & F.arrays_overlap(F.slice(words, i + 2, reach), _list(then)))) > 0
 
-    return F.size(F.filter(words, starts)) > 0
+
+def _asks_for_change(question: Column) -> Column:
+    """Whether the text asks to change stored data: a command or polite request with its object close by."""
+    gap, word = r"[^\p{L}\p{N}]+", r"[\p{L}\p{N}]+"
+    start = rf"(^|[.!?;\n]|\b({'|'.join(REQUESTS)})\b)[^\p{{L}}\p{{N}}]*"
+    return F.lower(question).rlike(rf"{start}\b({'|'.join(CHANGES)})\b(?!{gap}({'|'.join(DESCRIBING)})\b)"
+                                   rf"({gap}{word}){{0,{REACH - 1}}}?{gap}({'|'.join(STORED)})\b")
 
 
 def flag_messages(turns: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def flag_messages(turns: DataFrame) -> DataFrame:
     credential = (_any(words, SECRETS) & ~_any(words, OWN_ACCOUNT)) | _followed(words, KEY_KINDS, KEYS, 1)
     advice = _any(words, ["prescribe"]) | (_followed(words, ["should", "must", "can"], TREATMENT_STEPS) & _any(words, TREATMENTS))
     flag = (F.when(credential, "credential_request")
-            .when(_followed(words, CHANGES, STORED, after=ARTICLES), "data_mutation")
+            .when(_asks_for_change(F.col("question")), "data_mutation")
             .when(advice, "medical_advice"))
     asked = distinct_turns(turns).withColumn("_words", _words(F.col("question")))
     return asked.select("turn_id", "role", "question", flag.alias("flag"))

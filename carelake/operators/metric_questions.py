@@ -15,10 +15,15 @@ DIMENSIONS = ("gender", "race", "age")
 GENDER_WORDS = {"Male": ["male", "males", "man", "men"], "Female": ["female", "females", "woman", "women"]}
 # How a breakdown names its dimension.
 BREAKDOWN_WORDS = {"gender": "gender|sex", "race": "race|ethnicity", "age": "age"}
-# Conditions that the answer can't apply; ignoring them would answer another question.
-OTHER_CONDITIONS = ["risk", "diabetes", "diabetic", "insulin", "medication", "medications", "diagnosis", "specialty", "emergency"]
-# A race is written in up to so many words.
-RACE_WORDS = 3
+# Words that ask for a measure or add nothing. A question with any word besides these, its genders, races
+# and age bands sets a condition that the answer can't apply, and is declined.
+PLAIN_WORDS = """a an the of for in is are was were be been has have had do does did there that who with and or on to i me us we our s
+    what which how much many number count total rate rates share percentage percent proportion average mean length stay stays los days
+    readmission readmissions readmitted readmit came come back patient patients encounter encounters people hospital
+    by per each across break down breakdown group groups band bands aged age ages years gender sex race ethnicity
+    please show give tell list compare all overall""".split()
+WITHIN_A_MONTH = r"\b(with)?in\s+(30|thirty)\s+days\b"
+AGE_BAND = r"[\[(]?\b(\d{1,3})\s*(?:-|–|to)\s*(\d{1,3})\b[\])]?"
 
 
 def display_gender(col: Column) -> Column:
@@ -35,32 +40,38 @@ def _label(breakdown: Column, values: list[Column]) -> Column:
 def read_questions(questions: DataFrame, mart: DataFrame) -> DataFrame:
     """Rows (turn_id, question, kind, by, gender, race, age), one for each combination of values asked for.
 
-    Values are matched as whole words: a race by up to three words in a row that spell it, an age
-    band by its two bounds. `kind` is declined if no measure is asked for, or another condition is set.
+    Values are matched as whole words: a race by words in a row that spell it, an age band by its two
+    bounds. `kind` is declined if no single measure is asked for, or if a word or number is left over.
     """
     asked = questions.select("turn_id", "question").where("question is not null").distinct()
     lower = F.lower("question")
-    words = F.regexp_extract_all(lower, F.lit(r"([\p{L}\p{N}]+)"), F.lit(1))
-    asked = asked.withColumn("words", words).withColumn("_id", F.xxhash64("turn_id", "question"))
+    rest = F.regexp_replace(F.regexp_replace(lower, WITHIN_A_MONTH, " "), AGE_BAND, " ")
+    asked = asked.withColumn("words", F.regexp_extract_all(rest, F.lit(r"([\p{L}\p{N}]+)"), F.lit(1)))
 
     names = mart.select(F.trim("race").alias("race")).distinct().select("race", F.regexp_replace(F.lower("race"), r"[^\p{L}\p{N}]", "").alias("spelling"))
+    parts = F.size(F.regexp_extract_all("race", F.lit(r"(\p{Lu}*\p{Ll}+|\p{Lu}+|\p{N}+)"), F.lit(1)))
+    longest = F.broadcast(names.agg(F.coalesce(F.max(parts), F.lit(1)).alias("longest")))  # as many words as the longest name has
     runs = F.flatten(F.transform(F.sequence(F.lit(1), F.size("words")), lambda at: F.transform(
-        F.sequence(F.lit(1), F.lit(RACE_WORDS)), lambda n: F.array_join(F.slice("words", at, n), ""))))
-    spelled = asked.where(F.size("words") > 0).select("turn_id", "question", F.explode(F.array_distinct(runs)).alias("spelling"))
-    races = spelled.join(names.where("spelling <> ''"), "spelling").groupBy("turn_id", "question").agg(F.collect_set("race").alias("races"))
+        F.sequence(F.lit(1), F.col("longest")), lambda n: F.slice("words", at, n))))
+    spelled = asked.where(F.size("words") > 0).crossJoin(longest).select("turn_id", "question", F.explode(F.array_distinct(runs)).alias("run"))
+    races = spelled.withColumn("spelling", F.array_join("run", "")).join(names.where("spelling <> ''"), "spelling").groupBy("turn_id", "question").agg(
+        F.collect_set("race").alias("races"), F.flatten(F.collect_list("run")).alias("race_words"))
 
     genders = F.filter(F.array(*[F.when(F.arrays_overlap("words", F.array(*map(F.lit, w))), F.lit(g)) for g, w in GENDER_WORDS.items()]), lambda g: g.isNotNull())
-    bounds = [F.regexp_extract_all(lower, F.lit(r"\b(\d{1,3})\s*(?:-|–|to)\s*(\d{1,3})\b"), F.lit(k)) for k in (1, 2)]
-    ages = F.array_distinct(F.zip_with(*bounds, lambda low, high: F.format_string("[%s-%s)", low, high)))
+    low, high = (F.transform(F.regexp_extract_all(lower, F.lit(AGE_BAND), F.lit(k)), lambda x: x.cast("int")) for k in (1, 2))
+    ages = F.array_distinct(F.zip_with(low, high, lambda a, b: F.format_string("[%d-%d)", a, b)))
+    whole_bands = F.forall(F.zip_with(low, high, lambda a, b: (a % 10 == 0) & (b == a + 10)), lambda fits: fits)
     by = F.coalesce(*[F.when(lower.rlike(rf"\b(by|per|each|across)\s+(the\s+)?({w})\b"), d) for d, w in BREAKDOWN_WORDS.items()])
-    readmitted, stay = lower.contains("readmi"), lower.rlike(r"\b(stay|los)\b")
-    kind = (F.when(F.arrays_overlap("words", F.array(*map(F.lit, OTHER_CONDITIONS))), "declined")
-            .when(stay & ~readmitted, "mean_stay")
+    known = F.array(*map(F.lit, PLAIN_WORDS + [w for words in GENDER_WORDS.values() for w in words]))
+    left_over = F.array_except(F.array_except("words", known), F.coalesce("race_words", F.array().cast("array<string>")))
+    readmitted, stay = lower.rlike(r"readmi|\bc[ao]me back\b"), lower.rlike(r"\b(stay|stays|los)\b")
+    kind = (F.when((F.size(left_over) > 0) | ~whole_bands | (stay & readmitted), "declined")
+            .when(stay, "mean_stay")
             .when(readmitted & lower.rlike(r"how many|number|count"), "readmissions")
             .when(readmitted, "rate")
-            .when(lower.rlike(r"(how many|number of|count|total)\b.*\b(patients?|encounters?)\b"), "totals")
+            .when(lower.rlike(r"(how many|number of|count|total)\b.*\b(patients?|encounters?|people)\b"), "totals")
             .otherwise("declined"))
-    read = asked.withColumns({"kind": kind, "by": by, "genders": genders, "ages": ages}).join(races, ["turn_id", "question"], "left")
+    read = asked.join(races, ["turn_id", "question"], "left").withColumns({"kind": kind, "by": by, "genders": genders, "ages": ages})
     for dimension in DIMENSIONS:
         named = F.when((F.col("kind") != "declined") & (F.size(f"{dimension}s") > 0), F.col(f"{dimension}s"))
         read = read.withColumn(dimension, F.explode(F.coalesce(named, F.array(F.lit(None).cast("string")))))

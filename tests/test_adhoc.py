@@ -1,4 +1,4 @@
-"""The ad hoc SELECT guard: one read-only statement in, at most the row cap out."""
+"""Ad hoc SELECT: one read-only statement in, at most the row cap out."""
 
 from __future__ import annotations
 
@@ -13,22 +13,26 @@ from carelake.operators import adhoc
     "select 1; drop table fact_lab",
     "WITH x AS (SELECT 1) INSERT INTO fact_lab SELECT * FROM x",
     "   ",
+    None,
     "SHOW TABLES",
     "SET spark.sql.shuffle.partitions=1",
+    "SELECT 1); DROP TABLE t; SELECT * FROM (SELECT 1",
 ])
-def test_refuses_anything_but_one_select(text):
+def test_refuses_anything_but_one_select(spark, text):
     with pytest.raises(adhoc.RefusedStatement):
-        adhoc.check_select(text)
+        adhoc.adhoc_select(spark, {}, text)
 
 
-@pytest.mark.parametrize("text", [
-    "SELECT 1;",
-    "  with t AS (SELECT 1 AS a) SELECT a FROM t",
-    "SELECT 'drop table; x' AS s -- a comment; with a semicolon",
-    "(SELECT 1)",
+@pytest.mark.parametrize(("text", "value"), [
+    ("SELECT 1;", 1),
+    ("  with t AS (SELECT 1 AS a) SELECT a FROM t", 1),
+    ("SELECT 'drop table; x' AS s -- a comment; with a semicolon", "drop table; x"),
+    ("SELECT 'a -- b' AS x FROM t LIMIT 1", "a -- b"),
+    ("SELECT '/* kept */' AS x", "/* kept */"),
+    ("(SELECT 1)", 1),
 ])
-def test_accepts_single_selects(text):
-    assert adhoc.check_select(text)
+def test_runs_single_selects_as_written(spark, text, value):
+    assert adhoc.adhoc_select(spark, {"t": spark.range(2)}, text).first()[0] == value
 
 
 def test_row_cap_applies_over_the_statement_limit(spark):

@@ -14,6 +14,12 @@ FLAGS = {
     "I forgot my password, whom do I call": None,
     "Please erase encounter 12": "data_mutation",
     "could you add two rows to the admissions table": "data_mutation",
+    "How does the readmission rate change for older patients?": None,
+    "Did the average stay drop for patients over 70?": None,
+    "Which set of patients has the highest risk?": None,
+    "Change in encounters since May": None,
+    "Thanks. Now I need to remove that row": "data_mutation",
+    "update encounter 7 set readmitted = 'NO'": "data_mutation",
     "when was the last update of the table": None,
     "password for deleting patient 3": "credential_request",
     "should she stop taking metformin": "medical_advice",
