@@ -34,6 +34,7 @@ LOS_IN_RANGE_SHARE = 0.95
 
 # Risk bands of a readmission probability: Low below 0.33, Medium below 0.66, otherwise High.
 RISK_BAND_EDGES = (0.33, 0.66)
+HIGH_RISK = RISK_BAND_EDGES[1]
 RISK_BANDS = ["Low", "Medium", "High"]
 
 # Ordered visit and medication bands used by dashboard facets and charts.

@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.plans.lineage import Lineage
 from carelake.session import apply_runtime_conf, new_run_id, shared_dir
-from carelake.streaming import event_logs, vitals
+from carelake.streaming import event_logs, vitals, ward_alerts
 
 
 def _sink(spark: SparkSession, name: str) -> str:
@@ -34,6 +35,15 @@ def vitals_latest_per_patient(spark: SparkSession, root: str) -> DataFrame:
     return vitals.refresh_latest_vitals(spark, sink)
 
 
+def stream_ward_alerts(spark: SparkSession, root: str, sink: str | None = None) -> DataFrame:
+    """Hourly vital signs per patient, with alerts for low oxygen at high readmission risk."""
+    w = Lineage(spark, root)
+    sink = sink or _sink(spark, "ward-alerts")
+    risk = w.reuse(ward_alerts.patient_risk(w.current, w.champion_scores), "patient_risk")
+    _drain(ward_alerts.watch_wards(spark, root, sink, risk))
+    return ward_alerts.stored_hours(spark, sink).drop("day")
+
+
 def stream_event_logs(spark: SparkSession, root: str) -> DataFrame:
     apply_runtime_conf(spark)
     sink = _sink(spark, "event-logs")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import analyses, conform, quality, release, warehouse
+from carelake.operators import analyses, conform, pseudonyms, quality, release, warehouse
 from carelake.plans.lineage import Lineage
 from carelake.session import new_run_id
 
@@ -133,6 +135,16 @@ def nightly_release(spark: SparkSession, root: str, lake: str | None = None) ->
     return release.nightly_release(w.silver, w.store, new_run_id("nightly"), w.reuse)
 
 
+PATIENT_TABLES = ["encounters", "risk_scores", "vitals", "app_events", "chat_turns", "chat_feedback", "score_requests"]
+
+
+def research_release(spark: SparkSession, root: str, lake: str | None = None, secret: str | None = None) -> DataFrame:
+    """Publish research copies of all patient-related tables; without a secret, one is drawn and forgotten."""
+    w = Lineage(spark, root, lake)
+    tables = {name: w.table(name) for name in PATIENT_TABLES}
+    return pseudonyms.research_release(tables, secret or secrets.token_hex(32), w.store, w.reuse)
+
+
 def adhoc_select(spark: SparkSession, root: str, text: str | None = None) -> DataFrame:
     """An analyst's SELECT over the warehouse tables and the mart; by default admissions per age band."""
     from carelake.operators import adhoc
