@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carelake.constants import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from carelake.constants import CATEGORICAL_FEATURES, CHAMPION_MODEL, NUMERIC_FEATURES, PRIMARY_HORIZON
 from carelake.models import features
-from carelake.operators import blend, lookup, quality, reports, similarity, stats
+from carelake.operators import blend, lookup, monitoring, quality, reports, similarity, stats, study
 from carelake.plans.lineage import Lineage
 from carelake.session import new_run_id
 
@@ -161,3 +162,31 @@ def similar_cohort_approx(spark: SparkSession, root: str) -> DataFrame:
     w = Lineage(spark, root)
     index = w.reuse(similarity.encounter_vector_index(w.current_gold), "vector_index")
     return similarity.similar_cohort_all(index)
+
+
+def eligible_cohort(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """The study cohort as a mart; the encounters that each discharge code leaves out are stored beside it."""
+    w = Lineage(spark, root, lake)
+    cohort, left_out = study.split_eligible(w.current, w.table("code_lookup"))
+    w.store.replace("left_out_encounters", left_out)
+    return w.store.replace("eligible_cohort", cohort)
+
+
+def care_patterns(spark: SparkSession, root: str) -> DataFrame:
+    w = Lineage(spark, root)
+    return study.care_patterns(w.reuse(w.current, "current_encounters"))
+
+
+def serving_drift(spark: SparkSession, root: str) -> DataFrame:
+    w = Lineage(spark, root)
+    return monitoring.serving_drift(w.table("score_requests"), w.reuse(w.current, "current_encounters"))
+
+
+def live_model_monitor(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Logged predictions against outcomes by month, published as a mart with its notifications."""
+    w = Lineage(spark, root, lake)
+    champion = w.scorecard.where((F.col("model") == CHAMPION_MODEL) & (F.col("horizon") == PRIMARY_HORIZON)).first()
+    threshold, recall = (champion["threshold"], champion["recall"]) if champion else (None, None)
+    monitor = w.store.replace("live_model_monitor", monitoring.live_model_monitor(w.table("app_events"), w.current, threshold, recall))
+    w.store.replace("monitor_notifications", monitoring.monitor_notifications(monitor))
+    return monitor

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.operators import answer_gaps as gaps
 from carelake.operators import chat_rules, text
 from carelake.plans.lineage import Lineage
 
@@ -39,6 +40,13 @@ def vector_retrieval(spark: SparkSession, root: str) -> DataFrame:
     return text.vector_retrieval(w.table("chat_turns"), text.upsert_documents(w.table("knowledge_docs")))
 
 
+def answer_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Recurring questions that the assistant fails to answer well, for curators."""
+    w = Lineage(spark, root)
+    turns = w.table("chat_turns")
+    return gaps.answer_gaps(turns, w.table("chat_feedback"), text.match_patterns(turns, w.table("answer_entries")))
+
+
 def feedback_stats(spark: SparkSession, root: str) -> DataFrame:
     return text.feedback_stats(Lineage(spark, root).table("chat_feedback"))
 
