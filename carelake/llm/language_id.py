@@ -18,7 +18,7 @@ SLOT_BITS = 16
 SAMPLE_PER_LANGUAGE = 3_000
 UNDETERMINED = "und"
 AMBIGUOUS_BELOW = 0.6
-BLOCK_CHARS = 1 << 18
+BLOCK_CHARS = 1 << 16
 
 
 @dataclass
@@ -77,7 +77,7 @@ def ngram_slots(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     pair = (x[:-1] * np.uint32(0x9E3779B1)) ^ x[1:]
     triple = (pair[:-1] * np.uint32(0x85EBCA6B)) ^ x[2:]
     slots = np.concatenate([pair * np.uint32(0xC2B2AE35), triple * np.uint32(0x27D4EB2F)]) >> np.uint32(32 - SLOT_BITS)
-    owners = np.concatenate([owner[:-1], owner[1:-1]])
+    owners = np.concatenate([np.where(x[:-1] != 0, owner[:-1], owner[1:]), owner[1:-1]])  # whose letter it has
     inside = np.concatenate([(x[:-1] != 0) | (x[1:] != 0), x[1:-1] != 0])
     return slots[inside], owners[inside]
 
@@ -120,19 +120,21 @@ def bit_scores(texts: list[str], weights: np.ndarray) -> tuple[np.ndarray, np.nd
 def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit one binary n-gram classifier per codeword bit from rows (text, lang).
 
-    Languages are all non-null values of `lang`. Of each language about `sample_per_language` rows,
-    chosen by a hash of the text, are read: this bounds the fit, not what can be classified. A bit's
+    Languages are all non-null values of `lang`. Of each language about `sample_per_language` different
+    texts, chosen by a hash, are read once each, however many copies they have: this bounds the fit, not
+    what can be classified. A bit's
     classifier weighs n-grams by the log odds between the languages on its two sides; how often it is
     right for each language becomes its trust in decoding.
     """
     share_code(labelled.sparkSession)
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
+    texts = labelled.select("lang", F.xxhash64("text").alias("text")).distinct()
+    sizes = {r[0]: r[1] for r in texts.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((1 << SLOT_BITS, 0), "f4"), np.zeros((0, 0)))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample_per_language / sizes[k]))])
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
     index = {k: i for i, k in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
