@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder of the landed tables) and returns what goes on; its output is
 written as Parquet and read again as the next one's input. Documents keep their columns until the last
-stage, which returns the place of every piece of every document in the training sequences.
+stage, which returns the place of every piece of every document in the training sequences. Other columns
+of the documents stay as they are, whatever their names. Empty tables pass through as such.
 """
 
 from __future__ import annotations
@@ -15,6 +16,19 @@ from carelake.llm.queries import documents, tokenizer_file
 from carelake.llm.storage import write_table
 
 
+# Columns that the operators add; documents' own columns of these names step aside meanwhile.
+ADDED = ["lang_pred", "score", "ambiguous", "class_id", "kept", "secrets"]
+
+
+def _aside(docs: DataFrame) -> DataFrame:
+    return docs.withColumnsRenamed({c: f"_own_{c}" for c in ADDED})
+
+
+def _as_documents(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of `docs` from what an operator made of `_aside(docs)`."""
+    return found.select(*[F.col(f"_own_{c}" if c in ADDED else c).alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a letter and those about as near to two languages; name missing languages.
 
@@ -23,22 +37,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     model = language_id.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    named = language_id.identify(docs, model)
+    named = language_id.identify(_aside(docs), model)
     kept = named.where((F.col("lang_pred") != language_id.UNDETERMINED) & ~F.col("ambiguous"))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return _as_documents(kept.withColumn("lang", F.coalesce("lang", "lang_pred")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
-    return near_duplicates.group_near_duplicates(docs).where("kept").select(*docs.columns)
+    """Keep one document of each class of near duplicates; null and wordless texts are kept."""
+    return _as_documents(near_duplicates.group_near_duplicates(_aside(docs)).where("kept"), docs)
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace secrets by a mask, except examples that many sources copy; no document is dropped."""
-    found = secret_scan.scan_secrets(docs, "source", "source")
+    found = secret_scan.scan_secrets(_aside(docs), "source", "source")
     live = F.filter("secrets", lambda s: ~s["example"])
     masked = found.withColumn("text", secret_scan.mask_secrets(F.col("text"), live))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return _as_documents(masked.withColumn("n_chars", F.length("text").cast("long")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
