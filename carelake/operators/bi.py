@@ -63,7 +63,8 @@ def _key(*parts) -> Column:
 
 def bi_master_table(encounters: DataFrame, kpi: DataFrame, scorecard: DataFrame, roc: DataFrame,
                     calibration: DataFrame, histogram: DataFrame, bands: DataFrame, charts: DataFrame,
-                    checks: DataFrame, primary_horizon: str = "30d") -> DataFrame:
+                    checks: DataFrame, drivers: DataFrame, shadow: DataFrame, series: DataFrame,
+                    primary_horizon: str = "30d") -> DataFrame:
     """Stack every BI export into one long table tagged by record_type.
 
     Each record carries ``row_key``, ``page_filter`` (the report page that shows it) and
@@ -74,10 +75,15 @@ def bi_master_table(encounters: DataFrame, kpi: DataFrame, scorecard: DataFrame,
     Encounter rows repeat the one-row KPI snapshot (a broadcast of one row) so a page can show
     headline figures next to any encounter slice. The union is narrow: no shuffle beyond those of
     the inputs, and the encounter rows keep their own partitioning.
+
+    ``charts`` holds seven chart families; score buckets, risk bands, the features that drive the
+    champion's score (``drivers``) and the share of encounters on which the shadow model disagrees make
+    eleven. ``series`` is the thinned run of actual against predicted readmission rates.
     """
     kpi_cols = [F.col(c).alias(f"kpi_{c}") for c in kpi.columns]
     enc = encounters.crossJoin(F.broadcast(kpi.select(*kpi_cols)))
     eid = F.col("encounter_id")
+    disagreement = shadow.agg(F.avg(F.col("disagree").cast("double")).alias("rate"), F.count("*").alias("count"))
     parts = [
         _tag(enc, "ENCOUNTER", _key("ENC", eid), "Encounters", eid),
         _tag(kpi, "KPI", F.lit("KPI"), "Overview", F.lit(1)),
@@ -91,6 +97,9 @@ def bi_master_table(encounters: DataFrame, kpi: DataFrame, scorecard: DataFrame,
              _key(F.col("_family"), F.coalesce(F.col("category"), F.lit("null"))), "Cohorts", F.col("sort_order"))
         .drop("_family"),
         _tag(checks, "QUALITY", _key("DQ", F.col("check")), "Quality", F.lit(None)),
+        _tag(drivers, "FEATURE", _key("FEATURE", F.col("category")), "Models", F.col("sort_order")),
+        _tag(disagreement, "SHADOW", F.lit("SHADOW"), "Risk", F.lit(1)),
+        _tag(series, "ACTUAL_VS_PREDICTED", _key("SERIES", F.col("idx")), "Models", F.col("idx")),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -76,9 +76,9 @@ WHERE lower(trim(horizon)) = '30d'
 """
 
 
-def score_drivers(scores: DataFrame, gold: DataFrame, model: str = CHAMPION_MODEL, horizon: str = PRIMARY_HORIZON,
-                  top_n: int = 5) -> list[str]:
-    """The champion's most influential features: largest absolute correlation with its score.
+def driver_strengths(scores: DataFrame, gold: DataFrame, model: str = CHAMPION_MODEL,
+                     horizon: str = PRIMARY_HORIZON) -> dict[str, float]:
+    """Absolute correlation of each numeric feature with the champion's score, strongest first.
 
     One aggregate over the scored rows; only the per-feature correlations reach the driver.
     """
@@ -88,7 +88,7 @@ def score_drivers(scores: DataFrame, gold: DataFrame, model: str = CHAMPION_MODE
     row = joined.agg(*aggs).first()
     values = {f: (abs(row[f]) if row is not None and row[f] is not None and row[f] == row[f] else 0.0)
               for f in NUMERIC_FEATURES}
-    return sorted(values, key=lambda f: (-values[f], f))[:top_n]
+    return dict(sorted(values.items(), key=lambda item: (-item[1], item[0])))
 
 
 def clinical_risk_mart(labelled: DataFrame, thresholds: DataFrame, current: DataFrame,

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.constants import ACTIVE_DRUG_STATUSES, DRUG_COLUMNS
-from carelake.functions.columns import parse_decimal, readmit_30d, strip
+from carelake.functions.columns import parse_decimal, readmit_30d, strip, visit_band
 
 DIAGNOSES = ["diag_1", "diag_2", "diag_3"]
 # Disease groups by ICD-9 code: from the first number to below the second.
@@ -23,10 +23,11 @@ def disease_group(diagnosis: str) -> Column:
     return F.when(F.col(diagnosis).isNotNull(), found)
 
 
-def split_eligible(current: DataFrame, code_lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_eligible(current: DataFrame, code_lookup: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(cohort, left_out): current encounters, and how many deaths and hospice discharges each code leaves out.
 
     A code is excluded when any of its descriptions names a death or hospice; the codes are a short list.
+    ``keep`` names further columns of the encounters that the cohort carries.
     """
     ended = code_lookup.where((F.col("code_type") == "discharge_disposition_id") & F.lower("description").rlike(ENDED_CARE))
     codes = F.broadcast(ended.select(F.col("code").alias("discharge_disposition_id")).distinct())
@@ -34,7 +35,29 @@ def split_eligible(current: DataFrame, code_lookup: DataFrame) -> tuple[DataFram
     groups = F.array_sort(F.array_distinct(F.array_compact(F.array(*map(disease_group, DIAGNOSES)))))
     left_out = current.join(codes, "discharge_disposition_id").groupBy("discharge_disposition_id").agg(F.count("*").alias("encounters"))
     return cohort.select("encounter_id", "patient_nbr", disease_group("diag_1").alias("primary_group"), groups.alias("disease_groups"),
-                         readmit_30d().cast("int").alias("readmit_30d")), left_out
+                         readmit_30d().cast("int").alias("readmit_30d"), *keep), left_out
+
+
+VISIT_COUNTS = ("number_outpatient", "number_emergency", "number_inpatient")
+
+
+def excess_readmissions(current: DataFrame, code_lookup: DataFrame) -> DataFrame:
+    """Observed 30-day readmissions per specialty against those its mix of patients leads to expect.
+
+    An encounter is expected to be readmitted as often as all comparable ones: those of its age band, main
+    disease group and visit band. The encounters are first counted by specialty and these three, which
+    leaves few rows, so a large specialty or a common kind of patient is no hot key.
+    """
+    cohort, _ = split_eligible(current, code_lookup, ("medical_specialty", "age", *VISIT_COUNTS))
+    specialty, visits = F.lower(strip("medical_specialty")), sum(F.coalesce(F.col(c), F.lit(0)) for c in VISIT_COUNTS)
+    counts = cohort.groupBy(
+        F.when(specialty != "", specialty).alias("specialty"), strip("age").alias("age"), "primary_group",
+        visit_band(visits).alias("visits")).agg(F.count("*").alias("n"), F.sum("readmit_30d").alias("readmitted"))
+    comparable = Window.partitionBy("age", "primary_group", "visits")
+    rate = F.sum("readmitted").over(comparable) / F.sum("n").over(comparable)
+    return (counts.withColumn("expected", F.col("n") * rate).groupBy("specialty")
+            .agg(F.sum("n").alias("encounters"), F.sum("readmitted").alias("observed"), F.sum("expected").alias("expected"))
+            .withColumn("excess_ratio", F.try_divide(F.col("observed").cast("double"), "expected")))
 
 
 def care_patterns(current: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:

@@ -172,6 +172,12 @@ def eligible_cohort(spark: SparkSession, root: str, lake: str | None = None) ->
     return w.store.replace("eligible_cohort", cohort)
 
 
+def excess_readmissions(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Specialties with their observed and expected readmissions, published as a mart."""
+    w = Lineage(spark, root, lake)
+    return w.store.replace("excess_readmissions", study.excess_readmissions(w.current, w.table("code_lookup")))
+
+
 def care_patterns(spark: SparkSession, root: str) -> DataFrame:
     w = Lineage(spark, root)
     return study.care_patterns(w.reuse(w.current, "current_encounters"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import analyses, bi, cohorts, evaluation, governance, quality
+from carelake.operators import analyses, bi, cohorts, evaluation, governance, quality, ranks
 from carelake.plans.lineage import Lineage
 from carelake.session import new_run_id
 
@@ -89,16 +89,19 @@ def encounter_risk_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bi_master_table(spark: SparkSession, root: str) -> DataFrame:
-    """Every BI export stacked into one tagged table (encounters, models, curves, checks, charts)."""
+    """Every BI export stacked into one tagged table; tables that several exports read are written once."""
     w = Lineage(spark, root)
-    shadow = evaluation.shadow_disagreement(w.current_scores, w.soft_vote)
-    encounters = bi.encounter_risk_enrichment(w.mart, w.clinical_risk_mart, shadow, keep=bi.ENCOUNTER_COLUMNS)
+    mart, risk = w.reuse(w.mart, "mart"), w.reuse(w.clinical_risk_mart, "clinical_risk_mart")
+    shadow = w.reuse(evaluation.shadow_disagreement(w.current_scores, w.soft_vote), "shadow")
+    encounters = bi.encounter_risk_enrichment(mart, risk, shadow, keep=bi.ENCOUNTER_COLUMNS)
     checks = quality.dq_scorecard(w.bronze, new_run_id("bi")).drop("run_id")
+    drivers = spark.createDataFrame(
+        [(name, strength, i) for i, (name, strength) in enumerate(w.driver_strengths.items(), 1)],
+        "category string, strength double, sort_order int")
     return bi.bi_master_table(
-        encounters, bi.kpi_snapshot(w.mart, w.clinical_risk_mart, w.champion_choice), w.scorecard,
-        evaluation.roc_auc(w.labelled), evaluation.calibration_curve(w.clinical_risk_mart),
-        evaluation.score_histogram(w.clinical_risk_mart), evaluation.rate_by_risk_band(w.clinical_risk_mart),
-        cohorts.chart_aggregates(w.mart), checks)
+        encounters, bi.kpi_snapshot(mart, risk, w.champion_choice), w.scorecard, evaluation.roc_auc(w.labelled),
+        evaluation.calibration_curve(risk), evaluation.score_histogram(risk), evaluation.rate_by_risk_band(risk),
+        cohorts.chart_aggregates(mart), checks, drivers, shadow, ranks.thin_series(ranks.actual_vs_predicted(risk)))
 
 
 def kpi_snapshot(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:

@@ -152,9 +152,14 @@ class Lineage:
         return features.gold_features(self.current)
 
     @cached_property
-    def top_factors(self) -> list[str]:
+    def driver_strengths(self) -> dict[str, float]:
         from carelake.operators import scores
-        return scores.score_drivers(self.current_scores, self.current_gold)
+        return scores.driver_strengths(self.current_scores, self.current_gold)
+
+    @cached_property
+    def top_factors(self) -> list[str]:
+        """The champion's five most influential features."""
+        return list(self.driver_strengths)[:5]
 
     @cached_property
     def clinical_risk_mart(self) -> DataFrame:

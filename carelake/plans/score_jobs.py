@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.models import calibration
 from carelake.operators import evaluation, ranks, scores
 from carelake.plans.lineage import Lineage
+from carelake.session import new_run_id
 
 
 def current_scores(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
@@ -75,6 +77,17 @@ def calibration_curve(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.calibration_curve(Lineage(spark, root).clinical_risk_mart)
 
 
+def calibrated_risk(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Test scores as readmission probabilities; the calibrations and their test error are stored in the lake."""
+    w = Lineage(spark, root, lake)
+    fits = calibration.fit_calibrations(w.labelled.where("split = 'validation'"))
+    calibration.save_calibrations(fits, f"{w.store.folder}/calibrations/{new_run_id('calibration')}")
+    test = w.current_scores.where("split = 'test' AND y_prob IS NOT NULL")
+    calibrated = w.store.replace("calibrated_risk", calibration.calibrate(test, fits))
+    w.store.replace("calibration_report", calibration.brier_report(calibrated), "json")
+    return calibrated.select("encounter_id", "model", "horizon", "y_prob", "calibrated_prob")
+
+
 def score_histogram(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.score_histogram(Lineage(spark, root).clinical_risk_mart)
 

@@ -7,7 +7,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import analyses, conform, pseudonyms, quality, release, warehouse
+from carelake.operators import analyses, conform, history, pseudonyms, quality, release, warehouse
 from carelake.plans.lineage import Lineage
 from carelake.session import new_run_id
 
@@ -40,6 +40,17 @@ def upsert_encounters(spark: SparkSession, root: str, lake: str | None = None) -
         "encounter_id", "patient_nbr", "time_in_hospital", "readmitted", "source_file")
 
 
+def encounter_history(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Add the landed extracts to the lake's history of encounters, which keeps every version with all columns.
+
+    The rows of each extract are stored too: an extract that arrives late may part two equal versions.
+    """
+    w = Lineage(spark, root, lake)
+    rows = w.store.merge("encounter_extracts", w.silver, history.one_row_per_extract)
+    versions = w.store.replace("encounter_history", history.encounter_history(rows), if_changed=True)
+    return versions.select("encounter_id", *history.VERSION_COLUMNS, "readmitted", "time_in_hospital")
+
+
 def dim_patient(spark: SparkSession, root: str) -> DataFrame:
     return Lineage(spark, root).dim_patient
 
