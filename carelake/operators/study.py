@@ -39,27 +39,58 @@ def split_eligible(current: DataFrame, code_lookup: DataFrame, keep: tuple[str,
 
 
 VISIT_COUNTS = ("number_outpatient", "number_emergency", "number_inpatient")
+COMPARABLE = ["age", "primary_group", "visits"]
+
+
+def _with_comparable(current: DataFrame, code_lookup: DataFrame, keep: list[str]) -> DataFrame:
+    """The cohort with what comparable encounters agree in: age band, main disease group and visit band."""
+    cohort, _ = split_eligible(current, code_lookup, ("age", *VISIT_COUNTS, *keep))
+    visits = sum(F.coalesce(F.col(c), F.lit(0)) for c in VISIT_COUNTS)
+    return cohort.select(strip("age").alias("age"), "primary_group", visit_band(visits).alias("visits"), "readmit_30d", *keep)
 
 
 def excess_readmissions(current: DataFrame, code_lookup: DataFrame) -> DataFrame:
     """Observed 30-day readmissions per specialty against those its mix of patients leads to expect.
 
-    An encounter is expected to be readmitted as often as all comparable ones: those of its age band, main
-    disease group and visit band. The encounters are first counted by specialty and these three, which
-    leaves few rows, so a large specialty or a common kind of patient is no hot key.
+    An encounter is expected to be readmitted as often as all comparable ones. The encounters are first
+    counted by specialty and kind of patient, which leaves few rows, so neither is a hot key.
     """
-    cohort, _ = split_eligible(current, code_lookup, ("medical_specialty", "age", *VISIT_COUNTS))
-    specialty, visits = F.lower(strip("medical_specialty")), sum(F.coalesce(F.col(c), F.lit(0)) for c in VISIT_COUNTS)
-    counts = cohort.groupBy(
-        F.when(specialty != "", specialty).alias("specialty"), strip("age").alias("age"), "primary_group",
-        visit_band(visits).alias("visits")).agg(F.count("*").alias("n"), F.sum("readmit_30d").alias("readmitted"))
-    comparable = Window.partitionBy("age", "primary_group", "visits")
+    specialty = F.lower(strip("medical_specialty"))
+    counts = _with_comparable(current, code_lookup, ["medical_specialty"]).groupBy(
+        F.when(specialty != "", specialty).alias("specialty"), *COMPARABLE).agg(F.count("*").alias("n"), F.sum("readmit_30d").alias("readmitted"))
+    comparable = Window.partitionBy(*COMPARABLE)
     rate = F.sum("readmitted").over(comparable) / F.sum("n").over(comparable)
     return (counts.withColumn("expected", F.col("n") * rate).groupBy("specialty")
             .agg(F.sum("n").alias("encounters"), F.sum("readmitted").alias("observed"), F.sum("expected").alias("expected"))
             .withColumn("excess_ratio", F.try_divide(F.col("observed").cast("double"), "expected")))
 
 
+def dose_change_effects(current: DataFrame, code_lookup: DataFrame) -> DataFrame:
+    """Readmissions after a raised or lowered dose against those at a steady one, among comparable encounters.
+
+    Groups of comparable encounters weigh by how much they tell: a*s/(a+s) for a adjusted and s steady ones.
+    Every drug has a row for each adjustment, also without any encounter.
+    """
+    doses = F.filter(F.array(*[F.struct(F.lit(d).alias("drug"), F.col(d).alias("dose")) for d in DRUG_COLUMNS]),
+                     lambda x: x["dose"].isin("Up", "Down", "Steady"))
+    rows = _with_comparable(current, code_lookup, DRUG_COLUMNS).select(*COMPARABLE, "readmit_30d", F.explode(doses).alias("d"))
+
+    def side(dose: str) -> list[Column]:
+        given = F.col("d.dose") == dose
+        return [F.count_if(given).alias(f"n_{dose}"), F.avg(F.when(given, F.col("readmit_30d"))).alias(f"rate_{dose}")]
+
+    counts = rows.groupBy("d.drug", *COMPARABLE).agg(*side("Up"), *side("Down"), *side("Steady"))
+    pairs = counts.select("drug", F.col("n_Steady").alias("s"), F.explode(F.array(*[F.struct(
+        F.lit(dose).alias("adjustment"), F.col(f"n_{dose}").alias("a"), (F.col(f"rate_{dose}") - F.col("rate_Steady")).alias("gap"))
+        for dose in ("Up", "Down")])).alias("x")).select("drug", "s", "x.*")
+    weight = F.when(F.col("gap").isNotNull(), F.col("a") * F.col("s") / (F.col("a") + F.col("s")))
+    found = pairs.groupBy("drug", "adjustment").agg(
+        F.sum("a").alias("adjusted"), F.sum("s").alias("steady"), F.sum(F.when(F.col("gap").isNotNull(), F.col("a"))).alias("compared"),
+        F.try_divide(F.sum(weight * F.col("gap")), F.sum(weight)).alias("difference"))
+    every = current.sparkSession.createDataFrame([(d, a) for d in DRUG_COLUMNS for a in ("Up", "Down")], "drug string, adjustment string")
+    return every.join(found, ["drug", "adjustment"], "left").na.fill(0, ["adjusted", "steady", "compared"])
+
+
 def care_patterns(current: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """Sets of two or more diagnoses and active drugs that at least ``least_share`` of the encounters have.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carelake.constants import CATEGORICAL_FEATURES, CHAMPION_MODEL, NUMERIC_FEATURES, PRIMARY_HORIZON
 from carelake.models import features
-from carelake.operators import blend, lookup, monitoring, quality, reports, similarity, stats, study
+from carelake.operators import access, blend, lookup, monitoring, quality, reports, similarity, stats, study
 from carelake.plans.lineage import Lineage
 from carelake.session import new_run_id
 
@@ -178,6 +178,21 @@ def excess_readmissions(spark: SparkSession, root: str, lake: str | None = None)
     return w.store.replace("excess_readmissions", study.excess_readmissions(w.current, w.table("code_lookup")))
 
 
+def dose_change_effects(spark: SparkSession, root: str) -> DataFrame:
+    w = Lineage(spark, root)
+    return study.dose_change_effects(w.current, w.table("code_lookup"))
+
+
+def access_accounting(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """The accounting of accesses per patient as a table; look-ups of nobody known are listed beside it."""
+    w = Lineage(spark, root, lake)
+    events = w.table("app_events")
+    patients = w.reuse(access.patients_by_id(w.silver, w.current), "patients_by_id")
+    w.store.replace("unknown_lookups", access.unknown_lookups(events, patients))
+    accesses = access.recorded_accesses(events, w.table("chat_turns"), w.table("score_requests"))
+    return w.store.replace("access_accounting", access.access_accounting(accesses, patients))
+
+
 def care_patterns(spark: SparkSession, root: str) -> DataFrame:
     w = Lineage(spark, root)
     return study.care_patterns(w.reuse(w.current, "current_encounters"))

@@ -4,7 +4,9 @@ shared checkpoint folder and returns the resulting table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carelake.operators import fhir
 from carelake.plans.lineage import Lineage
 from carelake.session import apply_runtime_conf, new_run_id, shared_dir
 from carelake.streaming import event_logs, vitals, ward_alerts
@@ -35,6 +37,19 @@ def vitals_latest_per_patient(spark: SparkSession, root: str) -> DataFrame:
     return vitals.refresh_latest_vitals(spark, sink)
 
 
+def fhir_export(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """All resources; each type is published as newline-delimited JSON once every reference is found."""
+    w = Lineage(spark, root, lake)
+    current, readings = w.reuse(w.current, "current_encounters"), stream_vitals_ingest(spark, root)
+    resources = w.reuse(fhir.fhir_resources(current, w.dim_patient, w.champion_scores, readings), "fhir_resources")
+    fhir.check_references(resources)
+    for kind in fhir.RESOURCE_TYPES:
+        of_kind = resources.where(F.col("resource_type") == kind)
+        w.store.replace(f"fhir_{kind}", of_kind.select(F.col("resource").alias("value")), "text")
+    w.store.replace("fhir_left_out", fhir.left_out(current, readings), "json")
+    return resources.drop("encounter_id")
+
+
 def stream_ward_alerts(spark: SparkSession, root: str, sink: str | None = None) -> DataFrame:
     """Hourly vital signs per patient, with alerts for low oxygen at high readmission risk."""
     w = Lineage(spark, root)

@@ -1,4 +1,4 @@
-"""Encounter history and excess readmissions against plain Python, calibration against its laws."""
+"""Encounter history, excess readmissions and dose changes against plain Python, calibration against its laws."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carelake.constants import DRUG_COLUMNS
 from carelake.models import calibration
 from carelake.operators import conform, history, study
-from carelake.plans import score_jobs, warehouse_jobs
+from carelake.plans import analytics_jobs, score_jobs, warehouse_jobs
 from carelake.plans.lineage import Lineage
 from carelake.sources.store import Store
 from tests.conftest import assert_same_rows, table_dir
@@ -51,23 +52,45 @@ def test_history_gives_the_table_as_of_each_extract_in_any_order_of_loading(spar
     assert len(store.versions("encounter_history")) == 1 and len(store.versions("encounter_extracts")) == len(extracts)
 
 
-def test_excess_readmissions(spark):
+@pytest.fixture(scope="module")
+def cohort(spark):
+    """(current encounter, its 30-day readmission, what comparable ones agree in) of the study cohort."""
     w = Lineage(spark, table_dir("odd"))
-    current, lookup = w.current, w.table("code_lookup")
-    cohort = {r.encounter_id: r for r in study.split_eligible(current, lookup)[0].collect()}
-    groups, specialties = defaultdict(list), defaultdict(list)
-    for r in current.collect():
-        if r.encounter_id in cohort:
+    members = {r.encounter_id: r for r in study.split_eligible(w.current, w.table("code_lookup"))[0].collect()}
+    rows = []
+    for r in w.current.collect():
+        if r.encounter_id in members:
             visits = sum(v or 0 for v in (r.number_outpatient, r.number_emergency, r.number_inpatient))
-            band = (visits > 0) + (visits > 2) + (visits > 5)
-            kind = (r.age and r.age.strip(), cohort[r.encounter_id].primary_group, band)
-            groups[kind].append(cohort[r.encounter_id].readmit_30d)
-            specialties[(r.medical_specialty or "").strip().lower() or None].append((kind, cohort[r.encounter_id].readmit_30d))
+            kind = (r.age and r.age.strip(), members[r.encounter_id].primary_group, (visits > 0) + (visits > 2) + (visits > 5))
+            rows.append((r, members[r.encounter_id].readmit_30d, kind))
+    return rows
+
+
+def test_excess_readmissions(spark, cohort):
+    groups, specialties = defaultdict(list), defaultdict(list)
+    for r, readmitted, kind in cohort:
+        groups[kind].append(readmitted)
+        specialties[(r.medical_specialty or "").strip().lower() or None].append((kind, readmitted))
     expected = []
     for name, members in specialties.items():
         observed, due = sum(y for _, y in members), sum(sum(groups[k]) / len(groups[k]) for k, _ in members)
         expected.append((name, len(members), observed, due, observed / due if due else None))
-    assert_same_rows(study.excess_readmissions(current, lookup).collect(), expected)
+    assert_same_rows(analytics_jobs.excess_readmissions(spark, table_dir("odd")).collect(), expected)
+
+
+def test_dose_change_effects(spark, cohort):
+    expected = []
+    for drug in DRUG_COLUMNS:
+        doses = defaultdict(lambda: defaultdict(list))
+        for r, readmitted, kind in cohort:
+            doses[kind][r[drug]].append(readmitted)
+        for change in ("Up", "Down"):
+            both = [(g[change], g["Steady"]) for g in doses.values() if g[change] and g["Steady"]]
+            weights = [len(a) * len(s) / (len(a) + len(s)) for a, s in both]
+            gaps = [sum(a) / len(a) - sum(s) / len(s) for a, s in both]
+            expected.append((drug, change, sum(len(g[change]) for g in doses.values()), sum(len(g["Steady"]) for g in doses.values()),
+                             sum(len(a) for a, _ in both), sum(w * g for w, g in zip(weights, gaps)) / sum(weights) if both else None))
+    assert_same_rows(analytics_jobs.dose_change_effects(spark, table_dir("odd")).collect(), expected)
 
 
 def test_calibration_pools_scores_that_fall(spark, lake):
