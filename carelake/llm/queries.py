@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import (
-    byte_bpe, embedding_dedup, language_id, multiset_hash, near_duplicates, packing, quality_rules, secret_scan,
+    byte_bpe, embedding_dedup, language_id, near_duplicates, packing, quality_rules, secret_scan,
     token_counts, token_files, virtual_slots,
 )
 from carelake.llm.storage import scratch_root
@@ -62,23 +62,6 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "map_version")
 
 
-def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of every document, and of it with its last quarter taken from the next one."""
-    docs = documents(spark, root).withColumn("own", multiset_hash.fingerprint(F.col("text")))
-    pairs = multiset_hash.with_next_text(docs, carried=("own",))
-    moved = F.floor(F.length("text") / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - moved), F.substring("next_text", F.lit(1), moved))
-    prints = pairs.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-        "own", multiset_hash.fingerprint(edited).alias("edited"), multiset_hash.direction(F.col("next_own")).alias("following"))
-    prints = prints.withColumn("own_way", multiset_hash.direction(F.col("own"))).withColumn("edited_way", multiset_hash.direction(F.col("edited")))
-    return prints.select(
-        "doc_id", "n_chars", "edited_sha256", multiset_hash.to_hex(F.col("own")).alias("fingerprint"),
-        multiset_hash.to_hex(F.col("edited")).alias("edited_fingerprint"),
-        multiset_hash.likeness(F.col("own_way"), F.col("edited_way")).alias("near_edited"),
-        multiset_hash.likeness(F.col("own_way"), F.col("following")).alias("near_next"))
-
-
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents, tokenized and packed into sequences of at most 1,024 tokens."""
     pieces = packing.cut_documents(documents(spark, root), tokenizer_file("byte_bpe_50k.json"))
