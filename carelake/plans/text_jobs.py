@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import answer_gaps as gaps
-from carelake.operators import chat_rules, text
+from carelake.operators import chat_rules, replay, scores, text
 from carelake.plans.lineage import Lineage
 
 
@@ -70,3 +70,15 @@ def answer_metric_questions(spark: SparkSession, root: str) -> DataFrame:
     from carelake.operators import metric_questions
     w = Lineage(spark, root)
     return metric_questions.answer_metric_questions(w.table("chat_turns"), w.mart)
+
+
+def replay_chat_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged question answered again from the current answer packs, documents, mart and scores."""
+    w = Lineage(spark, root)
+    turns = w.table("chat_turns")
+    matches = w.reuse(text.match_patterns(turns, w.table("answer_entries")), "pattern_matches")
+    routed = w.reuse(replay.route_questions(turns, matches), "routed_questions")
+    current = w.reuse(w.current, "current_encounters")
+    ranked = scores.rank_by_certified_risk(current, w.current_scores)
+    return replay.replay_chat_log(turns, routed, matches, text.upsert_documents(w.table("knowledge_docs")), w.reuse(w.mart, "mart"),
+                                  current, w.champion_scores, ranked)
