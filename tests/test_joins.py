@@ -6,17 +6,18 @@ import re
 
 import pytest
 
-from carelake.plans import cohort_jobs, score_jobs, warehouse_jobs
-
+from carelake.plans import analytics_jobs, cohort_jobs, score_jobs, warehouse_jobs
 from tests.conftest import table_dir
 
 JOBS = [
     cohort_jobs.chart_aggregates,
+    analytics_jobs.care_patterns,
     cohort_jobs.scored_cohort_patients,
     score_jobs.score_histogram,
     warehouse_jobs.patient_lab_med_join,
 ]
 
+
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_only_tables_known_to_be_small_are_broadcast(spark, job):
     planned = job(spark, table_dir("sf0.001"))._jdf.queryExecution()
