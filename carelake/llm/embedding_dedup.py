@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import types as T
 
 from carelake.llm.components import connected_components
 from carelake.llm.storage import share_code, write_table
+from carelake.session import apply_runtime_conf
 
 SIMILARITY = 0.93
 CELL_VECTORS = 2_000
@@ -41,6 +43,7 @@ def _centres(vectors: DataFrame) -> dict[tuple[int, int], np.ndarray]:
     """Cell centres by (group, dimensions), fitted on a sample of SAMPLE_PER_CELL vectors a cell.
 
     A group gets a cell for each CELL_VECTORS vectors, up to MOST_CELLS; only the fit is sampled.
+    Each group is fitted on an executor, so the driver gets the centres but never the sample.
     """
     sizes = {(r[0], r[1]): r[2] for r in vectors.groupBy("label", "size").count().collect()}
     if not sizes:
@@ -49,9 +52,17 @@ def _centres(vectors: DataFrame) -> dict[tuple[int, int], np.ndarray]:
     share = F.create_map(*[x for (label, size), n in sizes.items() for x in (
         F.lit(f"{label}/{size}"), F.lit(min(1.0, cells[label, size] * SAMPLE_PER_CELL / n)))])
     wanted = share[F.concat_ws("/", "label", "size")] * 1_000_000
-    sample = vectors.where(F.pmod(F.xxhash64("embedding"), F.lit(1_000_000)) < wanted).select("label", "size", "embedding").toPandas()
-    made = {k: fit_cells(_unit(np.array(g["embedding"].tolist(), "f8")), cells[k]) for k, g in sample.groupby(["label", "size"])}
-    return {k: made.get(k, np.eye(1, k[1])) for k in sizes}
+    sample = vectors.where(F.pmod(F.xxhash64("embedding"), F.lit(1_000_000)) < wanted).select("label", "size", "embedding")
+
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        label, size = int(group["label"].iloc[0]), int(group["size"].iloc[0])
+        centres = fit_cells(_unit(np.array(group["embedding"].tolist(), "f8")), cells[label, size])
+        return pd.DataFrame({"label": label, "size": size, "centre": list(centres)})
+
+    made = defaultdict(list)
+    for r in sample.groupBy("label", "size").applyInPandas(fit, "label int, size int, centre array<double>").collect():
+        made[r["label"], r["size"]].append(r["centre"])
+    return {k: np.array(made[k], "f8") if k in made else np.eye(1, k[1]) for k in sizes}
 
 
 def link_vectors(vectors: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
@@ -67,7 +78,7 @@ def link_vectors(vectors: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
     and one link for each vector and group, not all pairs. Null and zero vectors, and those with null
     or non-finite components, link with nothing, nor do rows without a label or vec_id.
     """
-    spark = vectors.sparkSession
+    spark = apply_runtime_conf(vectors.sparkSession)
     share_code(spark)
     numbers = F.transform("embedding", lambda x: x.cast("double"))
     usable = F.col("embedding").isNotNull() & F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.forall(
@@ -107,8 +118,8 @@ def link_vectors(vectors: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
     guests = write_table(placed.mapInPandas(meet, "node long, label int, size int, cell long"), "guests")
 
     cell = ["label", "size", "cell"]
-    blocks = members.select(*cell, F.ceil(F.col("members") / BLOCK).alias("hosts")).join(
-        guests.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK).alias("visits")), cell)
+    blocks = F.broadcast(members.select(*cell, F.ceil(F.col("members") / BLOCK).alias("hosts")).join(
+        guests.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK).alias("visits")), cell))  # a row per cell
     hosts = placed.join(blocks, cell).select(
         *cell, F.pmod("node", "hosts").alias("host"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("visits") - 1)).alias("visit"),
         "node", "copies", "embedding", F.lit(False).alias("guest"))
