@@ -18,6 +18,15 @@ from carelake.llm.storage import write_table
 
 # Columns that the operators add; documents' own columns of these names step aside meanwhile.
 ADDED = ["lang_pred", "score", "ambiguous", "class_id", "kept", "secrets"]
+# Most texts that a Python function gets at once. Each batch is held by Spark and by the Python worker.
+TEXTS_AT_ONCE = 1_000
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size to TEXTS_AT_ONCE; a smaller one stays."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= TEXTS_AT_ONCE:
+        spark.conf.set(name, TEXTS_AT_ONCE)
 
 
 def _aside(docs: DataFrame) -> DataFrame:
@@ -34,6 +43,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Where no document names its language, there is none to learn, and every document with a letter is kept.
     """
+    _in_small_batches(spark)
     model = language_id.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -44,6 +54,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each class of near duplicates; null and wordless texts are kept."""
+    _in_small_batches(spark)
     return _as_documents(near_duplicates.group_near_duplicates(_aside(docs)).where("kept"), docs)
 
 
@@ -57,6 +68,7 @@ def mask_live_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Tokenize the documents and give each piece its place in sequences of 1,024 tokens."""
+    _in_small_batches(spark)
     pieces = packing.cut_documents(docs, tokenizer_file("byte_bpe_50k.json"), memo_entries=100_000)
     return packing.pack_pieces(pieces.drop("ids"))
 

@@ -63,3 +63,15 @@ def test_an_empty_corpus_stays_empty(spark, make_docs, scratch_dir):
     path = f"{scratch_dir}/corpus-{uuid.uuid4().hex}"
     make_docs([]).write.parquet(f"{path}/documents.parquet")
     assert corpus_pipeline.run(spark, path).count() == 0
+
+
+@pytest.mark.parametrize("before,after", [(10_000, corpus_pipeline.TEXTS_AT_ONCE), (7, 7)])
+def test_python_functions_get_few_texts_at_once(spark, make_docs, before, after):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(name)
+    try:
+        spark.conf.set(name, before)
+        assert corpus_pipeline.pack_sequences(spark, make_docs([(1, "made up")]), "").count() == 1
+        assert int(spark.conf.get(name)) == after
+    finally:
+        spark.conf.set(name, usual)
