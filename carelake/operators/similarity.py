@@ -3,14 +3,16 @@
 Similarity of two encounters is the number of identical parts (0..6); neighbours rank by
 similarity, then by smaller encounter id. The search is exact and never forms all pairs:
 
+Encounters with the same text have the same neighbours but for themselves, so each distinct text is
+searched once, for its k + 1 nearest, and its encounters take the first k that are not themselves.
+
 For every subset S of the six fields (64 subsets, the empty one included), index rows are
-grouped by their values on S and each group keeps only its k + 1 smallest ids (a per-group
-limit that Spark applies partially before the shuffle). A true neighbour c of probe p shares
-exactly the fields E with p, so c lies in p's group for E; if c were not among that group's
-k + 1 smallest ids, k other members with smaller ids and similarity at least |E| would all rank
-before it. Hence each probe's top k lies among at most 64 * (k + 1) candidates, found by an
-equi-join on (subset, values), and ranking them is bounded work per probe. The cost is linear
-in the index size, for a handful of probes or for every encounter at once.
+grouped by their values on S and each group keeps only its k + 1 smallest ids. One of a text's k + 1
+nearest, c, shares exactly some fields E with it, so c lies in the text's group for E; if c were not
+among that group's k + 1 smallest ids, k + 1 other members with smaller ids and similarity at least |E|
+would all rank before it. Hence the nearest lie among at most 64 * (k + 1) candidates a text, found by an
+equi-join on (subset, values). Each field has few values, so the texts are far fewer than the
+encounters of a large index; where all differ, the cost is still linear in the index.
 """
 
 from __future__ import annotations
@@ -59,53 +61,51 @@ def _similarity(a: Column, b: Column) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)).cast("int")
 
 
-def nearest(probes: DataFrame | None, index: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """(encounter_id, rank, neighbour, similarity, readmit_30d) of each probe's k nearest, self excluded.
+def nearest(texts: DataFrame | None, index: DataFrame, k: int) -> DataFrame:
+    """(parts, near): the k indexed encounters nearest to each text, as (rank, neighbour, similarity, readmit_30d).
 
-    ``probes`` holds encounter ids present in ``index``; None means every indexed encounter.
-    With few probes, only the groups they fall into are ranked.
+    ``texts`` holds the distinct ``parts`` to search for; None means every text of the index.
     """
-    parts = index_parts(index)
-    keyed = parts.select("encounter_id", "readmit_30d", "parts", F.inline(_subset_keys(F.col("parts"))))
-    if probes is None:
-        probe_parts = parts
-    else:
-        probe_parts = parts.join(probes.select("encounter_id").distinct(), "encounter_id", "left_semi")
-        wanted = probe_parts.select(F.inline(_subset_keys(F.col("parts")))).distinct()
-        keyed = keyed.join(wanted, ["mask", "key"], "left_semi")
-    head_order = Window.partitionBy("mask", "key").orderBy("encounter_id")
-    heads = (keyed
-             .select("*", F.row_number().over(head_order).alias("_r")).where(F.col("_r") <= k + 1)
-             .select("mask", "key", F.col("encounter_id").alias("neighbour"), F.col("parts").alias("_np"),
-                     "readmit_30d"))
-    probe_keys = probe_parts.select("encounter_id", "parts", F.inline(_subset_keys(F.col("parts"))))
-    cands = (probe_keys.join(heads, ["mask", "key"]).where(F.col("neighbour") != F.col("encounter_id"))
-             .select("encounter_id", "neighbour", "readmit_30d", _similarity(F.col("parts"), F.col("_np"))
-                     .alias("similarity"))
-             .dropDuplicates(["encounter_id", "neighbour"]))
-    rank = Window.partitionBy("encounter_id").orderBy(F.desc("similarity"), "neighbour")
-    return (cands.select("*", F.row_number().over(rank).alias("rank")).where(F.col("rank") <= k)
-            .select("encounter_id", "rank", "neighbour", "similarity", "readmit_30d"))
-
-
-def _cohort(near: DataFrame) -> DataFrame:
-    ordered = F.array_sort(F.collect_list(F.struct("rank", "neighbour", "similarity")))
-    return (near.groupBy("encounter_id")
-            .agg(ordered.alias("_n"), F.count("*").cast("int").alias("count"),
-                 F.avg(F.col("readmit_30d").cast("double")).alias("outcome_rate"),
-                 F.min("similarity").alias("min_similarity"), F.avg("similarity").alias("mean_similarity"))
-            .select("encounter_id", F.transform("_n", lambda s: s["neighbour"]).alias("neighbours"), "count",
-                    "outcome_rate", "min_similarity", "mean_similarity"))
+    smallest = Window.partitionBy("parts").orderBy("encounter_id")
+    members = (index_parts(index).select("*", F.row_number().over(smallest).alias("_r")).where(F.col("_r") <= k)
+               .select("parts", "readmit_30d", F.col("encounter_id").alias("neighbour")))
+    texts = members.select("parts").distinct() if texts is None else texts
+    wanted = texts.select("parts", F.inline(_subset_keys(F.col("parts"))))
+    head_order = Window.partitionBy("mask", "key").orderBy("neighbour")
+    heads = (members.select("neighbour", "readmit_30d", F.col("parts").alias("_np"), F.inline(_subset_keys(F.col("parts"))))
+             .select("*", F.row_number().over(head_order).alias("_r")).where(F.col("_r") <= k).drop("_r"))
+    # A neighbour counts in the group of exactly the fields it shares, so it is found once.
+    found = (wanted.join(heads, ["mask", "key"]).withColumn("similarity", _similarity(F.col("parts"), F.col("_np")))
+             .where(F.bit_count("mask") == F.col("similarity")))
+    rank = Window.partitionBy("parts").orderBy(F.desc("similarity"), "neighbour")
+    ranked = found.select("*", F.row_number().over(rank).alias("rank")).where(F.col("rank") <= k)
+    return ranked.groupBy("parts").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "neighbour", "similarity", "readmit_30d"))).alias("near"))
+
+
+def _cohort(probes: DataFrame, near: DataFrame, k: int) -> DataFrame:
+    """Per probe (encounter_id, parts) the first k of its text's nearest that are not itself."""
+    others = F.slice(F.filter("near", lambda n: n["neighbour"] != F.col("encounter_id")), 1, k)
+    found = probes.join(near, "parts").select("encounter_id", others.alias("_n")).where(F.size("_n") > 0)
+
+    def mean(field: str) -> Column:
+        values = F.array_compact(F.col(f"_n.{field}"))
+        return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, v: total + v), F.size(values))
+
+    return found.select("encounter_id", F.col("_n.neighbour").alias("neighbours"), F.size("_n").alias("count"),
+                        mean("readmit_30d").alias("outcome_rate"), F.array_min("_n.similarity").alias("min_similarity"),
+                        mean("similarity").alias("mean_similarity"))
 
 
 def similar_cohort(probes: DataFrame, index: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Per probe: neighbour ids in rank order, their count, outcome rate and the last similarity."""
-    return _cohort(nearest(probes, index, k)).drop("mean_similarity")
+    asked = index_parts(index).join(probes.select("encounter_id").distinct(), "encounter_id", "left_semi")
+    return _cohort(asked, nearest(asked.select("parts").distinct(), index, k + 1), k).drop("mean_similarity")
 
 
 def similar_cohort_all(index: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The same search for every indexed encounter at once; linear in the index, and exact."""
-    return _cohort(nearest(None, index, k)).drop("min_similarity")
+    return _cohort(index_parts(index), nearest(None, index, k + 1), k).drop("min_similarity")
 
 
 _CURRENT_GOLD = f"""cg AS (SELECT encounter_id, time_in_hospital,
