@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 
 from carelake.operators import text
 
@@ -28,6 +29,21 @@ def test_substring_matches_equal_python_in(spark):
     assert got == want
 
 
+def test_time_of_substring_search_is_linear_in_text_length(spark):
+    t = spark.createDataFrame([("long", "ab " * 200_000 + "xyz!")], "id string, t string")
+    p = spark.createDataFrame([("xyz!",), ("b a",), ("abc",), ("!",)], "p string")
+    began = time.monotonic()
+    assert {r.p for r in text.substring_matches(t, "id", "t", p, "p").collect()} == {"xyz!", "b a", "!"}
+    assert time.monotonic() - began < 40  # minutes if each position were reached from the start
+
+
+def test_keyword_retrieval_counts_words_inside_longer_ones(spark):
+    docs = spark.createDataFrame([("d1", "Recalibration\tof scores"), ("d2", "fairness of\nthe model")], "doc_id string, text string")
+    turns = _turns(spark, ["calibration of score", "ess of model", "of the", "nothing", "calibration of patient 12"])
+    got = {r.turn_id: (r.doc_id, r.hits) for r in text.keyword_retrieval(turns, docs).collect()}
+    assert got == {"t0": ("d1", 3), "t1": ("d2", 3), "t2": ("d2", 2), "t3": (None, 0), "t4": (None, 2)}
+
+
 def test_vector_retrieval_prefers_shared_rare_terms(spark):
     docs = spark.createDataFrame([("d1", "insulin dosing and glucose"), ("d2", "fairness by gender and age"),
                                   ("d3", "calibration of scores")], "doc_id string, text string")
