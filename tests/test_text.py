@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 import time
 
 from carelake.operators import text
@@ -44,6 +45,13 @@ def test_keyword_retrieval_counts_words_inside_longer_ones(spark):
     assert got == {"t0": ("d1", 3), "t1": ("d2", 3), "t2": ("d2", 2), "t3": (None, 0), "t4": (None, 2)}
 
 
+def test_questions_of_a_frequent_word_do_not_meet_in_one_task(spark):
+    docs = spark.createDataFrame([("d1", "the model")], "doc_id string, text string")
+    plan = text.keyword_retrieval(_turns(spark, ["the model"] * 3), docs)._jdf.queryExecution().optimizedPlan().toString()
+    keys = re.findall(r"Join Inner, (.*word#\d+ = word#.*)", plan)
+    assert keys and all("_part#" in k for k in keys)
+
+
 def test_vector_retrieval_prefers_shared_rare_terms(spark):
     docs = spark.createDataFrame([("d1", "insulin dosing and glucose"), ("d2", "fairness by gender and age"),
                                   ("d3", "calibration of scores")], "doc_id string, text string")
