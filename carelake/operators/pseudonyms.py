@@ -14,6 +14,9 @@ from carelake.sources.store import Store
 # Columns that hold ids as numbers; in all other tables ids may stand in any text.
 ID_COLUMNS = {"encounters": ["encounter_id", "patient_nbr"], "risk_scores": ["encounter_id"]}
 RUNS = r"([0-9]+|[^0-9]+)"
+# So many of the numbers that most rows hold are looked up apart, found in this share of the rows.
+COMMON_NUMBERS = 64
+SAMPLED_SHARE = 0.01
 
 
 class LeakedIds(RuntimeError):
@@ -41,11 +44,30 @@ def _texts(table: DataFrame) -> list[str]:
     return [f.name for f in table.schema.fields if isinstance(f.dataType, StringType)]
 
 
-def ids_in_text(numbered: DataFrame, known: DataFrame) -> DataFrame:
-    """(_row, _ids): the known ids among the longest runs of digits in each row's string columns."""
+def numbers_in_text(numbered: DataFrame, kept: Callable[[Column], Column] | None = None) -> DataFrame:
+    """(_row, number): the longest runs of digits in each row's string columns, each once; ``kept`` picks some."""
     runs = F.array_distinct(F.transform(F.flatten(F.array(*[
         F.coalesce(F.regexp_extract_all(c, F.lit("([0-9]+)"), F.lit(1)), F.array().cast("array<string>")) for c in _texts(numbered)])), _number))
-    found = numbered.select("_row", F.explode(runs).alias("number")).join(known, "number", "left_semi")
+    return numbered.select("_row", F.explode(F.filter(runs, kept) if kept else runs).alias("number"))
+
+
+def common_numbers(numbered: DataFrame) -> list[str]:
+    """Numbers that stand in very many rows, such as the year of timestamps."""
+    counts = numbers_in_text(numbered.sample(SAMPLED_SHARE, seed=42)).groupBy("number").count()
+    return [r["number"] for r in counts.orderBy(F.desc("count"), "number").limit(COMMON_NUMBERS).collect()]
+
+
+def ids_in_text(numbered: DataFrame, known: DataFrame) -> DataFrame:
+    """(_row, _ids): the known ids among the numbers in each row's text.
+
+    In a join, all rows with the same number meet in one task. So the commonest numbers are looked up
+    once each instead. The sample only decides which numbers these are; every number is looked up.
+    """
+    common = common_numbers(numbered)
+    found = numbers_in_text(numbered, lambda n: ~n.isin(common)).join(known, "number", "left_semi").select("_row", "number")
+    ids = [r["number"] for r in known.where(F.col("number").isin(common)).collect()]
+    if ids:
+        found = found.union(numbers_in_text(numbered, lambda n: n.isin(ids)))
     return found.groupBy("_row").agg(F.collect_set("number").alias("_ids"))
 
 

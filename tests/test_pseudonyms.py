@@ -39,6 +39,19 @@ def test_ids_are_replaced_everywhere_and_joins_hold(spark, tables, scratch_dir):
         1: (f"x1012 {names[101]}.{names[102]}", None), 2: ("000", "5"), 3: ("99999999999999999999101", f"é{names[101]}é")}
 
 
+def test_common_numbers_are_looked_up_apart(spark, monkeypatch):
+    """Texts made up for the test: every row holds a year that is no id, and an id."""
+    monkeypatch.setattr(pseudonyms, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(pseudonyms, "COMMON_NUMBERS", 2)
+    rows = spark.createDataFrame([(i, f"2026 at 0101, {500 + i}") for i in range(40)], "_row long, text string")
+    known, met = spark.createDataFrame([("101",), ("507",)], "number string"), []
+    join = type(rows).join
+    monkeypatch.setattr(type(rows), "join", lambda left, *a: (met.append(left), join(left, *a))[1])
+    found = {r["_row"]: set(r["_ids"]) for r in pseudonyms.ids_in_text(rows, known).collect()}
+    assert found == {i: {"101", "507"} if i == 7 else {"101"} for i in range(40)}
+    assert [max(r["count"] for r in left.groupBy("number").count().collect()) for left in met] == [1]
+
+
 def test_nothing_is_published_while_an_id_is_found(spark, tables, scratch_dir, monkeypatch):
     store = Store(spark, f"{scratch_dir}/research-{uuid.uuid4().hex}")
     monkeypatch.setattr(pseudonyms, "pseudonym", lambda number, secret: number)
