@@ -38,7 +38,7 @@ def vitals_latest_per_patient(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fhir_export(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """All resources; each type is published as newline-delimited JSON once every reference is found."""
+    """All resources; each type is published as gzipped newline-delimited JSON once every reference is found."""
     w = Lineage(spark, root, lake)
     current, readings = w.reuse(w.current, "current_encounters"), stream_vitals_ingest(spark, root)
     resources = w.reuse(fhir.fhir_resources(current, w.dim_patient, w.champion_scores, readings), "fhir_resources")

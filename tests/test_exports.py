@@ -79,6 +79,7 @@ def test_fhir_resources_refer_to_each_other(spark, lake):
         assert parsed["Encounter", str(r.encounter_id)].get("length", {}).get("value") == r.time_in_hospital
     published = spark.read.text(Store(spark, lake).location("fhir_Condition"))
     assert published.count() == sum(r.resource_type == "Condition" for r in rows)
+    assert all(f.endswith(".gz") for f in published.inputFiles())
 
 
 def test_a_lost_reference_stops_the_export(spark):
