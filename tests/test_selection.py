@@ -208,6 +208,20 @@ def test_ensembles_per_experiment_match_brute_force(spark):
                 assert got[(proto, "top3_ensemble", split, i)] == pytest.approx(sum(p[m] for m in top3) / 3)
 
 
+def test_ablation_fits_read_stored_features(spark, monkeypatch):
+    stored, fitted = {}, {}
+
+    def refit(prep, name, threshold, group):
+        fitted[group] = prep.rows
+        return spark.createDataFrame([(group, *[0.5] * 5)], selection.ABLATION_SCHEMA)
+
+    monkeypatch.setattr(training, "prepare", lambda split, **_: training.Prepared(spark.range(3), None, "readmit_30d"))
+    monkeypatch.setattr(selection, "refit_metrics", refit)
+    found = selection.feature_ablation(spark.range(3), "catboost", 0.5, 0.25, lambda df, name: stored.setdefault(name, spark.range(3)))
+    assert {r.group_removed: r.delta_recall for r in found.collect()} == dict.fromkeys(selection.FEATURE_GROUPS, 0.25)
+    assert {id(rows) for rows in fitted.values()} == {id(rows) for rows in stored.values()} and len(stored) == len(fitted)
+
+
 def test_every_gold_row_counts_in_the_grid(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr("carelake.models.features.PROTOCOLS", {"70/30": (0.7, 0.0, 0.3)})
     monkeypatch.setattr(selection, "HORIZON_FITS", {"30d": ["30d"]})
