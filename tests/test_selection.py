@@ -9,6 +9,7 @@ from itertools import product
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Row
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -129,6 +130,18 @@ def test_boosters_read_off_one_fit_equal_separate_fits(spark):
     assert scores[0] == scores[1] != scores[2]
 
 
+def test_forest_keeps_the_nodes_of_rows_between_levels(spark):
+    rng = random.Random(4)
+    rows = [(Vectors.dense(x := rng.random(), rng.random()), float(x + rng.random() > 1), 1.0, "train") for _ in range(2000)]
+    schema = StructType([StructField("features", VectorUDT()), StructField("label", DoubleType()),
+                         StructField("weight", DoubleType()), StructField("split", StringType())])
+    prep = training.Prepared(spark.createDataFrame(rows, schema).coalesce(1).cache(), None, "label")
+    forest = training.train_random_forest(prep)
+    assert forest.getOrDefault("cacheNodeIds")
+    walked = RandomForestClassifier(weightCol="weight", seed=training.SEED, **(training.FOREST | {"cacheNodeIds": False})).fit(prep.rows)
+    assert [t.toDebugString.split("\n")[1:] for t in forest.trees] == [t.toDebugString.split("\n")[1:] for t in walked.trees]
+
+
 def test_no_two_codes_share_a_slot(spark):
     # Made-up codes, as many as a full code list has.
     n = 2_500
