@@ -11,8 +11,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 
+from carelake.models import attribution
 from carelake.models.attribution import attribute_scores, shapley_importance
 from carelake.models.scoring import add_score
+from carelake.session import apply_runtime_conf
 
 FEATURES = ["a", "b", "c", "d"]
 
@@ -47,6 +49,18 @@ def test_attributions_equal_exact_values(spark):
     assert [r.rank for r in top] == [1, 2, 3] and top[0].mean_abs_shap >= top[1].mean_abs_shap >= top[2].mean_abs_shap > 0
 
 
+def test_rows_of_one_partition_are_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(attribution, "ROWS_A_TASK", 20)
+    table = spark.range(120).selectExpr("id AS row_id", "double(id % 7) AS a", "double(id % 2) AS label").coalesce(1)
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=["a"], outputCol="features"),
+                                GBTClassifier(labelCol="label", maxIter=2, seed=1)]).fit(table)
+    assert attribute_scores(pipeline, table, ["a"], peers=8).rdd.getNumPartitions() == 6
+
+
+def test_jobs_generate_methods_that_the_jvm_compiles(spark):
+    assert int(apply_runtime_conf(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
 def test_no_rows_have_no_attributions(spark):
     empty = spark.createDataFrame([], "feature string, attribution double")
     assert shapley_importance(empty, 0).count() == 0
